@@ -43,13 +43,15 @@ def invert_minmax(df: DataFrame, col: str = "scaled", out: str = "restored") ->
 
 def lookback(df: DataFrame, col: str = "scaled", n: int = LOOKBACK, by: Keys = "symbol",
              order: Keys = "date") -> DataFrame:
-    """``x`` = the ``n`` values just before each row (oldest first), ``y`` = the row's value.
+    """``x`` = the ``n`` values just before each row (oldest first, NULLs kept), ``y`` = the
+    row's value, and ``_k`` = how many earlier rows the window found (callers keep ``_k == n``).
 
-    Rows with fewer than ``n`` earlier rows get a shorter ``x``; callers keep ``size(x) == n``.
-    The window holds a bounded ``n`` values per row, so memory does not grow with the series.
+    The frame holds a bounded ``n`` rows, so memory does not grow with the series length.
     """
     prev = w.series(by, order).rowsBetween(-n, -1)
-    return df.withColumns({"x": F.collect_list(F.col(col)).over(prev), "y": F.col(col)})
+    packed = F.collect_list(F.struct(F.col(col).alias("v"))).over(prev)
+    return df.withColumns({"x": F.transform(packed, lambda s: s["v"]), "y": F.col(col),
+                           "_k": F.count(F.lit(1)).over(prev)})
 
 
 def latest_values(df: DataFrame, col: str = "scaled", n: int = LOOKBACK, by: Keys = "symbol",
