@@ -22,19 +22,34 @@ def fit_minmax(df: DataFrame, col: str = "close", fit_on=None, by: Keys = "symbo
 
 def apply_minmax(df: DataFrame, scaler: DataFrame, col: str = "close", by: Keys = "symbol",
                  out: str = "scaled") -> DataFrame:
-    """``(x - lo) / (hi - lo)``, or ``x - lo`` on a zero range; not clipped.
+    """``(x - lo) / (hi - lo)``, or ``x - lo`` on a zero range, with a stored scaler table.
 
     The scaler has one row per symbol; the join is a left join so symbols without a fit
-    keep their rows with NULL. Spark broadcasts the scaler when its estimated size is
-    under the broadcast threshold and shuffles it otherwise.
+    keep their rows with NULL.
     """
     keys = [by] if isinstance(by, str) else list(by)
-    df = df.join(scaler, keys, "left")
+    return _scaled(df.join(scaler, keys, "left"), col, out)
+
+
+def _scaled(df: DataFrame, col: str, out: str) -> DataFrame:
     rng = F.col("hi") - F.col("lo")
     return df.withColumn(out, F.when(rng == 0, F.col(col) - F.col("lo"))
                          .otherwise((F.col(col) - F.col("lo")) / rng))
 
 
+def minmax_in_place(df: DataFrame, col: str = "close", fit_on=None, by: Keys = "symbol",
+                    out: str = "scaled") -> DataFrame:
+    """Fit and apply the per-symbol scaler in one pass: ``lo``/``hi`` are window aggregates over
+    the symbol's rows where ``fit_on`` holds. No join and no second read of the input, and
+    the window reuses the partitioning by symbol that the other series windows need."""
+    from pyspark.sql import Window
+    keys = [by] if isinstance(by, str) else list(by)
+    whole = Window.partitionBy(*keys)
+    x = F.col(col) if fit_on is None else F.when(fit_on, F.col(col))
+    df = df.withColumns({"lo": F.min(x).over(whole), "hi": F.max(x).over(whole)})
+    return _scaled(df, col, out)
+
+
 def invert_minmax(df: DataFrame, col: str = "scaled", out: str = "restored") -> DataFrame:
     """Back to prices: ``x * (hi - lo) + lo``, with 1 in place of a zero range."""
     rng = F.col("hi") - F.col("lo")

@@ -39,9 +39,7 @@ def assign_folds(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
 
 def scaled_closes(bars_df: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     """Closes with the per-symbol train-fitted range and the scaled value."""
-    df = bars_df.select(*KEY, "close")
-    scaler = fc.fit_minmax(df, "close", F.col("date") < F.lit(cutoff).cast("date"))
-    return fc.apply_minmax(df, scaler, "close")
+    return fc.minmax_in_place(bars_df.select(*KEY, "close"), "close", F.col("date") < F.lit(cutoff).cast("date"))
 
 
 def minmax_scale(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
