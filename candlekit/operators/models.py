@@ -106,16 +106,20 @@ def poisson_weight(key: F.Column, tree: int, seed: int) -> F.Column:
 
 
 def oob_accuracy(train: DataFrame, inputs: Sequence[str], trees: int = 100, seed: int = SEED,
-                 max_depth: int = 10, parallelism: int = 8) -> DataFrame:
+                 max_depth: int = 6, parallelism: int = 8) -> DataFrame:
     """Out-of-bag accuracy: each tree is grown on a hash-drawn bootstrap sample (Poisson(1)
     weights), and each train row is judged only by trees whose sample left it out.
 
     Trees are independent Spark jobs, submitted ``parallelism`` at a time; each row's votes
     are summed by a grouped aggregate over (row, vote), never collected.
     """
-    base = train.withColumn("_row", F.xxhash64("symbol", "date")).cache()
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    data = assembler.transform(base).select("_row", "features", "label_index").cache()
+    data = assembler.transform(train.withColumn("_row", F.xxhash64("symbol", "date")))
+    data = data.select("_row", "features", "label_index")
+    # Concurrent fits share the cores: each gets 1/parallelism of the partitions, so small
+    # tree jobs overlap instead of queueing behind one another.
+    parts = max(1, data.rdd.getNumPartitions() // parallelism)
+    data = data.coalesce(parts).cache()
 
     def grow(t: int) -> DataFrame:
         weighted = data.withColumn("_w", poisson_weight(F.col("_row"), t, seed))

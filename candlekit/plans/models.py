@@ -25,15 +25,22 @@ def model_path(spark: SparkSession, folder: str, name: str) -> str:
     return f"{shared_dir(spark)}/models/{name}-{digest}"
 
 
-def forest_rows(bars_df: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
+def forest_rows(bars_df: DataFrame, cutoff: str = CUTOFF, folds: int = 0) -> DataFrame:
     """Feature set 1 with the next-day label, split by date, symbol-scale inputs scaled per
-    symbol on train rows, incomplete rows dropped."""
+    symbol on train rows, incomplete rows dropped. With ``folds`` > 0 the train rows also get
+    stratified, unshuffled cross-validation folds, assigned before incomplete rows are dropped."""
     df = feat.features_ohlc(bars_df)
     df = labels.direction_binary(df).withColumnRenamed("direction_next_day", "label")
     df = labels.split_by_date(df, cutoff)
+    extra = []
+    if folds:
+        df = df.where((F.col("split") == "train") & F.col("label").isNotNull())
+        df = labels.assign_folds(df, folds, label="label")
+        extra = ["fold"]
     df = mdl.scale_per_symbol(df, mdl.PER_SYMBOL_SCALED)
     df = mdl.complete_rows(df, [*OHLC, "label"])
-    return df.select("symbol", "date", "split", *OHLC, "label", mdl.binary_index("label").alias("label_index"))
+    return df.select("symbol", "date", "close", "split", *OHLC, "label", *extra,
+                     mdl.binary_index("label").alias("label_index"))
 
 
 def ternary_rows(bars_df: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
@@ -43,7 +50,8 @@ def ternary_rows(bars_df: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     df = labels.split_by_date(df, cutoff)
     df = mdl.scale_per_symbol(df, mdl.PER_SYMBOL_SCALED)
     df = mdl.complete_rows(df, [*CLOSE, "label"])
-    return df.select("symbol", "date", "split", *CLOSE, "label", F.col("label").cast("double").alias("label_index"))
+    return df.select("symbol", "date", "close", "split", *CLOSE, "label",
+                     F.col("label").cast("double").alias("label_index"))
 
 
 def train_forest(spark: SparkSession, folder: str, trees: int = 100, seed: int = mdl.SEED) -> PipelineModel:
@@ -158,3 +166,55 @@ def draw_candidates(n: int = 100, seed: int = 42) -> list[dict]:
     return [{"candidate": i, "trees": rng.choice(TREE_COUNTS), "max_features": rng.choice(MAX_FEATURES),
              "max_depth": rng.choice(MAX_DEPTHS), "min_split": rng.choice(MIN_SPLITS),
              "min_leaf": rng.choice(MIN_LEAVES), "bootstrap": rng.choice(BOOTSTRAP)} for i in range(n)]
+
+
+def _forest_for(candidate: dict, inputs) -> "mdl.Pipeline":
+    features = {"all": "all", "sqrt": "sqrt", "log2": "log2"}[candidate["max_features"]]
+    # MLlib grows trees at most 30 deep; "unlimited" and deeper settings use that cap. It has
+    # no minimum-rows-to-split setting, so only the per-leaf minimum is applied.
+    depth = 30 if candidate["max_depth"] is None else min(int(candidate["max_depth"]), 30)
+    return mdl.forest_pipeline(inputs, trees=int(candidate["trees"]), max_depth=depth,
+                               bootstrap=bool(candidate["bootstrap"]), features=features,
+                               min_leaf=int(candidate["min_leaf"]))
+
+
+def search_forest(rows: DataFrame, candidates: list[dict], folds: int = 3, parallelism: int = 4,
+                  inputs=OHLC) -> tuple[DataFrame, PipelineModel]:
+    """Cross-validated accuracy of each candidate (train on the other folds, score the held-out
+    one), then the best candidate (ties to the lower number) refitted on all rows.
+
+    ``rows`` needs the inputs, ``label_index`` and ``fold``. Fits run as concurrent Spark
+    jobs; only the per-candidate accuracies (one number per fit) reach the driver.
+    """
+    spark = rows.sparkSession
+    data = rows.persist()
+
+    def evaluate(candidate: dict) -> dict:
+        accs = []
+        for k in range(folds):
+            model = _forest_for(candidate, inputs).fit(data.where(F.col("fold") != k))
+            held = mdl.score_binary(model, data.where(F.col("fold") == k))
+            accs.append(held.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0])
+        return {**candidate, "cv_accuracy": float(sum(accs) / len(accs))}
+
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        results = list(pool.map(evaluate, candidates))
+    best = max(results, key=lambda r: (r["cv_accuracy"], -r["candidate"]))
+    refit = _forest_for(best, inputs).fit(data)
+    data.unpersist()
+    table = spark.createDataFrame(
+        [(r["candidate"], r["trees"], r["max_features"], r["max_depth"], r["min_split"], r["min_leaf"],
+          r["bootstrap"], r["cv_accuracy"], r["candidate"] == best["candidate"]) for r in results],
+        "candidate int, trees int, max_features string, max_depth int, min_split int, min_leaf int, "
+        "bootstrap boolean, cv_accuracy double, is_best boolean")
+    return table, refit
+
+
+def tune_forest(spark: SparkSession, folder: str, n_iter: int = 100, seed: int = 42) -> DataFrame:
+    """Random search over forest settings with 3-fold cross-validated accuracy; the best is
+    refitted on all train rows and stored."""
+    rows = forest_rows(bars(spark, folder), folds=3)
+    table, refit = search_forest(rows, draw_candidates(n_iter, seed))
+    refit.write().overwrite().save(model_path(spark, folder, "forest_tuned"))
+    return table
