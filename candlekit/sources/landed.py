@@ -68,16 +68,18 @@ def accepted_rows(landed: DataFrame) -> DataFrame:
 
 
 def latest_per_bar(rows: DataFrame) -> DataFrame:
-    """Keep the most recent copy of each (symbol, date).
+    """Keep the most recent copy of each (symbol, date); all other columns come from that copy.
 
     A hash aggregate with ``max_by`` on a struct key: it combines map-side before the
     shuffle, so a ticker re-fetched by every run (the benchmark index) shrinks to one row
-    per day in each task before anything moves.
+    per day in each task before anything moves. The maximum is order-independent and
+    idempotent, so late files, repeated files and replayed batches never change it.
     """
-    values = F.struct(*[F.col(c) for c in BAR_COLUMNS if c not in ("symbol", "date")])
+    others = [c for c in rows.columns if c not in ("symbol", "date")]
+    values = F.struct(*[F.col(c) for c in others])
     recency = F.struct(*[F.col(c) for c in RECENCY])
     best = rows.groupBy("symbol", "date").agg(F.max_by(values, recency).alias("_bar"))
-    return best.select("symbol", "date", *[F.col(f"_bar.{c}").alias(c) for c in BAR_COLUMNS[2:]])
+    return best.select("symbol", "date", *[F.col(f"_bar.{c}").alias(c) for c in others])
 
 
 def ingest_bars(landed: DataFrame) -> DataFrame:
