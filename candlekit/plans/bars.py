@@ -70,7 +70,7 @@ def feature_store_path(spark: SparkSession, folder: str) -> str:
 def feature_store_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Feature set 1 stored by symbol; a complete stored copy is reused instead of recomputed."""
     target = target or feature_store_path(spark, folder)
-    out = sinks.load_or_build(spark, target, lambda: features.features_ohlc(bars(spark, folder)),
+    out = sinks.load_or_build(spark, target, lambda: features.features_ohlc(bars(spark, folder, ["high", "low", "volume"])),
                               features_schema())
     return out.select(*features.FEATURES_OHLC)
 

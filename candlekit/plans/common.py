@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from candlekit.sources import landed
@@ -13,9 +15,10 @@ CUTOFF = "2023-01-01"
 BENCHMARK = "^XBRD"
 
 
-def bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean daily bars from the landed candle files of ``folder``."""
-    return landed.ingest_bars(read_table(spark, folder, "landed_bars"))
+def bars(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
+    """Clean daily bars from the landed candle files of ``folder``; ``columns`` limits the
+    price columns read (symbol, date and close always come)."""
+    return landed.ingest_bars(read_table(spark, folder, "landed_bars"), columns)
 
 
 def is_nan_sql(x: str) -> str:
@@ -40,7 +43,11 @@ FROM (
   FROM landed_bars
   WHERE try_cast(left(date, 10) AS DATE) IS NOT NULL AND close IS NOT NULL AND NOT {is_nan_sql("close")}
 )
-QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at DESC, landed_at DESC, run_id DESC) = 1
+QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at DESC, landed_at DESC, run_id DESC,
+  (close IS NOT NULL)::INT + (open IS NOT NULL)::INT + (high IS NOT NULL)::INT + (low IS NOT NULL)::INT
+  + (adj_close IS NOT NULL)::INT + (volume IS NOT NULL)::INT DESC,
+  close DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST,
+  adj_close DESC NULLS LAST, volume DESC NULLS LAST) = 1
 """
 
 

@@ -21,17 +21,17 @@ SCREEN_THRESHOLD = 0.8
 
 def list_symbols(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct tickers present in the bars, sorted."""
-    return bars(spark, folder).select("symbol").distinct().orderBy("symbol")
+    return bars(spark, folder, []).select("symbol").distinct().orderBy("symbol")
 
 
 def sort_prices(spark: SparkSession, folder: str) -> DataFrame:
     """Each bar's 1-based position in its symbol's date order."""
-    return bars(spark, folder).select(*KEY, F.row_number().over(w.series()).cast("int").alias("position"))
+    return bars(spark, folder, []).select(*KEY, F.row_number().over(w.series()).cast("int").alias("position"))
 
 
 def slice_rows(spark: SparkSession, folder: str, offset: int = 0, limit: int = 90) -> DataFrame:
     """Bars at positions offset+1 .. offset+limit of each symbol."""
-    df = bars(spark, folder).select(*KEY, "close", F.row_number().over(w.series()).cast("int").alias("position"))
+    df = bars(spark, folder, []).select(*KEY, "close", F.row_number().over(w.series()).cast("int").alias("position"))
     df = df.where((F.col("position") > offset) & (F.col("position") <= offset + limit))
     return df.select(*KEY, "position", "close")
 
@@ -43,35 +43,35 @@ def since(df: DataFrame, start: str) -> DataFrame:
 
 def bars_since(spark: SparkSession, folder: str, start: str = CUTOFF) -> DataFrame:
     """Bars on or after the start date."""
-    return since(bars(spark, folder).select(*KEY, "close"), start)
+    return since(bars(spark, folder, []).select(*KEY, "close"), start)
 
 
 def top_k_per_date(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """The ten highest closes on each trading date."""
-    return cs.top_k_per_date(bars(spark, folder), k).select("date", "rank", "symbol", "close")
+    return cs.top_k_per_date(bars(spark, folder, []), k).select("date", "rank", "symbol", "close")
 
 
 def align_pairs(spark: SparkSession, folder: str, target: str = BENCHMARK) -> DataFrame:
     """Each symbol's close beside the benchmark close on shared dates."""
-    return cs.align_to_target(bars(spark, folder), target).select(*KEY, "close", "target_close")
+    return cs.align_to_target(bars(spark, folder, []), target).select(*KEY, "close", "target_close")
 
 
 def correlated_symbols(spark: SparkSession, folder: str, target: str = BENCHMARK,
                        threshold: float = SCREEN_THRESHOLD) -> DataFrame:
     """Symbols whose closes correlate with the benchmark at |corr| >= threshold."""
-    return cs.correlated_with(bars(spark, folder), target, threshold).select("symbol", "n_dates", "corr")
+    return cs.correlated_with(bars(spark, folder, []), target, threshold).select("symbol", "n_dates", "corr")
 
 
 def index_trend_job(spark: SparkSession, folder: str, target: str = BENCHMARK) -> DataFrame:
     """The benchmark series from the chart start with its 200-bar moving average."""
-    idx = since(bars(spark, folder).where(F.col("symbol") == target).select(*KEY, "close"), INDEX_START)
+    idx = since(bars(spark, folder, []).where(F.col("symbol") == target).select(*KEY, "close"), INDEX_START)
     return ind.moving_averages(idx, (200,)).select("date", "close", "ma_200")
 
 
 def correlation_screen_job(spark: SparkSession, folder: str, target: str = BENCHMARK,
                            threshold: float = SCREEN_THRESHOLD) -> DataFrame:
     """Closes and 10/30/50-bar means of every symbol that passes the benchmark correlation screen."""
-    b = bars(spark, folder)
+    b = bars(spark, folder, [])
     screened = cs.correlated_with(b, target, threshold).select("symbol")
     mas = ind.moving_averages(b.select(*KEY, "close"), (10, 30, 50))
     return mas.join(screened, "symbol", "left_semi").select(*KEY, "close", "ma_10", "ma_30", "ma_50")

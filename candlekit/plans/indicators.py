@@ -15,67 +15,67 @@ KEY = ["symbol", "date"]
 
 def daily_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Change of close from the previous bar, with its gain and loss parts."""
-    return ind.daily_changes(bars(spark, folder)).select(*KEY, "close", "delta", "gain", "loss")
+    return ind.daily_changes(bars(spark, folder, ["close"])).select(*KEY, "close", "delta", "gain", "loss")
 
 
 def moving_averages(spark: SparkSession, folder: str) -> DataFrame:
     """Trailing 10, 30, 50 and 200-bar means of close."""
-    return ind.moving_averages(bars(spark, folder)).select(*KEY, "close", "ma_10", "ma_30", "ma_50", "ma_200")
+    return ind.moving_averages(bars(spark, folder, ["close"])).select(*KEY, "close", "ma_10", "ma_30", "ma_50", "ma_200")
 
 
 def rolling_extrema(spark: SparkSession, folder: str) -> DataFrame:
     """Lowest low and highest high of the last 14 bars."""
-    return ind.rolling_extrema(bars(spark, folder)).select(*KEY, "lowest_low", "highest_high")
+    return ind.rolling_extrema(bars(spark, folder, ["high", "low"])).select(*KEY, "lowest_low", "highest_high")
 
 
 def ema_close(spark: SparkSession, folder: str) -> DataFrame:
     """Adjusted exponential means of close, spans 12 and 26."""
-    return ind.ema(bars(spark, folder).select(*KEY, "close")).select(*KEY, "ema_12", "ema_26")
+    return ind.ema(bars(spark, folder, ["close"]).select(*KEY, "close")).select(*KEY, "ema_12", "ema_26")
 
 
 def rsi_ewm(spark: SparkSession, folder: str) -> DataFrame:
     """RSI from exponentially weighted gains and losses, span 14."""
-    return ind.rsi_ewm(bars(spark, folder).select(*KEY, "close")).select(*KEY, "rsi")
+    return ind.rsi_ewm(bars(spark, folder, ["close"]).select(*KEY, "close")).select(*KEY, "rsi")
 
 
 def rsi_sma(spark: SparkSession, folder: str) -> DataFrame:
     """RSI from simple 14-bar means of gains and losses."""
-    return ind.rsi_sma(bars(spark, folder).select(*KEY, "close")).select(*KEY, "rsi")
+    return ind.rsi_sma(bars(spark, folder, ["close"]).select(*KEY, "close")).select(*KEY, "rsi")
 
 
 def stochastic_high_low(spark: SparkSession, folder: str) -> DataFrame:
     """Stochastic %K over 14 bars on the high/low range."""
-    return ind.stochastic(bars(spark, folder), basis="high_low").select(*KEY, "stochastic_k")
+    return ind.stochastic(bars(spark, folder, ["high", "low"]), basis="high_low").select(*KEY, "stochastic_k")
 
 
 def stochastic_close(spark: SparkSession, folder: str) -> DataFrame:
     """Stochastic %K over 14 bars on the range of closes."""
-    return ind.stochastic(bars(spark, folder), basis="close").select(*KEY, "stochastic_k")
+    return ind.stochastic(bars(spark, folder, ["close"]), basis="close").select(*KEY, "stochastic_k")
 
 
 def williams_r_high_low(spark: SparkSession, folder: str) -> DataFrame:
     """Williams %R over 14 bars on the high/low range."""
-    return ind.williams_r(bars(spark, folder), basis="high_low").select(*KEY, "williams_r")
+    return ind.williams_r(bars(spark, folder, ["high", "low"]), basis="high_low").select(*KEY, "williams_r")
 
 
 def williams_r_close(spark: SparkSession, folder: str) -> DataFrame:
     """Williams %R over 14 bars on the range of closes."""
-    return ind.williams_r(bars(spark, folder), basis="close").select(*KEY, "williams_r")
+    return ind.williams_r(bars(spark, folder, ["close"]), basis="close").select(*KEY, "williams_r")
 
 
 def macd(spark: SparkSession, folder: str) -> DataFrame:
     """MACD (12, 26) and its span-9 signal line."""
-    return ind.macd(bars(spark, folder).select(*KEY, "close")).select(*KEY, "macd", "macd_signal")
+    return ind.macd(bars(spark, folder, ["close"]).select(*KEY, "close")).select(*KEY, "macd", "macd_signal")
 
 
 def rate_of_change(spark: SparkSession, folder: str) -> DataFrame:
     """Rate of change over 9 and 13 bars, as fractions."""
-    return ind.rate_of_change(bars(spark, folder)).select(*KEY, "roc_9", "roc_13")
+    return ind.rate_of_change(bars(spark, folder, ["close"])).select(*KEY, "roc_9", "roc_13")
 
 
 def on_balance_volume(spark: SparkSession, folder: str) -> DataFrame:
     """Running volume signed by the direction of each close change."""
-    return ind.on_balance_volume(bars(spark, folder)).select(*KEY, "obv")
+    return ind.on_balance_volume(bars(spark, folder, ["volume"])).select(*KEY, "obv")
 
 
 def smooth_ohlcv(spark: SparkSession, folder: str) -> DataFrame:
@@ -86,44 +86,44 @@ def smooth_ohlcv(spark: SparkSession, folder: str) -> DataFrame:
 
 def indicator_signals(spark: SparkSession, folder: str) -> DataFrame:
     """Buy/hold/sell from the RSI, Williams %R and MACD rules."""
-    df = features.signal_inputs(bars(spark, folder))
+    df = features.signal_inputs(bars(spark, folder, ["high", "low"]))
     return ind.indicator_signals(df).select(*KEY, "close", "rsi_signal", "williams_signal", "macd_rule")
 
 
 def obv_signal(spark: SparkSession, folder: str) -> DataFrame:
     """OBV trend signal and whether the 14-bar price trend confirms it."""
-    df = ind.on_balance_volume(bars(spark, folder))
+    df = ind.on_balance_volume(bars(spark, folder, ["volume"]))
     return ind.obv_signal(df).select(*KEY, "obv_trend", "price_trend", "signal", "confirmed")
 
 
 def features_ohlc(spark: SparkSession, folder: str) -> DataFrame:
     """Feature set 1 (momentum on high/low, same-day direction) for every bar."""
-    return features.features_ohlc(bars(spark, folder))
+    return features.features_ohlc(bars(spark, folder, ["high", "low", "volume"]))
 
 
 def features_close(spark: SparkSession, folder: str) -> DataFrame:
     """Feature set 2 (close-only indicators, down/flat/up class) for every bar."""
-    return features.features_close(bars(spark, folder))
+    return features.features_close(bars(spark, folder, ["volume"]))
 
 
 def calendar_parts(spark: SparkSession, folder: str) -> DataFrame:
     """Year, quarter, month and day of each bar's date."""
-    return ind.calendar_parts(bars(spark, folder)).select(*KEY, "year", "quarter", "month", "day")
+    return ind.calendar_parts(bars(spark, folder, [])).select(*KEY, "year", "quarter", "month", "day")
 
 
 def direction_binary(spark: SparkSession, folder: str) -> DataFrame:
     """Same-day and next-day up/down labels."""
-    return labels.direction_binary(bars(spark, folder)).select(*KEY, "direction_same_day", "direction_next_day")
+    return labels.direction_binary(bars(spark, folder, [])).select(*KEY, "direction_same_day", "direction_next_day")
 
 
 def direction_ternary(spark: SparkSession, folder: str) -> DataFrame:
     """Same-day and next-day down/flat/up classes."""
-    return labels.direction_ternary(bars(spark, folder)).select(*KEY, "class_same_day", "class_next_day")
+    return labels.direction_ternary(bars(spark, folder, [])).select(*KEY, "class_same_day", "class_next_day")
 
 
 def horizon_flag(spark: SparkSession, folder: str) -> DataFrame:
     """Sign of the close change over the past 30 bars."""
-    return ind.horizon_flag(bars(spark, folder)).select(*KEY, "flag_30")
+    return ind.horizon_flag(bars(spark, folder, [])).select(*KEY, "flag_30")
 
 
 # ---------------------------------------------------------------------------------------------

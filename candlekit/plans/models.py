@@ -56,7 +56,7 @@ def ternary_rows(bars_df: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
 
 def train_forest(spark: SparkSession, folder: str, trees: int = 100, seed: int = mdl.SEED) -> PipelineModel:
     """Fit the pooled up/down forest on train rows and store it."""
-    rows = forest_rows(bars(spark, folder))
+    rows = forest_rows(bars(spark, folder, ["high", "low", "volume"]))
     train = rows.where(F.col("split") == "train").persist()
     model = mdl.forest_pipeline(OHLC, trees=trees, seed=seed).fit(train)
     train.unpersist()
@@ -82,20 +82,20 @@ def _scored_test(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
 def fit_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Pooled 100-tree up/down forest fitted on train rows; every usable test row scored."""
     model = train_forest(spark, folder)
-    return _scored_test(model, forest_rows(bars(spark, folder)), "forest")
+    return _scored_test(model, forest_rows(bars(spark, folder, ["high", "low", "volume"])), "forest")
 
 
 def save_and_score_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and store the forest, then score the test rows with the model loaded back from storage."""
     train_forest(spark, folder)
     reloaded = PipelineModel.load(model_path(spark, folder, "forest"))
-    return _scored_test(reloaded, forest_rows(bars(spark, folder)), "forest")
+    return _scored_test(reloaded, forest_rows(bars(spark, folder, ["high", "low", "volume"])), "forest")
 
 
 def classify(spark: SparkSession, folder: str) -> DataFrame:
     """Score every bar with complete inputs (train and test) with the stored up/down forest."""
     model = stored_forest(spark, folder)
-    df = feat.features_ohlc(bars(spark, folder))
+    df = feat.features_ohlc(bars(spark, folder, ["high", "low", "volume"]))
     df = labels.split_by_date(df, CUTOFF, drop_boundary=False)
     boundary = labels.split_by_date(df.select("symbol", "date"), CUTOFF).select("symbol", "date", F.lit(True).alias("_kept"))
     df = mdl.scale_per_symbol(df, mdl.PER_SYMBOL_SCALED)
@@ -107,7 +107,7 @@ def classify(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_forest_ternary(spark: SparkSession, folder: str, trees: int = 100, seed: int = mdl.SEED) -> DataFrame:
     """100-tree, depth-6 three-class forest on 80% row and feature samples; test rows scored."""
-    rows = ternary_rows(bars(spark, folder))
+    rows = ternary_rows(bars(spark, folder, ["volume"]))
     train = rows.where(F.col("split") == "train").persist()
     pipe = mdl.forest_pipeline(CLOSE, trees=trees, max_depth=6, seed=seed, bootstrap=False, subsampling=0.8,
                                features="0.8")
@@ -132,13 +132,13 @@ def cumulative_importance(spark: SparkSession, folder: str, cutoff: float = 0.95
 
 def oob_score(spark: SparkSession, folder: str, trees: int = 100) -> DataFrame:
     """Out-of-bag accuracy of a 100-tree bootstrap forest on the train rows."""
-    train = forest_rows(bars(spark, folder)).where(F.col("split") == "train")
+    train = forest_rows(bars(spark, folder, ["high", "low", "volume"])).where(F.col("split") == "train")
     return mdl.oob_accuracy(train, OHLC, trees=trees)
 
 
 def fit_forecaster(spark: SparkSession, folder: str, cutoff: str = CUTOFF, n: int = fc.LOOKBACK) -> DataFrame:
     """Linear forecaster of the next scaled close from the previous 26; test forecasts as prices."""
-    sc = scaled_closes(bars(spark, folder), cutoff)
+    sc = scaled_closes(bars(spark, folder, []), cutoff)
     windows = fc.lookback(sc, "scaled", n).persist()
     train = windows.where((F.col("date") < F.lit(cutoff).cast("date")) & (F.col("_k") == n))
     # Every row before a train row is a train row, so train windows never see test prices.
@@ -214,7 +214,7 @@ def search_forest(rows: DataFrame, candidates: list[dict], folds: int = 3, paral
 def tune_forest(spark: SparkSession, folder: str, n_iter: int = 100, seed: int = 42) -> DataFrame:
     """Random search over forest settings with 3-fold cross-validated accuracy; the best is
     refitted on all train rows and stored."""
-    rows = forest_rows(bars(spark, folder), folds=3)
+    rows = forest_rows(bars(spark, folder, ["high", "low", "volume"]), folds=3)
     table, refit = search_forest(rows, draw_candidates(n_iter, seed))
     refit.write().overwrite().save(model_path(spark, folder, "forest_tuned"))
     return table

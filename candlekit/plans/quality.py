@@ -43,7 +43,7 @@ def mean_rule(bars_df: DataFrame, cutoff: str = CUTOFF, n: int = 26) -> DataFram
 
 def rule_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Stand-in predictions with exactly known metrics."""
-    return stochastic_rule(bars(spark, folder))
+    return stochastic_rule(bars(spark, folder, ["high", "low"]))
 
 
 def accuracy(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,7 +83,7 @@ def roc_auc(spark: SparkSession, folder: str) -> DataFrame:
 
 def rule_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     """Stand-in one-step forecasts: mean of the previous 26 closes."""
-    return mean_rule(bars(spark, folder))
+    return mean_rule(bars(spark, folder, []))
 
 
 def forecast_errors(spark: SparkSession, folder: str) -> DataFrame:

@@ -16,12 +16,12 @@ KEY = ["symbol", "date"]
 
 def split_by_date(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
     """Train before the cutoff, test from it, without the last train row of a crossing series."""
-    return labels.split_by_date(bars(spark, folder).select(*KEY), cutoff).select(*KEY, "split")
+    return labels.split_by_date(bars(spark, folder, []).select(*KEY), cutoff).select(*KEY, "split")
 
 
 def split_random(spark: SparkSession, folder: str, test_fraction: float = 0.25, seed: int = 0) -> DataFrame:
     """Seeded split holding out ceil(25%) of each symbol's bars."""
-    return labels.split_random(bars(spark, folder).select(*KEY), test_fraction, seed).select(*KEY, "split")
+    return labels.split_random(bars(spark, folder, []).select(*KEY), test_fraction, seed).select(*KEY, "split")
 
 
 def train_labels(bars_df: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
@@ -34,7 +34,7 @@ def train_labels(bars_df: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
 
 def assign_folds(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
     """Three stratified, unshuffled cross-validation folds of the train rows."""
-    return labels.assign_folds(train_labels(bars(spark, folder)), k).select(*KEY, "label", "fold")
+    return labels.assign_folds(train_labels(bars(spark, folder, [])), k).select(*KEY, "label", "fold")
 
 
 def scaled_closes(bars_df: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
@@ -44,7 +44,7 @@ def scaled_closes(bars_df: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
 
 def minmax_scale(spark: SparkSession, folder: str, cutoff: str = CUTOFF) -> DataFrame:
     """Per-symbol min-max scaling of close fitted on train rows."""
-    return scaled_closes(bars(spark, folder), cutoff).select(*KEY, "close", "lo", "hi", "scaled")
+    return scaled_closes(bars(spark, folder, []), cutoff).select(*KEY, "close", "lo", "hi", "scaled")
 
 
 def minmax_inverse(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,31 +54,31 @@ def minmax_inverse(spark: SparkSession, folder: str) -> DataFrame:
 
 def lookback_windows(spark: SparkSession, folder: str, cutoff: str = CUTOFF, n: int = fc.LOOKBACK) -> DataFrame:
     """Train samples: previous 26 scaled train closes as input, current one as target."""
-    df = scaled_closes(bars(spark, folder), cutoff).where(F.col("date") < F.lit(cutoff).cast("date"))
+    df = scaled_closes(bars(spark, folder, []), cutoff).where(F.col("date") < F.lit(cutoff).cast("date"))
     return fc.lookback(df, "scaled", n).where(F.col("_k") == n).select(*KEY, "x", "y")
 
 
 def scoring_windows(spark: SparkSession, folder: str, cutoff: str = CUTOFF, n: int = fc.LOOKBACK) -> DataFrame:
     """One window per test row from the true preceding rows, train history included."""
-    df = fc.lookback(scaled_closes(bars(spark, folder), cutoff), "scaled", n)
+    df = fc.lookback(scaled_closes(bars(spark, folder, []), cutoff), "scaled", n)
     return df.where((F.col("date") >= F.lit(cutoff).cast("date")) & (F.col("_k") == n)).select(*KEY, "x", "y")
 
 
 def latest_window(spark: SparkSession, folder: str, cutoff: str = CUTOFF, n: int = fc.LOOKBACK) -> DataFrame:
     """Each symbol's last 26 scaled closes."""
-    df = scaled_closes(bars(spark, folder), cutoff).where(F.col("scaled").isNotNull())
+    df = scaled_closes(bars(spark, folder, []), cutoff).where(F.col("scaled").isNotNull())
     return fc.latest_values(df, "scaled", n).select("symbol", "last_date", "x")
 
 
 def forecast_direction(spark: SparkSession, folder: str) -> DataFrame:
     """Buy/hold/sell from the change between consecutive stand-in forecasts."""
-    df = fc.forecast_direction(mean_rule(bars(spark, folder)))
+    df = fc.forecast_direction(mean_rule(bars(spark, folder, [])))
     return df.select("model", "symbol", "date", "close", "forecast", "signal")
 
 
 def forecast_next(spark: SparkSession, folder: str, n: int = fc.LOOKBACK) -> DataFrame:
     """Next-day forecast per symbol: the mean of its latest 26 closes."""
-    latest = fc.latest_values(bars(spark, folder).select(*KEY, "close"), "close", n)
+    latest = fc.latest_values(bars(spark, folder, []).select(*KEY, "close"), "close", n)
     mean = F.aggregate("x", F.lit(0.0), lambda acc, v: acc + v) / F.lit(float(n))
     return latest.select("symbol", F.col("last_date").alias("as_of"), mean.alias("forecast"))
 
@@ -90,7 +90,7 @@ def actual_vs_predicted(spark: SparkSession, folder: str, cutoff: str = CUTOFF,
     forecast table needs no second shuffle.
     """
     prev = w.series().rowsBetween(-n, -1)
-    df = bars(spark, folder).select(*KEY, "close").withColumn(
+    df = bars(spark, folder, []).select(*KEY, "close").withColumn(
         "forecast", F.when(F.count("close").over(prev) == n, F.avg("close").over(prev)))
     df = df.where(F.col("date") >= F.lit(cutoff).cast("date"))
     return df.select(*KEY, "close", "forecast", (F.col("forecast") - F.col("close")).alias("difference"))

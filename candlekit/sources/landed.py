@@ -14,6 +14,8 @@ day) arrives many times with equal or revised values, sometimes late. Cleaning r
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ BAR_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "adj_close", "v
 PRICE_COLUMNS = ["open", "high", "low", "adj_close"]
 # Which landed copy of a bar wins, most significant first.
 RECENCY = ["fetched_at", "landed_at", "run_id"]
+# Copies tied on all of RECENCY should be repeated lines; if their values differ anyway, the
+# more complete copy wins, then the larger values, so the choice never depends on order.
+TIE_BREAK = ["close", "open", "high", "low", "adj_close", "volume"]
 
 # The symbol as written in the landing path: text between the last 'ticker_' and the final '.csv'.
 FILE_SYMBOL_PATTERN = r".*ticker_(.*)\.csv"
@@ -56,15 +61,19 @@ def annotate(landed: DataFrame) -> DataFrame:
     )
 
 
-def accepted_rows(landed: DataFrame) -> DataFrame:
-    """Landed rows that pass validation, in bar columns plus the recency keys."""
+def accepted_rows(landed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Landed rows that pass validation, in bar columns plus the recency keys.
+
+    ``columns`` limits the value columns carried along (symbol, date, close and the recency
+    keys always come), so the Parquet scan reads only what the caller needs.
+    """
+    wanted = BAR_COLUMNS[2:] if columns is None else [c for c in BAR_COLUMNS[2:] if c in set(columns) | {"close"}]
     rows = annotate(landed).where(F.col("reason").isNull())
-    return rows.select(
-        F.col("clean_symbol").alias("symbol"),
-        F.col("day").alias("date"),
-        *[nan_to_null(F.col(c)).alias(c) for c in PRICE_COLUMNS],
-        F.col("close"), F.col("volume"), F.col("run_id"), F.col("fetched_at"), F.col("landed_at"),
-    )
+    cols = [F.col("clean_symbol").alias("symbol"), F.col("day").alias("date")]
+    for c in wanted:
+        cols.append(nan_to_null(F.col(c)).alias(c) if c in PRICE_COLUMNS else F.col(c))
+    cols += [F.col(c) for c in RECENCY if c not in wanted]
+    return rows.select(*cols)
 
 
 def latest_per_bar(rows: DataFrame) -> DataFrame:
@@ -77,14 +86,20 @@ def latest_per_bar(rows: DataFrame) -> DataFrame:
     """
     others = [c for c in rows.columns if c not in ("symbol", "date")]
     values = F.struct(*[F.col(c) for c in others])
-    recency = F.struct(*[F.col(c) for c in RECENCY])
+    ties = [c for c in TIE_BREAK if c in others]
+    filled = sum((F.col(c).isNotNull().cast("int") for c in ties), F.lit(0))
+    recency = F.struct(*[F.col(c) for c in RECENCY], filled, *[F.col(c) for c in ties])
     best = rows.groupBy("symbol", "date").agg(F.max_by(values, recency).alias("_bar"))
     return best.select("symbol", "date", *[F.col(f"_bar.{c}").alias(c) for c in others])
 
 
-def ingest_bars(landed: DataFrame) -> DataFrame:
-    """The clean daily bars: one row per (symbol, date), latest fetch winning."""
-    return latest_per_bar(accepted_rows(landed)).select(*BAR_COLUMNS)
+def ingest_bars(landed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The clean daily bars: one row per (symbol, date), latest fetch winning.
+
+    With ``columns``, only those bar columns (plus symbol, date and close) are produced.
+    """
+    out = [c for c in BAR_COLUMNS if columns is None or c in ("symbol", "date", "close") or c in columns]
+    return latest_per_bar(accepted_rows(landed, columns)).select(*out)
 
 
 def rejected_rows(landed: DataFrame) -> DataFrame:
