@@ -185,3 +185,11 @@ SELECT date, symbol, price, rank FROM cur
 UNION ALL
 SELECT (SELECT max(date) FROM long), symbol, NULL, NULL
 FROM (SELECT DISTINCT symbol FROM top WHERE symbol NOT IN (SELECT symbol FROM cur))"""
+
+TOP_K_REPORT_JOB_SQL = f"""WITH lt AS ({LATEST_TOP_K_SQL}),
+body AS (SELECT row_number() OVER (ORDER BY symbol) + 2 AS line_no,
+                symbol || ': ' || coalesce(CAST(price AS VARCHAR), 'nan') AS line FROM lt)
+SELECT CAST(1 AS INTEGER) AS line_no, '' AS line
+UNION ALL SELECT 2, 'Date: ' || strftime((SELECT max(date) FROM lt), '%Y-%m-%d') || ' 00:00:00'
+UNION ALL SELECT CAST(line_no AS INTEGER), line FROM body
+UNION ALL SELECT CAST((SELECT count(*) FROM lt) + 3 AS INTEGER), ''"""
