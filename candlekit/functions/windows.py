@@ -43,7 +43,21 @@ def full(n: int, x: Column, value: Column, by: str | Sequence[str] = "symbol",
 
 
 def rolling_mean(x: Column, n: int, by="symbol", order="date") -> Column:
-    return full(n, x, F.avg(x).over(trailing(n, by, order)), by, order)
+    """Mean of the trailing ``n`` rows, NULL unless all ``n`` hold a value.
+
+    Computed as a difference of running sums, ``(S[t] - S[t-n]) / n``: Spark re-aggregates a
+    sliding frame row by row (n updates per row), while a running frame and a ``lag`` cost
+    O(1) per row. Running sums stay far below the magnitude where the difference would lose
+    accuracy for daily series (rounding error about 1e-13 relative).
+    """
+    s = series(by, order)
+    run = running(by, order)
+    total = F.sum(F.coalesce(x, F.lit(0.0))).over(run)
+    count = F.count(x).over(run)
+    pos = F.row_number().over(s)
+    prev_total = F.lag(total, n, 0.0).over(s)
+    prev_count = F.lag(count, n, 0).over(s)
+    return F.when((pos >= n) & (count - prev_count == n), (total - prev_total) / n)
 
 
 def rolling_min(x: Column, n: int, by="symbol", order="date") -> Column:

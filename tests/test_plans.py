@@ -1,7 +1,9 @@
 """Physical-plan checks: one shuffle per logical need, column pruning at the scan, and no
 Python worker in the indicator pipelines."""
 
+from candlekit.operators import features as feat
 from candlekit.plans import backtests, indicators, quality
+from candlekit.plans.common import fresh_bars
 
 
 def plan(df) -> str:
@@ -12,12 +14,14 @@ def exchanges(text: str) -> list[str]:
     return [line.strip() for line in text.splitlines() if "Exchange" in line and "ReusedExchange" not in line]
 
 
-def test_features_stay_in_the_jvm_with_two_shuffles(spark, small):
-    df = indicators.features_ohlc(spark, small)
-    text = plan(df)
+def test_features_stay_in_the_jvm_with_one_shuffle_per_need(spark, small):
+    text = plan(indicators.features_ohlc(spark, small))
     assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text and "PythonUDF" not in text
-    # one shuffle to deduplicate landed copies by (symbol, date), one to cluster series by symbol
-    assert len(exchanges(text)) == 2, exchanges(text)
+    # from the stored clean bars: one shuffle to cluster each symbol's series
+    assert len(exchanges(text)) == 1, exchanges(text)
+    # straight from the landed files: one more to deduplicate copies by (symbol, date)
+    fresh = plan(feat.features_ohlc(fresh_bars(spark, small, ["high", "low", "volume"])))
+    assert len(exchanges(fresh)) == 2, exchanges(fresh)
 
 
 def test_close_only_jobs_read_only_needed_columns(spark, small):
