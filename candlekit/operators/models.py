@@ -49,7 +49,7 @@ def forest_pipeline(inputs: Sequence[str], trees: int = 100, max_depth: int = 6,
     forest = RandomForestClassifier(
         featuresCol="features", labelCol=label, numTrees=trees, maxDepth=min(max_depth, 30), impurity="gini",
         featureSubsetStrategy=features, bootstrap=bootstrap, subsamplingRate=subsampling,
-        minInstancesPerNode=min_leaf, seed=seed, cacheNodeIds=True, maxMemoryInMB=1024)
+        minInstancesPerNode=min_leaf, seed=seed, maxMemoryInMB=512)
     return Pipeline(stages=[assembler, forest])
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlekit.functions import windows as w
-from candlekit.operators import cross_section as cs, indicators as ind
+from candlekit.operators import cross_section as cs, indicators as ind, prepare
 from candlekit.plans.common import BENCHMARK, CUTOFF, bars, with_bars
 from candlekit.session import scratch_path
 from candlekit.sources import sinks, wide
@@ -38,7 +38,7 @@ def slice_rows(spark: SparkSession, folder: str, offset: int = 0, limit: int = 9
 
 def since(df: DataFrame, start: str) -> DataFrame:
     """Rows whose date is not before ``start``; a missing date is kept, as a negated comparison keeps it."""
-    return df.where(~F.coalesce(F.col("date") < F.lit(start).cast("date"), F.lit(False)))
+    return prepare.filter_dates(df, start)
 
 
 def bars_since(spark: SparkSession, folder: str, start: str = CUTOFF) -> DataFrame:
