@@ -120,6 +120,7 @@ def oob_accuracy(train: DataFrame, inputs: Sequence[str], trees: int = 100, seed
     # tree jobs overlap instead of queueing behind one another.
     parts = max(1, data.rdd.getNumPartitions() // parallelism)
     data = data.coalesce(parts).cache()
+    data.count()  # materialise once, before concurrent fits would each recompute the input
 
     def grow(t: int) -> DataFrame:
         weighted = data.withColumn("_w", poisson_weight(F.col("_row"), t, seed))

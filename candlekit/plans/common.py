@@ -30,7 +30,8 @@ def clean_bars_version(spark: SparkSession, folder: str) -> str:
     def quarantine(version: str) -> None:
         landed.rejected_rows(read_table(spark, folder, "landed_bars")).write.parquet(f"{version}/quarantine")
 
-    return store.materialize(spark, "clean_bars", [landed_path], build, schemas.BARS, ["symbol", "date"], quarantine)
+    return store.materialize(spark, "clean_bars", [landed_path], build, schemas.BARS, ["symbol"], ["symbol", "date"],
+                             quarantine)
 
 
 def bars(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:

@@ -55,12 +55,12 @@ def complete_version(spark: SparkSession, root: str) -> str | None:
 
 
 def materialize(spark: SparkSession, name: str, inputs: Sequence[str], build: Callable[[], DataFrame],
-                schema: StructType, cluster_by: Sequence[str],
+                schema: StructType, cluster_by: Sequence[str], sort_by: Sequence[str] = (),
                 side: Callable[[str], None] | None = None) -> str:
     """Return the folder of a complete stored copy of ``build()``, writing one if needed.
 
-    Rows are clustered by ``cluster_by`` (hash-partitioned, sorted within files), so a
-    symbol's rows sit together in few files without a folder per symbol. ``side`` may write
+    Rows are hash-partitioned by ``cluster_by`` and sorted by ``sort_by`` within files, so a
+    symbol's rows sit together in one file, in order, without a folder per symbol. ``side`` may write
     companion outputs into the version folder before it is marked complete.
     """
     root = f"{shared_dir(spark)}/{name}/{fingerprint(spark, *inputs)}"
@@ -70,7 +70,7 @@ def materialize(spark: SparkSession, name: str, inputs: Sequence[str], build: Ca
     version = f"{root}/v-{uuid.uuid4().hex[:12]}"
     df = build()
     (df.select(*[f.name for f in schema.fields]).repartition(*cluster_by)
-     .sortWithinPartitions(*cluster_by).write.parquet(f"{version}/data"))
+     .sortWithinPartitions(*(sort_by or cluster_by)).write.parquet(f"{version}/data"))
     if side is not None:
         side(version)
     touch(spark, f"{version}/{MARKER}")
