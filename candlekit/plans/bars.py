@@ -122,3 +122,61 @@ EXPORT_BARS_BY_SYMBOL_SQL = f"SELECT symbol, date, open, high, low, close, adj_c
 EXPORT_SIGNALS_SQL = SIGNALS_SQL
 
 FEATURE_STORE_JOB_SQL = FEATURES_OHLC_SQL
+
+
+def bar_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Bars whose accepted landed copies disagree on the close: the first fetched close, the
+    winning (latest) close and the revision between them, with the number of copies.
+
+    Shows how often provisional or corrected candles are revised by later fetches; one
+    aggregate over (symbol, date) with map-side combining.
+    """
+    rows = landed.accepted_rows(read_table(spark, folder, "landed_bars"), ["close"])
+    recency = F.struct(*[F.col(c) for c in landed.RECENCY], F.col("close"))
+    per_bar = rows.groupBy("symbol", "date").agg(
+        F.count(F.lit(1)).alias("copies"),
+        F.min("close").alias("_lo"), F.max("close").alias("_hi"),
+        F.min_by("close", recency).alias("first_close"),
+        F.max_by("close", recency).alias("final_close"))
+    return (per_bar.where(F.col("_hi") > F.col("_lo"))
+            .select("symbol", "date", "copies", "first_close", "final_close",
+                    (F.col("final_close") - F.col("first_close")).alias("revision")))
+
+
+def symbol_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol in the bars: first and last date, bar count, whether the symbol master knows
+    it, and how many bars fall outside its listing period."""
+    b = bars(spark, folder, [])
+    master = read_table(spark, folder, "symbols").select(
+        F.upper(F.trim("symbol")).alias("symbol"), "kind", "listed_on", "delisted_on")
+    joined = b.join(master, "symbol", "left")
+    outside = (F.col("date") < F.col("listed_on")) | (F.col("date") > F.col("delisted_on"))
+    return joined.groupBy("symbol").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"),
+        F.count(F.lit(1)).alias("bars"),
+        F.max(F.col("listed_on").isNotNull()).alias("in_master"),
+        F.first("kind", ignorenulls=True).alias("kind"),
+        F.count_if(F.coalesce(outside, F.lit(False))).cast("long").alias("outside_listing"))
+
+
+BAR_REVISIONS_SQL = rf"""WITH a AS (
+  SELECT coalesce(nullif(upper(trim(symbol)), ''),
+                  nullif(upper(regexp_extract(file_name, '.*ticker_(.*)\.csv', 1)), '')) AS symbol,
+         try_cast(left(date, 10) AS DATE) AS date, close, fetched_at, landed_at, run_id
+  FROM landed_bars
+  WHERE try_cast(left(date, 10) AS DATE) IS NOT NULL AND close IS NOT NULL AND NOT {is_nan_sql('close')}),
+f AS (SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at, landed_at, run_id, close) AS up,
+             row_number() OVER (PARTITION BY symbol, date
+                                ORDER BY fetched_at DESC, landed_at DESC, run_id DESC, close DESC) AS dn
+      FROM a)
+SELECT symbol, date, count(*) AS copies, max(close) FILTER (WHERE up = 1) AS first_close,
+       max(close) FILTER (WHERE dn = 1) AS final_close,
+       max(close) FILTER (WHERE dn = 1) - max(close) FILTER (WHERE up = 1) AS revision
+FROM f GROUP BY symbol, date HAVING max(close) > min(close)"""
+
+SYMBOL_COVERAGE_SQL = f"""WITH b AS ({BARS_SQL}),
+m AS (SELECT upper(trim(symbol)) AS symbol, kind, listed_on, delisted_on FROM symbols)
+SELECT b.symbol, min(b.date) AS first_date, max(b.date) AS last_date, count(*) AS bars,
+       bool_or(m.listed_on IS NOT NULL) AS in_master, first(m.kind) AS kind,
+       CAST(count(*) FILTER (WHERE b.date < m.listed_on OR b.date > m.delisted_on) AS BIGINT) AS outside_listing
+FROM b LEFT JOIN m USING (symbol) GROUP BY b.symbol"""
