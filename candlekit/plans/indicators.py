@@ -4,9 +4,7 @@ family of indicators per symbol series. Reference SQL for each sits beside it.""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from candlekit.functions import ewm
 from candlekit.operators import features, indicators as ind, labels
 from candlekit.plans.common import bars, ema_sql, with_bars
 
@@ -174,8 +172,8 @@ DAILY_CHANGES_SQL = with_bars(f"WITH {_BASE}, {_GAINS} SELECT symbol, date, clos
 
 MOVING_AVERAGES_SQL = with_bars(
     "SELECT symbol, date, close, "
-    + ", ".join(f"{_full('avg', 'close', n).replace('OVER (', 'OVER (')} AS ma_{n}" for n in (10, 30, 50, 200))
-    + f" FROM bars")
+    + ", ".join(f"{_full('avg', 'close', n)} AS ma_{n}" for n in (10, 30, 50, 200))
+    + " FROM bars")
 
 ROLLING_EXTREMA_SQL = with_bars(
     f"SELECT symbol, date, {_full('min', 'low', 14)} AS lowest_low, {_full('max', 'high', 14)} AS highest_high FROM bars")

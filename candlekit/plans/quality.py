@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from candlekit.functions import windows as w
 from candlekit.operators import indicators as ind, labels, metrics
 from candlekit.plans.common import CUTOFF, bars, with_bars
-from candlekit.sources.signals import read_signals as _read_signals
 from candlekit.tables import read_table
 
 PRED = ["model", "symbol", "date", "label", "prediction", "score"]

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import (ArrayType, BooleanType, DateType, DoubleType, IntegerType, LongType,
+from pyspark.sql.types import (ArrayType, DateType, DoubleType, IntegerType, LongType,
                                StringType, StructField, StructType, TimestampType)
 
 
@@ -64,5 +64,3 @@ FORECASTS = _struct(
     ("model", StringType()), ("symbol", StringType()), ("date", DateType()), ("close", DoubleType()),
     ("forecast", DoubleType()),
 )
-
-FLAGS = BooleanType()
