@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from candlekit.operators import features as feat, forecasts as fc, labels, models as mdl
 from candlekit.plans.common import CUTOFF, bars
 from candlekit.plans.training import scaled_closes
-from candlekit.session import shared_dir
+from candlekit.session import scratch_path, shared_dir
 
 OHLC = feat.OHLC_INPUTS
 CLOSE = feat.CLOSE_INPUTS
@@ -54,12 +54,24 @@ def ternary_rows(bars_df: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
                      F.col("label").cast("double").alias("label_index"))
 
 
-def train_forest(spark: SparkSession, folder: str, trees: int = 100, seed: int = mdl.SEED) -> PipelineModel:
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder in the shared folder and read it back: the fit and
+    the scoring both read the stored rows instead of recomputing the feature pipeline, and
+    the lineage after this point is short."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def prepared_forest_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return staged(forest_rows(bars(spark, folder, ["high", "low", "volume"])), "forest_rows")
+
+
+def train_forest(spark: SparkSession, folder: str, trees: int = 100, seed: int = mdl.SEED,
+                 rows: DataFrame | None = None) -> PipelineModel:
     """Fit the pooled up/down forest on train rows and store it."""
-    rows = forest_rows(bars(spark, folder, ["high", "low", "volume"]))
-    train = rows.where(F.col("split") == "train").persist()
-    model = mdl.forest_pipeline(OHLC, trees=trees, seed=seed).fit(train)
-    train.unpersist()
+    rows = rows if rows is not None else prepared_forest_rows(spark, folder)
+    model = mdl.forest_pipeline(OHLC, trees=trees, seed=seed).fit(rows.where(F.col("split") == "train"))
     model.write().overwrite().save(model_path(spark, folder, "forest"))
     return model
 
@@ -81,15 +93,16 @@ def _scored_test(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
 
 def fit_forest(spark: SparkSession, folder: str) -> DataFrame:
     """Pooled 100-tree up/down forest fitted on train rows; every usable test row scored."""
-    model = train_forest(spark, folder)
-    return _scored_test(model, forest_rows(bars(spark, folder, ["high", "low", "volume"])), "forest")
+    rows = prepared_forest_rows(spark, folder)
+    return _scored_test(train_forest(spark, folder, rows=rows), rows, "forest")
 
 
 def save_and_score_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and store the forest, then score the test rows with the model loaded back from storage."""
-    train_forest(spark, folder)
+    rows = prepared_forest_rows(spark, folder)
+    train_forest(spark, folder, rows=rows)
     reloaded = PipelineModel.load(model_path(spark, folder, "forest"))
-    return _scored_test(reloaded, forest_rows(bars(spark, folder, ["high", "low", "volume"])), "forest")
+    return _scored_test(reloaded, rows, "forest")
 
 
 def classify(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,12 +120,10 @@ def classify(spark: SparkSession, folder: str) -> DataFrame:
 
 def fit_forest_ternary(spark: SparkSession, folder: str, trees: int = 100, seed: int = mdl.SEED) -> DataFrame:
     """100-tree, depth-6 three-class forest on 80% row and feature samples; test rows scored."""
-    rows = ternary_rows(bars(spark, folder, ["volume"]))
-    train = rows.where(F.col("split") == "train").persist()
+    rows = staged(ternary_rows(bars(spark, folder, ["volume"])), "ternary_rows")
     pipe = mdl.forest_pipeline(CLOSE, trees=trees, max_depth=6, seed=seed, bootstrap=False, subsampling=0.8,
                                features="0.8")
-    model = pipe.fit(train)
-    train.unpersist()
+    model = pipe.fit(rows.where(F.col("split") == "train"))
     model.write().overwrite().save(model_path(spark, folder, "ternary_forest"))
     scored = mdl.score_ternary(model, rows.where(F.col("split") == "test"))
     return scored.select(F.lit("ternary_forest").alias("model"), "symbol", "date", F.col("label").cast("int").alias("label"),
@@ -132,14 +143,14 @@ def cumulative_importance(spark: SparkSession, folder: str, cutoff: float = 0.95
 
 def oob_score(spark: SparkSession, folder: str, trees: int = 100) -> DataFrame:
     """Out-of-bag accuracy of a 100-tree bootstrap forest on the train rows."""
-    train = forest_rows(bars(spark, folder, ["high", "low", "volume"])).where(F.col("split") == "train")
+    train = prepared_forest_rows(spark, folder).where(F.col("split") == "train")
     return mdl.oob_accuracy(train, OHLC, trees=trees)
 
 
 def fit_forecaster(spark: SparkSession, folder: str, cutoff: str = CUTOFF, n: int = fc.LOOKBACK) -> DataFrame:
     """Linear forecaster of the next scaled close from the previous 26; test forecasts as prices."""
     sc = scaled_closes(bars(spark, folder, []), cutoff)
-    windows = fc.lookback(sc, "scaled", n).persist()
+    windows = staged(fc.lookback(sc, "scaled", n), "forecaster_windows")
     train = windows.where((F.col("date") < F.lit(cutoff).cast("date")) & (F.col("_k") == n))
     # Every row before a train row is a train row, so train windows never see test prices.
     model = mdl.fit_linear_forecaster(train.select("x", "y"))
