@@ -1,7 +1,7 @@
 """Materialised derived tables in the shared folder, reused while their inputs are unchanged.
 
 A table is stored under ``<shared>/<name>/<fingerprint>/v-<id>/`` where the fingerprint hashes
-the input files' paths, sizes and modification times. A version counts only once its
+the input files' names and their total size. A version counts only once its
 ``_COMPLETE`` marker exists (written after the data commit), so a writer that dies midway
 leaves nothing a reader would use, and two concurrent writers each finish a whole version.
 """
@@ -26,18 +26,20 @@ def _fs(spark: SparkSession, path: str):
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """Hash of every file under ``paths`` (name, size, modification time), from one listing each."""
+    """Hash of the Parquet files under ``paths`` and of their total size and count.
+
+    File names come from Spark's file index (listed in parallel on large folders, one call
+    back to Python); one content summary per path adds the byte and file counts, so a file
+    rewritten in place under the same name changes the fingerprint too.
+    """
     h = hashlib.sha1()
     for path in paths:
+        names = sorted(spark.read.parquet(path).inputFiles())
         hpath, fs = _fs(spark, path)
-        entries = []
-        it = fs.listFiles(hpath, True)
-        while it.hasNext():
-            st = it.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        for e in sorted(entries):
-            h.update(e.encode())
-        h.update(path.encode())
+        summary = fs.getContentSummary(hpath)
+        h.update(f"{path}|{summary.getLength()}|{summary.getFileCount()}".encode())
+        for name in names:
+            h.update(name.encode())
     return h.hexdigest()[:20]
 
 
