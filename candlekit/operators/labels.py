@@ -45,9 +45,15 @@ def split_by_date(df: DataFrame, cutoff: str | dt.date = "2023-01-01", by: Keys
     df = df.withColumn("split", F.when(F.col("date") < cut, F.lit("train")).otherwise(F.lit("test")))
     if not drop_boundary:
         return df
+    return with_boundary(df, cutoff, by, order).where(~F.col("boundary")).drop("boundary")
+
+
+def with_boundary(df: DataFrame, cutoff: str | dt.date = "2023-01-01", by: Keys = "symbol",
+                  order: Keys = "date") -> DataFrame:
+    """``boundary`` marks the last row before the cutoff of a series that continues past it."""
+    cut = F.lit(cutoff).cast("date")
     nxt = F.lead("date").over(w.series(by, order))
-    boundary = (F.col("date") < cut) & nxt.isNotNull() & (nxt >= cut)
-    return df.withColumn("_boundary", boundary).where(~F.col("_boundary")).drop("_boundary")
+    return df.withColumn("boundary", (F.col("date") < cut) & nxt.isNotNull() & (nxt >= cut))
 
 
 def split_random(df: DataFrame, test_fraction: float = 0.25, seed: int = 0, by: Keys = "symbol",

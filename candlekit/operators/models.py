@@ -26,10 +26,12 @@ SEED = 0
 PER_SYMBOL_SCALED = ("macd", "obv")
 
 
-def scale_per_symbol(df: DataFrame, columns: Sequence[str], train: str = "split") -> DataFrame:
-    """Min-max scale ``columns`` per symbol with ranges fitted on the train rows (window
-    aggregates on the symbol partitioning, so no join and no recomputation of the input)."""
-    is_train = F.col(train) == "train"
+def scale_per_symbol(df: DataFrame, columns: Sequence[str], train: str = "split",
+                     fit_on: F.Column | None = None) -> DataFrame:
+    """Min-max scale ``columns`` per symbol with ranges fitted on the train rows, or on the rows
+    where ``fit_on`` holds (window aggregates on the symbol partitioning, so no join and no
+    recomputation of the input)."""
+    is_train = (F.col(train) == "train") if fit_on is None else fit_on
     for c in columns:
         df = fc.minmax_in_place(df.withColumn("_v", F.col(c).cast("double")), "_v", is_train, out=c)
         df = df.drop("lo", "hi", "_v")

@@ -109,13 +109,13 @@ def classify(spark: SparkSession, folder: str) -> DataFrame:
     """Score every bar with complete inputs (train and test) with the stored up/down forest."""
     model = stored_forest(spark, folder)
     df = feat.features_ohlc(bars(spark, folder, ["high", "low", "volume"]))
-    df = labels.split_by_date(df, CUTOFF, drop_boundary=False)
-    boundary = labels.split_by_date(df.select("symbol", "date"), CUTOFF).select("symbol", "date", F.lit(True).alias("_kept"))
-    df = mdl.scale_per_symbol(df, mdl.PER_SYMBOL_SCALED)
+    df = labels.with_boundary(labels.split_by_date(df, CUTOFF, drop_boundary=False), CUTOFF)
+    # Same scaler rows as the fit: train rows without the boundary row.
+    df = mdl.scale_per_symbol(df, mdl.PER_SYMBOL_SCALED, fit_on=(F.col("split") == "train") & ~F.col("boundary"))
     df = mdl.complete_rows(df, OHLC)
-    df = df.join(boundary, ["symbol", "date"], "left")
     scored = mdl.score_binary(model, df)
-    return scored.select("symbol", "date", F.when(F.col("_kept"), F.col("split")).alias("split"), "prediction", "score")
+    return scored.select("symbol", "date", F.when(~F.col("boundary"), F.col("split")).alias("split"),
+                         "prediction", "score")
 
 
 def fit_forest_ternary(spark: SparkSession, folder: str, trees: int = 100, seed: int = mdl.SEED) -> DataFrame:
