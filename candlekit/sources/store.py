@@ -1,7 +1,7 @@
 """Materialised derived tables in the shared folder, reused while their inputs are unchanged.
 
 A table is stored under ``<shared>/<name>/<fingerprint>/v-<id>/`` where the fingerprint hashes
-the input files' names and their total size. A version counts only once its
+the inputs' sizes, file counts and modification times. A version counts only once its
 ``_COMPLETE`` marker exists (written after the data commit), so a writer that dies midway
 leaves nothing a reader would use, and two concurrent writers each finish a whole version.
 """
@@ -26,20 +26,18 @@ def _fs(spark: SparkSession, path: str):
 
 
 def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """Hash of the Parquet files under ``paths`` and of their total size and count.
+    """Hash of each input path's content summary (bytes, files, folders) and modification time.
 
-    File names come from Spark's file index (listed in parallel on large folders, one call
-    back to Python); one content summary per path adds the byte and file counts, so a file
-    rewritten in place under the same name changes the fingerprint too.
+    Two metadata calls per path, whatever the number of files under it: adding, removing or
+    rewriting a landed file changes the byte or file count or the folder's modification time.
     """
     h = hashlib.sha1()
     for path in paths:
-        names = sorted(spark.read.parquet(path).inputFiles())
         hpath, fs = _fs(spark, path)
         summary = fs.getContentSummary(hpath)
-        h.update(f"{path}|{summary.getLength()}|{summary.getFileCount()}".encode())
-        for name in names:
-            h.update(name.encode())
+        status = fs.getFileStatus(hpath)
+        h.update(f"{path}|{summary.getLength()}|{summary.getFileCount()}|{summary.getDirectoryCount()}|"
+                 f"{status.getModificationTime()}".encode())
     return h.hexdigest()[:20]
 
 
