@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from candlekit.functions import windows as w
 
+
 # r^L must fall below e^-37 (double precision) and r^-L * |x| must stay finite.
 _MIN_EXPONENT = 37.0
 _MAX_EXPONENT = 600.0
@@ -65,14 +66,23 @@ def with_position(df: DataFrame, by: str | Sequence[str] = "symbol", order: str
     return df.withColumn(name, F.row_number().over(w.series(by, order)) - 1)
 
 
+def shared_block(spans: Sequence[float]) -> int | None:
+    """One block length valid for every span, or None when no single length fits them all."""
+    groups = block_groups([decay(s) for s in spans if decay(s) > 0])
+    return groups[0][0] if len(groups) == 1 else None
+
+
 def with_ema(df: DataFrame, specs: Mapping[str, tuple[Column | str, float]],
              by: str | Sequence[str] = "symbol", order: str | Sequence[str] = "date",
-             keep_position: bool = False) -> DataFrame:
+             keep_position: bool = False, block: int | None = None) -> DataFrame:
     """Add one adjusted-EMA column per ``name -> (input, span)`` entry.
 
     NULL inputs are skipped (they add weight to neither sum), so a series that starts
     with NULLs starts its mean at the first value. The result is NULL only before the
     first non-NULL input.
+
+    ``block`` fixes the block length (see ``shared_block``); stacked calls that share it,
+    such as an EMA of an EMA, reuse one sort of the series by (block, date).
     """
     keys = [by] if isinstance(by, str) else list(by)
     names = list(specs)
@@ -88,10 +98,19 @@ def with_ema(df: DataFrame, specs: Mapping[str, tuple[Column | str, float]],
     rest = [i for i in range(len(names)) if i not in simple]
     rates = [decay(spans[i]) for i in rest]
 
-    for length, members in block_groups(rates) if rest else []:
+    if block is not None and rest:
+        slow = min(-math.log(r) for r in rates)
+        fast = max(-math.log(r) for r in rates)
+        if block < math.ceil(_MIN_EXPONENT / slow) or block * fast > _MAX_EXPONENT:
+            raise ValueError(f"block length {block} does not fit spans {[spans[i] for i in rest]}")
+        plan = [(block, list(range(len(rest))))]
+    else:
+        plan = block_groups(rates) if rest else []
+    for length, members in plan:
         block = f"_blk{length}"
         offset = (pos % F.lit(length)).cast("double")
-        df = df.withColumn(block, F.floor(pos / F.lit(length)))
+        if block not in df.columns:
+            df = df.withColumn(block, F.floor(pos / F.lit(length)))
         inner = Window.partitionBy(*keys, block).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
         local_cols: dict[str, Column] = {}
         for m in members:
@@ -104,7 +123,9 @@ def with_ema(df: DataFrame, specs: Mapping[str, tuple[Column | str, float]],
             local_cols[f"_d_{names[i]}"] = shrink * F.coalesce(
                 F.sum(F.when(x.isNotNull(), grow)).over(inner), F.lit(0.0))
         df = df.withColumns(local_cols)
-        prev = w.before(keys, order)
+        # Ordering by (block, date) is the date order; it reuses the block windows' sort.
+        orders = [order] if isinstance(order, str) else list(order)
+        prev = Window.partitionBy(*keys).orderBy(block, *orders).rowsBetween(Window.unboundedPreceding, -1)
         is_end = offset == F.lit(float(length - 1))
         out_cols: dict[str, Column] = {}
         for m in members:
@@ -116,7 +137,14 @@ def with_ema(df: DataFrame, specs: Mapping[str, tuple[Column | str, float]],
             den = F.col(f"_d_{names[i]}") + carry_w * F.coalesce(
                 F.last(F.when(is_end, F.col(f"_d_{names[i]}")), ignorenulls=True).over(prev), F.lit(0.0))
             out_cols[names[i]] = F.when(den > 0, num / den)
-        df = df.withColumns(out_cols).drop(block, *local_cols)
+        df = df.withColumns(out_cols).drop(*local_cols)
+        if not keep_position:
+            df = df.drop(block)
     if not keep_position and not had_position:
         df = df.drop(POSITION)
     return df
+
+
+def drop_helpers(df: DataFrame) -> DataFrame:
+    """Remove the position and block columns kept between stacked EMA calls."""
+    return df.drop(POSITION, *[c for c in df.columns if c.startswith("_blk")])

@@ -31,12 +31,14 @@ def _momentum(df: DataFrame, rsi_span: int | None, by: Keys, order: Keys) -> Dat
     specs = {"_fast": ("close", 12), "_slow": ("close", 26)}
     if rsi_span is not None:
         specs.update({"_g": ("gain", rsi_span), "_l": ("loss", rsi_span)})
-    df = ewm.with_ema(df, specs, by, order, keep_position=True)
+    # One block length for every span, so both EMA passes share one sort of each series.
+    block = ewm.shared_block([s for _, s in specs.values()] + [9])
+    df = ewm.with_ema(df, specs, by, order, keep_position=True, block=block)
     df = df.withColumn("macd", F.col("_fast") - F.col("_slow"))
     if rsi_span is not None:
         df = df.withColumn("rsi", 100.0 * F.try_divide(F.col("_g"), F.col("_g") + F.col("_l")))
-    df = ewm.with_ema(df, {"macd_signal": ("macd", 9)}, by, order, keep_position=True)
-    return df.drop("_fast", "_slow", "_g", "_l", ewm.POSITION)
+    df = ewm.with_ema(df, {"macd_signal": ("macd", 9)}, by, order, keep_position=True, block=block)
+    return ewm.drop_helpers(df.drop("_fast", "_slow", "_g", "_l"))
 
 
 def signal_inputs(bars: DataFrame, by: Keys = "symbol", order: Keys = "date") -> DataFrame:

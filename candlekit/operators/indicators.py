@@ -108,9 +108,11 @@ def williams_r(df: DataFrame, n: int = 14, basis: str = "high_low", by: Keys = "
 def macd(df: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9, col: str = "close",
          by: Keys = "symbol", order: Keys = "date") -> DataFrame:
     """MACD line (fast EMA minus slow EMA) and its signal line (EMA of the line); 0 on row 1."""
-    df = ewm.with_ema(df, {"_fast": (col, fast), "_slow": (col, slow)}, by, order, keep_position=True)
+    block = ewm.shared_block([fast, slow, signal])
+    df = ewm.with_ema(df, {"_fast": (col, fast), "_slow": (col, slow)}, by, order, keep_position=True, block=block)
     df = df.withColumn("macd", F.col("_fast") - F.col("_slow")).drop("_fast", "_slow")
-    return ewm.with_ema(df, {"macd_signal": ("macd", signal)}, by, order)
+    df = ewm.with_ema(df, {"macd_signal": ("macd", signal)}, by, order, keep_position=True, block=block)
+    return ewm.drop_helpers(df)
 
 
 def rate_of_change(df: DataFrame, periods: Iterable[int] = (9, 13), col: str = "close", by: Keys = "symbol",

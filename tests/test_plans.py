@@ -19,6 +19,9 @@ def test_features_stay_in_the_jvm_with_one_shuffle_per_need(spark, small):
     assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text and "PythonUDF" not in text
     # from the stored clean bars: one shuffle to cluster each symbol's series
     assert len(exchanges(text)) == 1, exchanges(text)
+    # one sort by date for the lags and rolling frames, one by (block, date) for both EMA passes
+    sorts = [line for line in text.splitlines() if line.strip().lstrip("+- ").startswith("Sort ")]
+    assert len(sorts) == 2, sorts
     # straight from the landed files: one more to deduplicate copies by (symbol, date)
     fresh = plan(feat.features_ohlc(fresh_bars(spark, small, ["high", "low", "volume"])))
     assert len(exchanges(fresh)) == 2, exchanges(fresh)
