@@ -21,6 +21,13 @@ FEATURES_OHLC = ["symbol", "date", "close", "delta", "rsi", "stochastic_k", "wil
                  "macd_signal", "roc", "obv", "direction"]
 FEATURES_CLOSE = ["symbol", "date", "close", "volume", "gain", "loss", "rsi", "stochastic_k", "williams_r",
                   "roc", "obv", "macd", "macd_signal", "class"]
+# EMA spans used by the feature sets (MACD fast, slow and signal; EMA RSI).
+EMA_SPANS = (12, 26, 9, 14)
+# Rows of history that fully determine feature set 1 at a row, to double precision: two EMA
+# blocks (older rows weigh less than e^-74) plus the longest row lookback (14-row range,
+# 9-row change) with margin. OBV, a running sum, is carried separately.
+CONTEXT_ROWS = 2 * (ewm.shared_block(EMA_SPANS) or 0) + 30
+
 # The six model inputs of each feature set (the MACD signal line is not an input).
 OHLC_INPUTS = ["rsi", "stochastic_k", "williams_r", "macd", "roc", "obv"]
 CLOSE_INPUTS = ["rsi", "stochastic_k", "williams_r", "roc", "obv", "macd"]
@@ -32,7 +39,7 @@ def _momentum(df: DataFrame, rsi_span: int | None, by: Keys, order: Keys) -> Dat
     if rsi_span is not None:
         specs.update({"_g": ("gain", rsi_span), "_l": ("loss", rsi_span)})
     # One block length for every span, so both EMA passes share one sort of each series.
-    block = ewm.shared_block([s for _, s in specs.values()] + [9])
+    block = ewm.shared_block(EMA_SPANS)
     df = ewm.with_ema(df, specs, by, order, keep_position=True, block=block)
     df = df.withColumn("macd", F.col("_fast") - F.col("_slow"))
     if rsi_span is not None:
