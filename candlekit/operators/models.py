@@ -108,7 +108,7 @@ def poisson_weight(key: F.Column, tree: int, seed: int) -> F.Column:
 
 
 def oob_accuracy(train: DataFrame, inputs: Sequence[str], trees: int = 100, seed: int = SEED,
-                 max_depth: int = 6, parallelism: int = 8) -> DataFrame:
+                 max_depth: int = 6, parallelism: int = 16) -> DataFrame:
     """Out-of-bag accuracy: each tree is grown on a hash-drawn bootstrap sample (Poisson(1)
     weights), and each train row is judged only by trees whose sample left it out.
 
