@@ -55,21 +55,44 @@ def signal_inputs(bars: DataFrame, by: Keys = "symbol", order: Keys = "date") ->
     return _momentum(df, 14, by, order)
 
 
+def _lookbacks(df: DataFrame, low: str, high: str, roc_n: int, by: Keys, order: Keys) -> DataFrame:
+    """Every fixed-lookback window of a feature set in one projection, so Spark evaluates them
+    in one Window operator: previous close, close ``roc_n`` rows back, the 14-row range and
+    the row position used by the EMA blocks."""
+    s = w.series(by, order)
+    r14 = w.trailing(14, by, order)
+    return df.withColumns({
+        "_prev": F.lag("close").over(s),
+        "_back": F.lag("close", roc_n).over(s),
+        "_lo": F.when(F.count(low).over(r14) == 14, F.min(low).over(r14)),
+        "_hi": F.when(F.count(high).over(r14) == 14, F.max(high).over(r14)),
+        ewm.POSITION: F.row_number().over(s) - 1,
+    })
+
+
+def _obv(df: DataFrame, by: Keys, order: Keys) -> DataFrame:
+    v = F.coalesce(F.col("volume"), F.lit(0)).cast("long")
+    step = F.when(F.col("delta") > 0, v).when(F.col("delta") < 0, -v).otherwise(F.lit(0).cast("long"))
+    return df.withColumn("obv", F.sum(step).over(w.running(by, order)).cast("long"))
+
+
 def features_ohlc(bars: DataFrame, by: Keys = "symbol", order: Keys = "date") -> DataFrame:
     """Feature set 1: EMA RSI, %K and %R on high/low, MACD and signal, 9-bar ROC, OBV and the
     same-day direction (-1 fall, else 1). Warm-up rows keep their NULLs."""
     df = bars.select("symbol", "date", "high", "low", "close", "volume") if by == "symbol" else bars
-    df = ind.daily_changes(df, "close", by, order)
-    df = ind.rolling_extrema(df, 14, "low", "high", by, order, ("_lo", "_hi"))
+    df = _lookbacks(df, "low", "high", 9, by, order)
     rng = F.col("_hi") - F.col("_lo")
+    delta = F.col("close") - F.col("_prev")
     df = df.withColumns({
+        "delta": delta,
+        "gain": F.when(delta > 0, delta).when(delta.isNotNull(), F.lit(0.0)),
+        "loss": F.when(delta < 0, -delta).when(delta.isNotNull(), F.lit(0.0)),
         "stochastic_k": 100.0 * F.try_divide(F.col("close") - F.col("_lo"), rng),
         "williams_r": -100.0 * F.try_divide(F.col("_hi") - F.col("close"), rng),
-        "roc": F.try_divide(F.col("close"), F.lag("close", 9).over(w.series(by, order))) - 1.0,
-        "direction": F.when(F.col("delta") < 0, F.lit(-1)).otherwise(F.lit(1)).cast("int"),
+        "roc": F.try_divide(F.col("close"), F.col("_back")) - 1.0,
+        "direction": F.when(delta < 0, F.lit(-1)).otherwise(F.lit(1)).cast("int"),
     })
-    df = ind.on_balance_volume(df, "close", "volume", by, order)
-    df = _momentum(df, 14, by, order)
+    df = _momentum(_obv(df, by, order), 14, by, order)
     return df.select(*FEATURES_OHLC)
 
 
@@ -77,19 +100,21 @@ def features_close(bars: DataFrame, by: Keys = "symbol", order: Keys = "date") -
     """Feature set 2: simple-mean RSI, %K and %R on closes, 13-bar ROC, OBV, MACD and signal and
     the down/flat/up class (0/1/2, row 1 flat). Gain and loss are 0 on row 1."""
     df = bars.select("symbol", "date", "close", "volume") if by == "symbol" else bars
-    df = ind.daily_changes(df, "close", by, order, fill_first=True)
-    ag = w.rolling_mean(F.col("gain"), 14, by, order)
-    al = w.rolling_mean(F.col("loss"), 14, by, order)
-    df = ind.rolling_extrema(df, 14, "close", "close", by, order, ("_lo", "_hi"))
+    df = _lookbacks(df, "close", "close", 13, by, order)
     rng = F.col("_hi") - F.col("_lo")
+    delta = F.col("close") - F.col("_prev")
     df = df.withColumns({
-        "_ag": ag, "_al": al,
+        "delta": delta,
+        "gain": F.when(delta > 0, delta).otherwise(F.lit(0.0)),
+        "loss": F.when(delta < 0, -delta).otherwise(F.lit(0.0)),
         "stochastic_k": 100.0 * F.try_divide(F.col("close") - F.col("_lo"), rng),
         "williams_r": -100.0 * F.try_divide(F.col("_hi") - F.col("close"), rng),
-        "roc": F.try_divide(F.col("close"), F.lag("close", 13).over(w.series(by, order))) - 1.0,
-        "class": (F.coalesce(w.sign(F.col("delta")), F.lit(0)) + 1).cast("int"),
+        "roc": F.try_divide(F.col("close"), F.col("_back")) - 1.0,
+        "class": (F.coalesce(w.sign(delta), F.lit(0)) + 1).cast("int"),
     })
+    ag = w.rolling_mean(F.col("gain"), 14, by, order)
+    al = w.rolling_mean(F.col("loss"), 14, by, order)
+    df = _obv(df.withColumns({"_ag": ag, "_al": al}), by, order)
     df = df.withColumn("rsi", 100.0 * F.try_divide(F.col("_ag"), F.col("_ag") + F.col("_al")))
-    df = ind.on_balance_volume(df, "close", "volume", by, order)
     df = _momentum(df, None, by, order)
     return df.select(*FEATURES_CLOSE)
