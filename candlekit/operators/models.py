@@ -38,6 +38,13 @@ def scale_per_symbol(df: DataFrame, columns: Sequence[str], train: str = "split"
     return df
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give an iterative fit at least one partition per core: MLlib's tree and solver passes
+    run one task per partition, so a small, coalesced input would leave cores idle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+
+
 def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Rows with a value in every listed column (model inputs and label)."""
     return df.na.drop("any", subset=list(columns))
@@ -145,7 +152,7 @@ def oob_accuracy(train: DataFrame, inputs: Sequence[str], trees: int = 100, seed
 
 def fit_linear_forecaster(windows: DataFrame) -> PipelineModel:
     """Least-squares map from the 26 previous scaled closes to the next one."""
-    prep = windows.select(array_to_vector("x").alias("features"), F.col("y").alias("label"))
+    prep = spread(windows.select(array_to_vector("x").alias("features"), F.col("y").alias("label")))
     lr = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, solver="normal")
     return Pipeline(stages=[lr]).fit(prep)
 

@@ -71,7 +71,7 @@ def train_forest(spark: SparkSession, folder: str, trees: int = 100, seed: int =
                  rows: DataFrame | None = None) -> PipelineModel:
     """Fit the pooled up/down forest on train rows and store it."""
     rows = rows if rows is not None else prepared_forest_rows(spark, folder)
-    model = mdl.forest_pipeline(OHLC, trees=trees, seed=seed).fit(rows.where(F.col("split") == "train"))
+    model = mdl.forest_pipeline(OHLC, trees=trees, seed=seed).fit(mdl.spread(rows.where(F.col("split") == "train")))
     model.write().overwrite().save(model_path(spark, folder, "forest"))
     return model
 
@@ -123,7 +123,7 @@ def fit_forest_ternary(spark: SparkSession, folder: str, trees: int = 100, seed:
     rows = staged(ternary_rows(bars(spark, folder, ["volume"])), "ternary_rows")
     pipe = mdl.forest_pipeline(CLOSE, trees=trees, max_depth=6, seed=seed, bootstrap=False, subsampling=0.8,
                                features="0.8")
-    model = pipe.fit(rows.where(F.col("split") == "train"))
+    model = pipe.fit(mdl.spread(rows.where(F.col("split") == "train")))
     model.write().overwrite().save(model_path(spark, folder, "ternary_forest"))
     scored = mdl.score_ternary(model, rows.where(F.col("split") == "test"))
     return scored.select(F.lit("ternary_forest").alias("model"), "symbol", "date", F.col("label").cast("int").alias("label"),
@@ -198,7 +198,7 @@ def search_forest(rows: DataFrame, candidates: list[dict], folds: int = 3, paral
     jobs; only the per-candidate accuracies (one number per fit) reach the driver.
     """
     spark = rows.sparkSession
-    data = rows.persist()
+    data = mdl.spread(rows).persist()
 
     def evaluate(candidate: dict) -> dict:
         accs = []
