@@ -14,17 +14,33 @@ from candlekit.operators import features as feat, forecasts as fc, labels, model
 from candlekit.plans.common import CUTOFF, bars
 from candlekit.plans.training import scaled_closes
 from candlekit.session import scratch_path, shared_dir
+from candlekit.sources import store
 
 OHLC = feat.OHLC_INPUTS
 CLOSE = feat.CLOSE_INPUTS
 
 
-def model_path(spark: SparkSession, folder: str, name: str) -> str:
-    """Where the model ``name`` fitted on ``folder`` is stored in the shared folder."""
+def model_root(spark: SparkSession, folder: str, name: str) -> str:
+    """Folder of the stored versions of model ``name`` fitted on ``folder``."""
     digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/models/{name}-{digest}"
 
 
+def save_model(spark: SparkSession, model: PipelineModel, folder: str, name: str) -> str:
+    """Store ``model`` as a new version (nothing stored earlier is overwritten) and mark it
+    complete; returns its path."""
+    path = store.new_version(model_root(spark, folder, name))
+    model.write().save(f"{path}/model")
+    store.mark_complete(spark, path)
+    return f"{path}/model"
+
+
+def stored_model_path(spark: SparkSession, folder: str, name: str) -> str | None:
+    """Path of the newest complete stored version of model ``name``, if any."""
+    version = store.complete_version(spark, model_root(spark, folder, name), newest=True)
+    return None if version is None else f"{version}/model"
+
+
 def forest_rows(bars_df: DataFrame, cutoff: str = CUTOFF, folds: int = 0) -> DataFrame:
     """Feature set 1 with the next-day label, split by date, symbol-scale inputs scaled per
     symbol on train rows, incomplete rows dropped. With ``folds`` > 0 the train rows also get
@@ -72,17 +88,14 @@ def train_forest(spark: SparkSession, folder: str, trees: int = 100, seed: int =
     """Fit the pooled up/down forest on train rows and store it."""
     rows = rows if rows is not None else prepared_forest_rows(spark, folder)
     model = mdl.forest_pipeline(OHLC, trees=trees, seed=seed).fit(mdl.spread(rows.where(F.col("split") == "train")))
-    model.write().overwrite().save(model_path(spark, folder, "forest"))
+    save_model(spark, model, folder, "forest")
     return model
 
 
 def stored_forest(spark: SparkSession, folder: str) -> PipelineModel:
     """The stored up/down forest of ``folder``, fitted first if none is stored yet."""
-    path = model_path(spark, folder, "forest")
-    from candlekit.session import exists
-    if exists(spark, f"{path}/metadata"):
-        return PipelineModel.load(path)
-    return train_forest(spark, folder)
+    path = stored_model_path(spark, folder, "forest")
+    return PipelineModel.load(path) if path else train_forest(spark, folder)
 
 
 def _scored_test(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
@@ -101,7 +114,7 @@ def save_and_score_model(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and store the forest, then score the test rows with the model loaded back from storage."""
     rows = prepared_forest_rows(spark, folder)
     train_forest(spark, folder, rows=rows)
-    reloaded = PipelineModel.load(model_path(spark, folder, "forest"))
+    reloaded = PipelineModel.load(stored_model_path(spark, folder, "forest"))
     return _scored_test(reloaded, rows, "forest")
 
 
@@ -124,7 +137,7 @@ def fit_forest_ternary(spark: SparkSession, folder: str, trees: int = 100, seed:
     pipe = mdl.forest_pipeline(CLOSE, trees=trees, max_depth=6, seed=seed, bootstrap=False, subsampling=0.8,
                                features="0.8")
     model = pipe.fit(mdl.spread(rows.where(F.col("split") == "train")))
-    model.write().overwrite().save(model_path(spark, folder, "ternary_forest"))
+    save_model(spark, model, folder, "ternary_forest")
     scored = mdl.score_ternary(model, rows.where(F.col("split") == "test"))
     return scored.select(F.lit("ternary_forest").alias("model"), "symbol", "date", F.col("label").cast("int").alias("label"),
                          "prediction", "p_down", "p_flat", "p_up")
@@ -154,7 +167,7 @@ def fit_forecaster(spark: SparkSession, folder: str, cutoff: str = CUTOFF, n: in
     train = windows.where((F.col("date") < F.lit(cutoff).cast("date")) & (F.col("_k") == n))
     # Every row before a train row is a train row, so train windows never see test prices.
     model = mdl.fit_linear_forecaster(train.select("x", "y"))
-    model.write().overwrite().save(model_path(spark, folder, "forecaster"))
+    save_model(spark, model, folder, "forecaster")
     # A symbol without train rows has no scaler, hence no scaled window to forecast from.
     complete = F.forall("x", lambda v: v.isNotNull()) & F.col("lo").isNotNull()
     test = windows.where((F.col("date") >= F.lit(cutoff).cast("date")) & (F.col("_k") == n) & complete)
@@ -227,5 +240,5 @@ def tune_forest(spark: SparkSession, folder: str, n_iter: int = 100, seed: int =
     refitted on all train rows and stored."""
     rows = forest_rows(bars(spark, folder, ["high", "low", "volume"]), folds=3)
     table, refit = search_forest(rows, draw_candidates(n_iter, seed))
-    refit.write().overwrite().save(model_path(spark, folder, "forest_tuned"))
+    save_model(spark, refit, folder, "forest_tuned")
     return table

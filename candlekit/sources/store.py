@@ -9,6 +9,7 @@ leaves nothing a reader would use, and two concurrent writers each finish a whol
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -41,12 +42,14 @@ def fingerprint(spark: SparkSession, *paths: str) -> str:
     return h.hexdigest()[:20]
 
 
-def complete_version(spark: SparkSession, root: str) -> str | None:
-    """The first complete version folder under ``root``, if any."""
+def complete_version(spark: SparkSession, root: str, newest: bool = False) -> str | None:
+    """A complete version folder under ``root`` (the first, or with ``newest`` the latest by
+    name, which starts with its creation time), if any."""
     hpath, fs = _fs(spark, root)
     if not fs.exists(hpath):
         return None
-    versions = sorted(st.getPath().toString() for st in fs.listStatus(hpath) if st.isDirectory())
+    versions = sorted((st.getPath().toString() for st in fs.listStatus(hpath)
+                       if st.isDirectory() and st.getPath().getName().startswith("v-")), reverse=newest)
     for v in versions:
         vpath, _ = _fs(spark, f"{v}/{MARKER}")
         if fs.exists(vpath):
@@ -54,6 +57,15 @@ def complete_version(spark: SparkSession, root: str) -> str | None:
     return None
 
 
+def new_version(root: str) -> str:
+    """A fresh version folder name under ``root``; names sort by creation time."""
+    return f"{root.rstrip('/')}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def mark_complete(spark: SparkSession, version: str) -> None:
+    touch(spark, f"{version}/{MARKER}")
+
+
 def materialize(spark: SparkSession, name: str, inputs: Sequence[str], build: Callable[[], DataFrame],
                 schema: StructType, cluster_by: Sequence[str], sort_by: Sequence[str] = (),
                 side: Callable[[str], None] | None = None) -> str:
@@ -67,11 +79,11 @@ def materialize(spark: SparkSession, name: str, inputs: Sequence[str], build: Ca
     found = complete_version(spark, root)
     if found:
         return found
-    version = f"{root}/v-{uuid.uuid4().hex[:12]}"
+    version = new_version(root)
     df = build()
     (df.select(*[f.name for f in schema.fields]).repartition(*cluster_by)
      .sortWithinPartitions(*(sort_by or cluster_by)).write.parquet(f"{version}/data"))
     if side is not None:
         side(version)
-    touch(spark, f"{version}/{MARKER}")
+    mark_complete(spark, version)
     return version
