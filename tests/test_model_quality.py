@@ -57,3 +57,10 @@ def test_forecaster_beats_one_and_a_half_naive(spark, mid):
     row = joined.agg(F.avg(F.abs(F.col("forecast") - F.col("close"))).alias("mae"),
                      F.avg(F.abs(F.col("prev") - F.col("close"))).alias("naive")).first()
     assert row.mae <= 1.5 * row.naive
+
+
+def test_out_of_bag_accuracy_is_near_chance(spark, mid):
+    row = models.oob_score(spark, mid).first()
+    assert 0.45 <= row.oob_accuracy <= 0.55
+    train_rows = models.prepared_forest_rows(spark, mid).where(F.col("split") == "train").count()
+    assert 0 < row.n_rows <= train_rows

@@ -133,3 +133,17 @@ def test_shortest_decimal(spark):
     df = spark.createDataFrame([(123.4000015258789,), (12.0,), (None,), (NAN,)], "x double")
     got = [r[0] for r in df.select(sinks.shortest_decimal(F.col("x"))).collect()]
     assert got == ["123.4000015258789", "12.0", None, None]
+
+
+def test_report_lines_round_trip(spark):
+    from candlekit.plans.cross import report_lines
+    top = spark.createDataFrame([(dt.date(2025, 3, 4), "BB", 12.0, 2), (dt.date(2025, 3, 4), "AA", 123.4000015258789, 1),
+                                 (dt.date(2025, 3, 4), "CC.B", None, None)],
+                                "date date, symbol string, price double, rank int")
+    lines = report_lines(top)
+    want = ["", "Date: 2025-03-04 00:00:00", "AA: 123.4000015258789", "BB: 12.0", "CC.B: nan", ""]
+    assert [r.line for r in lines.orderBy("line_no").collect()] == want
+    path = scratch_path(spark, "report-test")
+    sinks.write_lines(lines, path)
+    texts = [r.value for r in spark.read.text(path).collect()]
+    assert texts == want
