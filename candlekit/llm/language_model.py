@@ -1,7 +1,7 @@
 """Scores texts with a probabilistic suffix tree learned from the corpus itself.
 
 A text is read as symbols: the bytes of its words (A-Z lower-cased), one space before each word
-and an end mark. The tree holds contexts of zero to five symbols that make up a stated share of
+and an end mark. The tree holds contexts of zero to six symbols that make up a stated share of
 the corpus. A context gets a next-symbol distribution of its own where that differs from its
 parent's (the context without its first symbol) by more than it costs to store; every distribution
 is smoothed with its parent's. A symbol is scored by the longest context that ends right before it.
@@ -24,8 +24,8 @@ from candlekit.llm import words
 from candlekit.llm.storage import stored
 
 #: Longest context in symbols, and the least share of all symbols that a context must precede.
-DEPTH = 5
-LEAST_SHARE = 5e-5
+DEPTH = 6
+LEAST_SHARE = 2e-5
 #: Words with at least this share of all tokens are looked up in the worker; there are at most 2**17.
 FREQUENT_SHARE = 2.0 ** -17
 #: Texts are walked in strips of this many symbols at the same time.
@@ -178,8 +178,8 @@ def fit_suffix_tree(grams: DataFrame) -> SuffixTree:
         often = own.groupBy(context.alias("context")).agg(F.sum("n").alias("all")).where(
             F.col("all") >= LEAST_SHARE * total)
         table = own.withColumn("context", context).join(often, "context").select(
-            "context", F.col("key").bitwiseAND(255).alias("symbol"), "n").toPandas()
-        levels.append(tuple(table[c].to_numpy(np.int64) for c in ("context", "symbol", "n")))
+            "context", F.col("key").bitwiseAND(255).alias("symbol"), "n").toArrow()
+        levels.append(tuple(table[c].to_numpy() for c in ("context", "symbol", "n")))
     return SuffixTree(levels)
 
 
@@ -203,10 +203,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     words_seen, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = docs.where(~held_out).count()
     tokens, types = words_seen + ends, distinct + (ends > 0)
-    often = vocabulary.where(F.col("n") >= max(1, tokens * FREQUENT_SHARE)).toPandas()
-    keys = often["key"].to_numpy(np.int64).view(np.uint64)
+    often = vocabulary.where(F.col("n") >= max(1, tokens * FREQUENT_SHARE)).toArrow()
+    keys = often["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    shared = spark.sparkContext.broadcast((tree, keys[order], np.log10(often["n"].to_numpy(np.float64)[order] + 0.1)))
+    shared = spark.sparkContext.broadcast((tree, keys[order], np.log10(often["n"].to_numpy()[order] + 0.1)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tree, keys, logs = shared.value
