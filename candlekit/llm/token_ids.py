@@ -35,10 +35,10 @@ BLOCK_IDS = 1 << 15
 #: A segment is closed when it holds this many ids; a longer document makes one of its own.
 SEGMENT_IDS = 1 << 20
 #: Texts are encoded in groups of about this many bytes, and distinct pieces in strings of so many.
-GROUP_BYTES = 12 << 20
+GROUP_BYTES = 6 << 20
 JOINED_BYTES = 4000
 #: Pieces whose ids a worker keeps for later texts, about 25 bytes each.
-KNOWN_PIECES = 3_000_000
+KNOWN_PIECES = 1_000_000
 END_ID = 0
 
 
