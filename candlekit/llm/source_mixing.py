@@ -22,7 +22,7 @@ BLOCK_WORDS = 512
 GOLDEN = 0.6180339887498949
 CELLS = 4096
 #: Rows that one ordered window handles; longer sequences are split and their totals added.
-RUN_ROWS = 1 << 16
+RUN_ROWS = 1 << 12
 
 
 def word_count(text: Column) -> Column:
