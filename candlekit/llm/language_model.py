@@ -30,6 +30,8 @@ LEAST_SHARE = 2e-5
 FREQUENT_SHARE = 2.0 ** -17
 #: Texts are walked in strips of this many symbols at the same time.
 STRIP = 512
+#: Distinct keys that a worker gathers before it passes them on.
+HELD_KEYS = 1_500_000
 END = 0
 
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -101,7 +103,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held[0].append(_tally(w.hashes))
             held[1].append(_tally(packed[_real(at)[DEPTH:]]))
             size += len(held[0][-1][0]) + len(held[1][-1][0])
-            if size > 4_000_000:
+            if size > HELD_KEYS:
                 yield from rows(held)
                 held, size = {0: [], 1: []}, 0
     yield from rows(held)
@@ -115,7 +117,7 @@ class SuffixTree:
         seen = np.unique(contexts[0][1]) if len(contexts[0][1]) else np.zeros(0, np.int64)
         self.code = np.full(256, len(seen), np.int64)
         self.code[seen] = np.arange(len(seen))
-        width, spare = len(seen) + 1, max(1, 256 - len(seen))
+        width = len(seen) + 1
         uniform = np.full(width, 1 / 256)
         total = max(1, int(contexts[0][2].sum()))
         names, self.next, logs, offset = [], [], [], 0
@@ -130,7 +132,7 @@ class SuffixTree:
             kinds = (counts > 0).sum(1, keepdims=True)
             sums = counts.sum(1, keepdims=True)
             smooth = (counts + kinds * parent) / np.maximum(sums + kinds, 1)
-            gain = (counts * np.log(smooth / parent)).sum(1)
+            gain = (counts * np.log(np.maximum(smooth, 1e-300) / parent)).sum(1)
             differs = (gain > 0.5 * kinds[:, 0] * np.log(total)) if k else sums[:, 0] > 0
             probability = np.where(differs[:, None], smooth, parent)
             names.append(own)

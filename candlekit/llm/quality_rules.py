@@ -28,7 +28,7 @@ TREE_ROWS = 256
 #: The forest is fitted on at most this many documents, those with the smallest id hashes.
 FIT_ROWS = 20_000
 #: Losing a good document weighs as much as keeping this many bad ones.
-GOOD_WEIGHT = 20
+GOOD_WEIGHT = 5
 #: Path-length score above which a text counts as anomalous when no labels are given.
 DEFAULT_THRESHOLD = 0.65
 
@@ -142,8 +142,8 @@ class IsolationForest:
 def _threshold(scored: DataFrame, labels: DataFrame) -> float:
     """The score that parts documents labelled good and bad at the least cost.
 
-    The cost is the share of bad documents kept plus ``GOOD_WEIGHT`` times the share of good
-    ones lost. Only a histogram of 1,000 bins reaches the driver.
+    The cost is the number of bad documents kept plus ``GOOD_WEIGHT`` times that of good ones
+    lost, so a few labels can't cost clean documents. Only a histogram of 1,000 bins reaches the driver.
     """
     marks = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").alias("q")).where(
         "q in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("q").alias("q"))
@@ -154,7 +154,7 @@ def _threshold(scored: DataFrame, labels: DataFrame) -> float:
         (good if b["q"] else bad)[b["bin"] + 1] += b["count"]
     if not good.sum() or not bad.sum():
         return DEFAULT_THRESHOLD
-    cost = bad.cumsum() / bad.sum() + GOOD_WEIGHT * (1 - good.cumsum() / good.sum())
+    cost = bad.cumsum() + GOOD_WEIGHT * (good.sum() - good.cumsum())
     return float(np.flatnonzero(cost <= cost.min() + 1e-12).mean()) / 1000
 
 
