@@ -24,7 +24,7 @@ MAX_REPEAT_PERCENT = 30
 WINDOW_WORDS = 8
 
 TREES = 200
-TREE_ROWS = 256
+TREE_ROWS = 64
 #: The forest is fitted on at most this many documents, those with the smallest id hashes.
 FIT_ROWS = 20_000
 #: Losing a good document weighs as much as keeping this many bad ones.
