@@ -5,9 +5,9 @@ For span ``s`` the decay is ``r = 1 - 2 / (s + 1)`` and the adjusted mean at row
 back weighs ``r^k``). Spark SQL has no such function, and the textbook form
 ``sum(x r^-i) / sum(r^-i)`` overflows after a few thousand rows. So rows are cut into blocks
 of ``L`` rows per series: inside a block the weights are ``r^-j`` for the offset ``j`` and
-stay finite, and each row adds the running sums of the previous block, decayed by
-``r^(j+1)``. Blocks further back weigh at most ``r^L < e^-37`` relative to the current
-block and are left out, which is below double precision.
+stay finite, and each row adds the end sums of the last two earlier blocks that hold a value,
+decayed by their true distance. Values further back lie more than a whole block behind those and
+weigh less than ``r^L < e^-37`` beside them, which is below double precision.
 
 Everything runs as built-in window aggregates inside whole-stage code generation:
 no Python worker, no extra shuffle beyond the one on the series key.
@@ -127,17 +127,28 @@ def with_ema(df: DataFrame, specs: Mapping[str, tuple[Column | str, float]],
         orders = [order] if isinstance(order, str) else list(order)
         prev = Window.partitionBy(*keys).orderBy(block, *orders).rowsBetween(Window.unboundedPreceding, -1)
         is_end = offset == F.lit(float(length - 1))
+        ends: dict[str, Column] = {}
         out_cols: dict[str, Column] = {}
         for m in members:
             i = rest[m]
             lr = math.log(rates[m])
-            carry_w = F.exp((offset + F.lit(1.0)) * F.lit(lr))
-            num = F.col(f"_n_{names[i]}") + carry_w * F.coalesce(
-                F.last(F.when(is_end, F.col(f"_n_{names[i]}")), ignorenulls=True).over(prev), F.lit(0.0))
-            den = F.col(f"_d_{names[i]}") + carry_w * F.coalesce(
-                F.last(F.when(is_end, F.col(f"_d_{names[i]}")), ignorenulls=True).over(prev), F.lit(0.0))
-            out_cols[names[i]] = F.when(den > 0, num / den)
-        df = df.withColumns(out_cols).drop(*local_cols)
+            n, d = F.col(f"_n_{names[i]}"), F.col(f"_d_{names[i]}")
+
+            def joined(last: Column) -> tuple[Column, Column]:
+                """This row's sums plus those at the end of an earlier block."""
+                gap = (pos - last["pos"]).cast("double")
+                weight = F.exp(gap * F.lit(lr))
+                return (n + F.coalesce(weight * last["n"], F.lit(0.0)), d + F.coalesce(weight * last["d"], F.lit(0.0)))
+
+            held = is_end & (d > 0)
+            own = F.last(F.when(held, F.struct(pos.alias("pos"), n.alias("n"), d.alias("d"))), ignorenulls=True).over(prev)
+            num, den = joined(own)
+            ends[f"_e_{names[i]}"] = F.when(held, F.struct(pos.alias("pos"), num.alias("n"), den.alias("d")))
+            last = F.last(f"_e_{names[i]}", ignorenulls=True).over(prev)
+            num, den = joined(last)
+            # Without a value in this block the mean stays as it was, however long ago that is.
+            out_cols[names[i]] = F.when(d > 0, num / den).otherwise(last["n"] / last["d"])
+        df = df.withColumns(ends).withColumns(out_cols).drop(*local_cols, *ends)
         if not keep_position:
             df = df.drop(block)
     if not keep_position and not had_position:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,17 +38,17 @@ def align_to_target(df: DataFrame, target: str, value: str = "close", item: str
                     date: str = "date") -> DataFrame:
     """Each other item's value beside the target's value on every date both have.
 
-    The target side holds one row per date (keys are unique), so its size is bounded by the
-    calendar, not by the data volume; it is broadcast and the large side never shuffles.
+    The target side holds one row per date (keys are unique); Spark broadcasts it if it is small.
     """
     tgt = df.where(F.col(item) == target).select(date, F.col(value).alias(f"target_{value}"))
     return (df.where(F.col(item) != target).select(item, date, value)
-            .join(F.broadcast(tgt), date, "inner"))
+            .join(tgt, date, "inner"))
 
 
 def pearson(x: Column, y: Column) -> Column:
     """Sample Pearson correlation; NULL for fewer than two pairs or a constant side."""
-    return F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(varies, F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y)))
 
 
 def correlation_with_target(df: DataFrame, target: str, value: str = "close", item: str = "symbol",
@@ -64,62 +66,23 @@ def correlated_with(df: DataFrame, target: str, threshold: float = 0.9, value: s
     return corr.where(F.col("corr").isNotNull() & (F.abs(F.col("corr")) >= threshold))
 
 
-_MOMENTS = "symbol_a string, symbol_b string, n long, mean_x double, mean_y double, m2x double, m2y double, cxy double"
-
-
-def _partition_moments(columns: list[str], names: list[str]):
-    """Per partition of wide rows: centred co-moments of every column pair over the rows where
-    both are present (a fixed number of pairs, whatever the number of rows)."""
-    order = sorted(range(len(columns)), key=lambda i: names[i])
-
-    def run(batches):
-        import numpy as np
-        import pandas as pd
-        frames = [b for b in batches]
-        if not frames:
-            return
-        data = pd.concat(frames, ignore_index=True)[columns].to_numpy(dtype="float64")
-        present = ~np.isnan(data)
-        out = []
-        for ai, i in enumerate(order):
-            for j in order[ai + 1:]:
-                both = present[:, i] & present[:, j]
-                x, y = data[both, i], data[both, j]
-                n = int(both.sum())
-                if n == 0:
-                    out.append((names[i], names[j], 0, 0.0, 0.0, 0.0, 0.0, 0.0))
-                    continue
-                mx, my = float(x.mean()), float(y.mean())
-                dx, dy = x - mx, y - my
-                out.append((names[i], names[j], n, mx, my, float(dx @ dx), float(dy @ dy), float(dx @ dy)))
-        yield pd.DataFrame(out, columns=["symbol_a", "symbol_b", "n", "mean_x", "mean_y", "m2x", "m2y", "cxy"])
-    return run
-
-
-def wide_correlation_matrix(wide: DataFrame, columns: list[str], names: list[str]) -> DataFrame:
+def wide_correlation_matrix(wide: DataFrame, columns: Sequence[str], names: Sequence[str],
+                            symbols: Sequence[str] | None = None) -> DataFrame:
     """Pairwise correlation of the columns of a wide table, each pair over the rows where both
     are present; one row per pair with ``symbol_a < symbol_b``.
 
-    Like a distributed Gram matrix: each task reduces its wide rows to the co-moments of every
-    column pair (a fixed count set by the table's columns), Spark shuffles those small partial
-    rows by pair, and each pair's partials are merged exactly (no raw-sum cancellation). No
-    pair rows are ever built from data rows and nothing is joined.
+    ``symbols`` limits the pairs to a chosen list of names. Each row gives its pairs of cells,
+    which are combined per task before the one shuffle by pair; nothing is joined.
     """
-    cols = wide.select(*[F.col(f"`{c}`").cast("double").alias(c) for c in columns])
-    partial = cols.mapInPandas(_partition_moments(columns, names), _MOMENTS)
-    # Chan et al.'s merge: pooled means per pair, then within-part moments plus between-part terms.
-    pair = Window.partitionBy("symbol_a", "symbol_b")
-    n = F.col("n").cast("double")
-    pooled = partial.withColumns({
-        "_mx": F.try_divide(F.sum(n * F.col("mean_x")).over(pair), F.sum(n).over(pair)),
-        "_my": F.try_divide(F.sum(n * F.col("mean_y")).over(pair), F.sum(n).over(pair)),
-    })
-    dx, dy = F.col("mean_x") - F.col("_mx"), F.col("mean_y") - F.col("_my")
-    merged = pooled.groupBy("symbol_a", "symbol_b").agg(
-        F.sum("n").alias("n_dates"),
-        F.sum(F.col("m2x") + F.when(n > 0, n * dx * dx).otherwise(F.lit(0.0))).alias("_m2x"),
-        F.sum(F.col("m2y") + F.when(n > 0, n * dy * dy).otherwise(F.lit(0.0))).alias("_m2y"),
-        F.sum(F.col("cxy") + F.when(n > 0, n * dx * dy).otherwise(F.lit(0.0))).alias("_cxy"))
-    ok = (F.col("n_dates") >= 2) & (F.col("_m2x") > 0) & (F.col("_m2y") > 0)
-    return merged.select("symbol_a", "symbol_b", F.col("n_dates").cast("long").alias("n_dates"),
-                         F.when(ok, F.col("_cxy") / F.sqrt(F.col("_m2x") * F.col("_m2y"))).alias("corr"))
+    chosen = sorted((n, c) for n, c in zip(names, columns) if symbols is None or n in set(symbols))
+    if len(chosen) < 2:
+        return wide.sparkSession.createDataFrame([], "symbol_a string, symbol_b string, n_dates long, corr double")
+    cells = F.array(*[F.nanvl(F.col(f"`{c}`").cast("double"), F.lit(None)) for _, c in chosen])
+    label = F.array(*[F.lit(n) for n, _ in chosen])
+    left = wide.select(cells.alias("cells")).select("cells", F.posexplode("cells").alias("i", "x"))
+    pairs = left.select("i", "x", F.posexplode(F.slice("cells", F.col("i") + 2, len(chosen))).alias("j", "y"))
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    stats = pairs.groupBy("i", (F.col("i") + F.col("j") + 1).alias("j")).agg(
+        F.count(F.when(both, 1)).alias("n_dates"),
+        pearson(F.when(both, F.col("x")), F.when(both, F.col("y"))).alias("corr"))
+    return stats.select(label[F.col("i")].alias("symbol_a"), label[F.col("j")].alias("symbol_b"), "n_dates", "corr")

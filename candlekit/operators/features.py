@@ -26,7 +26,10 @@ EMA_SPANS = (12, 26, 9, 14)
 # Rows of history that fully determine feature set 1 at a row, to double precision: two EMA
 # blocks (older rows weigh less than e^-74) plus the longest row lookback (14-row range,
 # 9-row change) with margin. OBV, a running sum, is carried separately.
-CONTEXT_ROWS = 2 * (ewm.shared_block(EMA_SPANS) or 0) + 30
+_BLOCK = ewm.shared_block(EMA_SPANS)
+if _BLOCK is None:
+    raise ValueError(f"the spans {EMA_SPANS} share no block length; state how much history they need")
+CONTEXT_ROWS = 2 * _BLOCK + 30
 
 # The six model inputs of each feature set (the MACD signal line is not an input).
 OHLC_INPUTS = ["rsi", "stochastic_k", "williams_r", "macd", "roc", "obv"]

@@ -13,25 +13,8 @@ Keys = str | Sequence[str]
 LOOKBACK = 26
 
 
-def fit_minmax(df: DataFrame, col: str = "close", fit_on=None, by: Keys = "symbol") -> DataFrame:
-    """The per-symbol scaler table (symbol, lo, hi), fitted on the rows where ``fit_on`` holds."""
-    keys = [by] if isinstance(by, str) else list(by)
-    src = df if fit_on is None else df.where(fit_on)
-    return src.groupBy(*keys).agg(F.min(col).alias("lo"), F.max(col).alias("hi"))
-
-
-def apply_minmax(df: DataFrame, scaler: DataFrame, col: str = "close", by: Keys = "symbol",
-                 out: str = "scaled") -> DataFrame:
-    """``(x - lo) / (hi - lo)``, or ``x - lo`` on a zero range, with a stored scaler table.
-
-    The scaler has one row per symbol; the join is a left join so symbols without a fit
-    keep their rows with NULL.
-    """
-    keys = [by] if isinstance(by, str) else list(by)
-    return _scaled(df.join(scaler, keys, "left"), col, out)
-
-
-def _scaled(df: DataFrame, col: str, out: str) -> DataFrame:
+def scale_between(df: DataFrame, col: str, out: str) -> DataFrame:
+    """``(x - lo) / (hi - lo)``, or ``x - lo`` on a zero range, from the columns ``lo`` and ``hi``."""
     rng = F.col("hi") - F.col("lo")
     return df.withColumn(out, F.when(rng == 0, F.col(col) - F.col("lo"))
                          .otherwise((F.col(col) - F.col("lo")) / rng))
@@ -47,7 +30,7 @@ def minmax_in_place(df: DataFrame, col: str = "close", fit_on=None, by: Keys = "
     whole = Window.partitionBy(*keys)
     x = F.col(col) if fit_on is None else F.when(fit_on, F.col(col))
     df = df.withColumns({"lo": F.min(x).over(whole), "hi": F.max(x).over(whole)})
-    return _scaled(df, col, out)
+    return scale_between(df, col, out)
 
 
 def invert_minmax(df: DataFrame, col: str = "scaled", out: str = "restored") -> DataFrame:

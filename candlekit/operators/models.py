@@ -20,29 +20,43 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlekit.functions import windows as w
 from candlekit.operators import forecasts as fc
 
 SEED = 0
 PER_SYMBOL_SCALED = ("macd", "obv")
+# Rows that one task of an iterative fit goes through.
+ROWS_PER_TASK = 100_000
 
 
 def scale_per_symbol(df: DataFrame, columns: Sequence[str], train: str = "split",
                      fit_on: F.Column | None = None) -> DataFrame:
     """Min-max scale ``columns`` per symbol with ranges fitted on the train rows, or on the rows
     where ``fit_on`` holds (window aggregates on the symbol partitioning, so no join and no
-    recomputation of the input)."""
+    recomputation of the input).
+
+    A symbol listed after the train period has no such rows. Each of its rows is scaled by the
+    range of the test rows up to it, so no later row has a say.
+    """
     is_train = (F.col(train) == "train") if fit_on is None else fit_on
+    whole, so_far = Window.partitionBy("symbol"), w.running("symbol", "date")
     for c in columns:
-        df = fc.minmax_in_place(df.withColumn("_v", F.col(c).cast("double")), "_v", is_train, out=c)
-        df = df.drop("lo", "hi", "_v")
+        x = F.col(c).cast("double")
+        lo, hi = (F.coalesce(f(F.when(is_train, x)).over(whole), f(F.when(F.col(train) == "test", x)).over(so_far),
+                             f(x).over(so_far)) for f in (F.min, F.max))
+        df = fc.scale_between(df.withColumns({"lo": lo, "hi": hi, "_v": x}), "_v", c).drop("lo", "hi", "_v")
     return df
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give an iterative fit at least one partition per core: MLlib's tree and solver passes
-    run one task per partition, so a small, coalesced input would leave cores idle."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores)
+def spread(df: DataFrame, keys: Sequence[str] = ("symbol", "date")) -> DataFrame:
+    """Partition the rows of an iterative fit by their keys alone.
+
+    MLlib draws its samples per partition. Number, content and order of the partitions follow
+    from the rows, so a seed gives the same model on any cluster. ``df`` should be a stored
+    table, since its rows are counted first.
+    """
+    parts = max(8, math.ceil(df.count() / ROWS_PER_TASK))
+    return df.repartition(parts, *keys).sortWithinPartitions(*keys)
 
 
 def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -120,15 +134,11 @@ def oob_accuracy(train: DataFrame, inputs: Sequence[str], trees: int = 100, seed
     weights), and each train row is judged only by trees whose sample left it out.
 
     Trees are independent Spark jobs, submitted ``parallelism`` at a time; each row's votes
-    are summed by a grouped aggregate over (row, vote), never collected.
+    are summed by a grouped aggregate over (row, vote), never collected. The result is one row.
     """
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    data = assembler.transform(train.withColumn("_row", F.xxhash64("symbol", "date")))
-    data = data.select("_row", "features", "label_index")
-    # Concurrent fits share the cores: each gets 1/parallelism of the partitions, so small
-    # tree jobs overlap instead of queueing behind one another.
-    parts = max(1, data.rdd.getNumPartitions() // parallelism)
-    data = data.coalesce(parts).cache()
+    data = assembler.transform(spread(train).withColumn("_row", F.xxhash64("symbol", "date")))
+    data = data.select("_row", "features", "label_index").persist()
     data.count()  # materialise once, before concurrent fits would each recompute the input
 
     def grow(t: int) -> DataFrame:
@@ -146,18 +156,23 @@ def oob_accuracy(train: DataFrame, inputs: Sequence[str], trees: int = 100, seed
         all_votes = all_votes.unionByName(v)
     per_row = all_votes.groupBy("_row", "label_index").agg(F.avg("vote").alias("_up"))
     decided = per_row.withColumn("_maj", F.when(F.col("_up") > 0.5, F.lit(1.0)).otherwise(F.lit(0.0)))
-    return decided.agg(F.avg((F.col("_maj") == F.col("label_index")).cast("double")).alias("oob_accuracy"),
-                       F.count(F.lit(1)).alias("n_rows"))
+    result = decided.agg(F.avg((F.col("_maj") == F.col("label_index")).cast("double")).alias("oob_accuracy"),
+                         F.count(F.lit(1)).alias("n_rows"))
+    values = [tuple(result.first())]
+    data.unpersist()
+    return train.sparkSession.createDataFrame(values, "oob_accuracy double, n_rows long")
 
 
 def fit_linear_forecaster(windows: DataFrame) -> PipelineModel:
     """Least-squares map from the 26 previous scaled closes to the next one."""
-    prep = spread(windows.select(array_to_vector("x").alias("features"), F.col("y").alias("label")))
+    prep = windows.select(array_to_vector("x").alias("features"), F.col("y").alias("label"))
     lr = LinearRegression(featuresCol="features", labelCol="label", regParam=0.0, solver="normal")
     return Pipeline(stages=[lr]).fit(prep)
 
 
 def forecast_windows(model: PipelineModel, windows: DataFrame) -> DataFrame:
-    """One-step forecasts (scaled) for each window."""
-    out = model.transform(windows.withColumn("features", array_to_vector("x")))
-    return out.drop("features").withColumnRenamed("prediction", "forecast_scaled")
+    """One-step forecasts (scaled) for each window; NULL where the window lacks a value."""
+    filled = F.transform("x", lambda v: F.coalesce(v, F.lit(0.0)))
+    out = model.transform(windows.withColumn("features", array_to_vector(filled)))
+    return out.withColumn("forecast_scaled", F.when(F.forall("x", lambda v: v.isNotNull()), F.col("prediction"))).drop(
+        "features", "prediction")

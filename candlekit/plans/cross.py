@@ -82,11 +82,11 @@ def read_wide_prices(spark: SparkSession, folder: str) -> DataFrame:
     return wide.read_wide_prices(read_table(spark, folder, "wide_prices"))
 
 
-def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """Pearson correlation of every pair of tickers in the wide matrix, on shared dates."""
+def correlation_matrix(spark: SparkSession, folder: str, symbols: list[str] | None = None) -> DataFrame:
+    """Pearson correlation of every pair of tickers (or of the listed ones) in the wide matrix, on shared dates."""
     wp = read_table(spark, folder, "wide_prices")
     cols = [c for c in wp.columns if c.startswith(wide.PREFIX)]
-    return cs.wide_correlation_matrix(wp, cols, [wide.column_symbol(c) for c in cols])
+    return cs.wide_correlation_matrix(wp, cols, [wide.column_symbol(c) for c in cols], symbols)
 
 
 def latest_top_k(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
@@ -170,7 +170,7 @@ syms AS (SELECT DISTINCT upper(replace(substr(col, 7), '_', '.')) AS symbol
 pairs AS (SELECT a.symbol AS symbol_a, b.symbol AS symbol_b FROM syms a JOIN syms b ON a.symbol < b.symbol),
 stats AS (
   SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS n,
-         CASE WHEN stddev_samp(a.price) * stddev_samp(b.price) <> 0
+         CASE WHEN min(a.price) < max(a.price) AND min(b.price) < max(b.price)
               THEN covar_samp(a.price, b.price) / (stddev_samp(a.price) * stddev_samp(b.price)) END AS corr
   FROM long a JOIN long b ON a.date = b.date AND a.symbol < b.symbol GROUP BY 1, 2)
 SELECT p.symbol_a, p.symbol_b, CAST(coalesce(s.n, 0) AS BIGINT) AS n_dates, s.corr
