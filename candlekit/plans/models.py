@@ -168,9 +168,8 @@ def fit_forecaster(spark: SparkSession, folder: str, cutoff: str = CUTOFF, n: in
     # Every row before a train row is a train row, so train windows never see test prices.
     model = mdl.fit_linear_forecaster(train.select("x", "y"))
     save_model(spark, model, folder, "forecaster")
-    # A symbol without train rows has no scaler, hence no scaled window to forecast from.
-    complete = F.forall("x", lambda v: v.isNotNull()) & F.col("lo").isNotNull()
-    test = windows.where((F.col("date") >= F.lit(cutoff).cast("date")) & (F.col("_k") == n) & complete)
+    # A symbol without train rows has no scaler; its windows keep their rows, with a NULL forecast.
+    test = windows.where((F.col("date") >= F.lit(cutoff).cast("date")) & (F.col("_k") == n))
     out = fc.invert_minmax(mdl.forecast_windows(model, test), "forecast_scaled", "forecast")
     return out.select(F.lit("linear").alias("model"), "symbol", "date", "close", "forecast")
 

@@ -57,3 +57,10 @@ def test_input_order_does_not_matter(spark):
     ea = {(r.symbol, r.t): r.e for r in ewm.with_ema(a, {"e": ("x", 9)}, "symbol", "t").collect()}
     eb = {(r.symbol, r.t): r.e for r in ewm.with_ema(b, {"e": ("x", 9)}, "symbol", "t").collect()}
     assert ea == pytest.approx(eb)
+
+
+def test_mean_outlasts_a_long_gap(spark):
+    values = [float(i) for i in range(10)] + [None] * 1400 + [50.0, 60.0]
+    df = spark.createDataFrame([("A", i, v) for i, v in enumerate(values)], "symbol string, t long, x double")
+    got = [r.e for r in ewm.with_ema(df, {"e": ("x", 30)}, "symbol", "t").orderBy("t").collect()]
+    assert got == pytest.approx(reference(values, 30))

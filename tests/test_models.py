@@ -99,3 +99,12 @@ def test_candidates_are_seeded():
     assert pm.draw_candidates(5, 42) == pm.draw_candidates(5, 42)
     c = pm.draw_candidates(100, 42)
     assert all(200 <= x["trees"] <= 1800 and x["min_leaf"] in pm.MIN_LEAVES for x in c)
+
+
+def test_symbols_listed_after_the_train_period_are_scaled_by_their_own_past(spark):
+    rows = [("OLD", 1, "train", 0.0), ("OLD", 2, "train", 10.0), ("OLD", 3, "test", 5.0),
+            ("NEW", 1, "test", 4.0), ("NEW", 2, "test", 8.0), ("NEW", 3, "test", 6.0), ("NEW", 4, "test", 100.0)]
+    df = spark.createDataFrame(rows, "symbol string, date int, split string, obv double")
+    got = {(r.symbol, r.date): r.obv for r in mdl.scale_per_symbol(df, ["obv"]).collect()}
+    assert got == {("OLD", 1): 0.0, ("OLD", 2): 1.0, ("OLD", 3): 0.5,
+                   ("NEW", 1): 0.0, ("NEW", 2): 1.0, ("NEW", 3): 0.5, ("NEW", 4): 1.0}
