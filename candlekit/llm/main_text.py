@@ -36,8 +36,11 @@ _SAME_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
               "th": {"td", "th"}, "option": {"option"}}
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 _ATTRIBUTE = re.compile(r"\b(class|id|role|hidden)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?", re.I)
-#: A wrapper keeps so many different children of a node; later ones count with the last.
-MOST_CHILDREN = 40
+#: Below a node with more children than this, siblings with equal labels are one slot wherever they stand.
+MANY_CHILDREN = 40
+#: Children that at most one in so many pages of their parent has share slots labelled ``REST``.
+RARE = 64
+REST = "*"
 
 
 class Node:
@@ -132,41 +135,84 @@ def _own(node: Node) -> str:
 
 
 def outline(node: Node) -> list:
-    """A wrapper of one page: [label, set apart, pages, text hash, varies, characters, children]."""
+    """A wrapper of one page: [label, set apart, pages, text hash, varies, characters, children, pages missed].
+
+    The last is the number of further pages that may have had the node while it was held as a rare one.
+    """
     text = _own(node)
-    children: list = []
-    for part in node.parts:
-        if isinstance(part, Node) and part.tag not in INLINE and part.tag not in VOID:
-            own = outline(part)
-            if children and children[-1][0] == own[0]:  # repeated siblings are one slot
-                children[-1] = align(children[-1], own, same_page=True)
-            else:
-                children.append(own)
-    return [node.label, int(node.aside), 1, crc32(text.encode("utf-8", "replace")), 0, len(text), children[:MOST_CHILDREN]]
+    children = [outline(part) for part in node.parts
+                if isinstance(part, Node) and part.tag not in INLINE and part.tag not in VOID]
+    return [node.label, int(node.aside), 1, crc32(text.encode("utf-8", "replace")), 0, len(text), _slots(children, 1), 0]
 
 
-def align(a: list, b: list, same_page: bool = False) -> list:
-    """Merge two wrappers with equal roots; children are paired by simple tree matching."""
-    x, y = a[6], b[6]
-    best = [[0] * (len(y) + 1) for _ in range(len(x) + 1)]
-    for i in range(len(x) - 1, -1, -1):
-        for j in range(len(y) - 1, -1, -1):
-            equal = 1 + min(len(x[i][6]), len(y[j][6])) if x[i][0] == y[j][0] else 0
-            best[i][j] = max(best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + equal if equal else 0)
+def _slots(children: list, pages: int) -> list:
+    """The children of a node that ``pages`` pages have, with repeated siblings and rare ones merged.
+
+    Merged nodes keep their characters and their place. What more than one in ``RARE`` pages have stays a
+    slot of its own, so a wrapper's size depends on the template and hardly on the number of pages.
+    """
+    slots: list = []
+    last: dict[str, int] = {}
+    for child in children:
+        if child[0] != REST and child[2] + child[7] <= pages // RARE:
+            child = [REST, 0, child[2], 0, 1, weight(child, True), [], 0]
+        at = last.get(child[0])
+        if at is None or at < len(slots) - 1 and len(children) <= MANY_CHILDREN:
+            last[child[0]] = len(slots)
+            slots.append(child)
+        else:
+            seen = min(slots[at][2] + child[2], pages)
+            slots[at] = align(slots[at], child, same_page=True)
+            slots[at][2] = seen
+    return slots
+
+
+def _pairs(x: list, y: list) -> list[tuple[int, int]]:
+    """Simple tree matching of two lists of children: the pairs, in order, that match most nodes."""
+    shared = {c[0] for c in x} & {c[0] for c in y}
+    p, q = ([i for i, c in enumerate(nodes) if c[0] in shared] for nodes in (x, y))
+    best = [[0] * (len(q) + 1) for _ in range(len(p) + 1)]
+    for i in range(len(p) - 1, -1, -1):
+        own, row, below = x[p[i]], best[i], best[i + 1]
+        for j in range(len(q) - 1, -1, -1):
+            other = y[q[j]]
+            equal = below[j + 1] + 1 + min(len(own[6]), len(other[6])) if own[0] == other[0] else 0
+            row[j] = max(below[j], row[j + 1], equal)
     i = j = 0
-    children = []
-    while i < len(x) or j < len(y):
-        if i < len(x) and j < len(y) and x[i][0] == y[j][0] and best[i][j] > max(best[i + 1][j], best[i][j + 1]):
-            children.append(align(x[i], y[j], same_page))
+    found = []
+    while i < len(p) and j < len(q):
+        if x[p[i]][0] == y[q[j]][0] and best[i][j] > max(best[i + 1][j], best[i][j + 1]):
+            found.append((p[i], q[j]))
             i, j = i + 1, j + 1
-        elif j == len(y) or i < len(x) and best[i + 1][j] >= best[i][j + 1]:
-            children.append(x[i])
+        elif best[i + 1][j] >= best[i][j + 1]:
             i += 1
         else:
-            children.append(y[j])
             j += 1
-    return [a[0], a[1] | b[1], a[2] + (0 if same_page else b[2]), a[3], int(a[4] or b[4] or a[3] != b[3]), a[5] + b[5],
-            children[:MOST_CHILDREN]]
+    return found
+
+
+def align(a: list, b: list, same_page: bool = False) -> list:
+    """Merge two wrappers with equal roots; children are paired by simple tree matching."""
+    x, y = a[6], b[6]
+    missed_x, missed_y = (0, 0) if same_page else (b[2] // RARE, a[2] // RARE)
+    i = j = 0
+    children = []
+    for k, m in [*_pairs(x, y), (len(x), len(y))]:
+        children += [[*c[:7], c[7] + missed_x] for c in x[i:k]] if missed_x else x[i:k]
+        children += [[*c[:7], c[7] + missed_y] for c in y[j:m]] if missed_y else y[j:m]
+        if k < len(x):
+            children.append(align(x[k], y[m], same_page))
+        i, j = k + 1, m + 1
+    pages = a[2] + (0 if same_page else b[2])
+    return [a[0], a[1] | b[1], pages, a[3], int(a[4] or b[4] or a[3] != b[3]), a[5] + b[5], _slots(children, pages),
+            a[7] + b[7]]
+
+
+def weight(node: list, constant: bool) -> int:
+    """Characters of running text below a wrapper's node: all of it, or what varies or only one page has."""
+    if node[1]:
+        return 0
+    return (node[5] if node[4] or constant or node[2] == 1 else 0) + sum(weight(c, constant) for c in node[6])
 
 
 def content_path(wrapper: list) -> list[str]:
@@ -174,11 +220,6 @@ def content_path(wrapper: list) -> list[str]:
 
     Constant text counts only while a host shows nothing that varies, as with a single page.
     """
-    def weight(node: list, constant: bool) -> int:
-        if node[1]:
-            return 0
-        return (node[5] if node[4] or constant else 0) + sum(weight(c, constant) for c in node[6])
-
     constant = not weight(wrapper, False)
     path, node = [], wrapper
     while True:
