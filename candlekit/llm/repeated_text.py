@@ -6,7 +6,8 @@ texts are anchored by their own content: in every window of 100 bytes, the short
 hash is an anchor. Equal windows have equal anchors at equal distances, however far apart they are.
 Anchors that occur once can't lie in a repeated window. Where the whole surroundings of an anchor
 equal earlier ones, all its windows repeat. The surroundings that are left, the edges of repeated
-passages, go to shards by anchor, and each shard is sorted as one text by its suffix array.
+passages, go to shards by anchor, and each shard is sorted as one text by its suffix array. An anchor
+with more surroundings than a shard holds is dealt out further, by the hash of each of its windows.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ LENGTH = 100
 GRAM = 36
 #: Grams that begin in one window, and how far a window may reach to each side of its anchor.
 REACH = LENGTH - GRAM
-#: Text that one suffix array covers; the surroundings of one anchor stay together.
+#: Text that one suffix array covers; anchors with more surroundings are compared window by window.
 SHARD_BYTES = 1 << 19
 
 
@@ -71,19 +72,60 @@ def _anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   names=["gram", "around", "id", "at"])
 
 
-def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _surroundings(without: frozenset[int]):
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            grams, ids, starts, parts = [], [], [], []
+            for i, text, open_at, open_gram in zip(*(batch.column(k) for k in range(4))):
+                raw, i = memoryview(text.as_buffer()), i.as_py()
+                for at, gram in zip(open_at.as_py(), open_gram.as_py()):
+                    if gram in without:
+                        continue
+                    start = max(at - REACH, 0)
+                    grams.append(gram)
+                    ids.append(i)
+                    starts.append(start)
+                    parts.append(bytes(raw[start:at + LENGTH]))
+            yield pa.record_batch([pa.array(grams, pa.int64()), pa.array(ids, pa.int64()), pa.array(starts, pa.int32()),
+                                   pa.array(parts, pa.binary())], names=["gram", "id", "start", "part"])
+    return cut
+
+
+def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every window around the given anchors, by its anchor and a hash of its text and distance."""
+    def rows(*columns: list[np.ndarray]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(np.concatenate(c)) for c in columns], names=["gram", "window", "id", "start"])
+
+    power, inverse = words._power(words._BASE, 2 * LENGTH), words._power(words._BASE_INVERSE, 2 * LENGTH)
+    held: tuple[list, list, list, list] = ([], [], [], [])
     for batch in batches:
-        grams, ids, starts, parts = [], [], [], []
         for i, text, open_at, open_gram in zip(*(batch.column(k) for k in range(4))):
-            raw, i = memoryview(text.as_buffer()), i.as_py()
+            data = np.frombuffer(text.as_buffer(), np.uint8)
             for at, gram in zip(open_at.as_py(), open_gram.as_py()):
                 start = max(at - REACH, 0)
-                grams.append(gram)
-                ids.append(i)
-                starts.append(start)
-                parts.append(bytes(raw[start:at + LENGTH]))
-        yield pa.record_batch([pa.array(grams, pa.int64()), pa.array(ids, pa.int64()), pa.array(starts, pa.int32()),
-                               pa.array(parts, pa.binary())], names=["gram", "id", "start", "part"])
+                part = data[start:at + LENGTH]
+                n = len(part) - LENGTH + 1
+                place = np.arange(start, start + n)
+                sums = np.concatenate([[np.uint64(0)], np.cumsum(words._BYTE_ALL[part] * power[:len(part)])])
+                window = words.mix((sums[LENGTH:] - sums[:-LENGTH]) * inverse[:n] ^ words.mix((at - place).astype(np.uint64)))
+                for column, values in zip(held, (np.full(n, gram, np.int64), window.view(np.int64),
+                                                 np.full(n, i.as_py(), np.int64), place.astype(np.int32))):
+                    column.append(values)
+                if len(held[0]) >= 1000:
+                    yield rows(*held)
+                    held = ([], [], [], [])
+    if held[0]:
+        yield rows(*held)
+
+
+def _repeats_by_window(texts: DataFrame, anchors: DataFrame) -> DataFrame:
+    """(id, a, b) of every window around ``anchors`` (id, at, gram) that also starts earlier."""
+    places = anchors.groupBy("id").agg(F.collect_list(F.struct("at", "gram")).alias("open")).select("id", "open.at", "open.gram")
+    windows = stored(texts.join(places, "id").select("id", "text", "at", "gram").mapInArrow(
+        _windows, "gram long, window long, id long, start int"), "windows")
+    first = windows.groupBy("gram", "window").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
+    return windows.join(first.where("n > 1"), ["gram", "window"]).where(F.struct("id", "start") > F.col("first")).select(
+        "id", F.col("start").cast("long").alias("a"), (F.col("start") + LENGTH).cast("long").alias("b"))
 
 
 def repeated_windows(ids: np.ndarray, starts: np.ndarray, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -184,9 +226,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         F.collect_list(F.when(F.col("copy"), F.col("at"))).alias("copies"),
         F.collect_list(F.when(~F.col("copy"), F.struct("at", "gram"))).alias("open")), "anchors")
     edges = places.where(F.size("open") > 0).select("id", F.col("open.at").alias("at"), F.col("open.gram").alias("gram"))
+    single = places.select("id", F.explode("open").alias("anchor")).select("id", "anchor.at", "anchor.gram")
+    large = single.groupBy("gram").count().where(F.col("count") > SHARD_BYTES // (LENGTH + REACH)).select("gram").toArrow()
+    large = frozenset(large["gram"].to_pylist())
     repeats = texts.join(edges, "id").select("id", "text", "at", "gram").mapInArrow(
-        _surroundings, "gram long, id long, start int, part binary").repartition("gram").sortWithinPartitions(
+        _surroundings(large), "gram long, id long, start int, part binary").repartition("gram").sortWithinPartitions(
         "gram").mapInArrow(_sort_shards, "id long, a long, b long")
+    if large:
+        hot = docs.sparkSession.createDataFrame([(gram,) for gram in large], "gram long")
+        repeats = repeats.unionByName(_repeats_by_window(texts, single.join(F.broadcast(hot), "gram")))
     runs = stored(repeats.groupBy("id").agg(F.collect_list(F.struct("a", "b")).alias("edges")), "edges")
     spans = places.select("id", "copies").join(runs, "id", "full")
     return texts.join(spans, "id", "left").select("id", "text", "copies", "edges").mapInArrow(
