@@ -9,8 +9,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlekit.llm import (language_model, main_text, near_duplicates, packing, quality_rules, repeated_text, secret_scan,
-                           similar_vectors, source_mixing, token_ids)
+from candlekit.llm import (language_model, main_text, near_duplicates, packing, phrases, quality_rules, repeated_text,
+                           secret_scan, similar_vectors, source_mixing, token_ids, web_archives)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +69,13 @@ def store_token_ids(spark: SparkSession, folder: str, tokenizer: str | None = No
     """
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return token_ids.read_token_ids(token_ids.write_token_ids(_table(spark, folder, "documents"), tokenizer))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all web pages to WARC archives and describe each from what was written."""
+    return web_archives.store_pages(_table(spark, folder, "pages"))
+
+
+def find_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest collocations of each language among phrases that occur 100 times."""
+    return phrases.collocations(_table(spark, folder, "documents"))
