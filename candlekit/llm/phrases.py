@@ -16,6 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -133,11 +134,12 @@ def _count(texts: DataFrame, widths: range, proposed: np.ndarray | None = None,
     Phrases whose shorter parts are both in ``done`` are left out. ``known`` says whether ``proposed``
     holds the phrase itself. Rows with width 0 and an empty phrase count all words of a language.
     """
-    context = texts.sparkSession.sparkContext
-    tables = context.broadcast((proposed, done))
+    squeeze = zstandard.ZstdCompressor(level=1)  # most bits are unset as long as phrases are few
+    tables = texts.sparkSession.sparkContext.broadcast([None if t is None else squeeze.compress(t) for t in (proposed, done)])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        proposed, done = tables.value
+        restore = zstandard.ZstdDecompressor()
+        proposed, done = (t and np.frombuffer(restore.decompress(t), np.uint8) for t in tables.value)
         for batch in batches:
             names = batch.column(0)
             langs = words.string_hashes(names)
