@@ -1,13 +1,14 @@
 """Frequent phrases and how much more often their words meet than chance would have it.
 
 Phrases are mined as Toivonen does. A sample of sentence pieces proposes phrases, with a threshold set
-so low that few frequent ones escape. One full pass then counts, exactly, each phrase whose two shorter
-parts (all words but the last, all but the first) are proposed: these are the proposals and their
-negative border. If a border phrase turns out frequent, longer phrases around it were never counted,
-so further passes count those, until no pass finds a new frequent phrase.
-
-The proposals travel to the tasks as a bit table of fixed size, indexed by phrase hashes. A clash of
-hashes only lets another phrase be counted.
+so low that few frequent ones escape. One full pass then counts each phrase whose two shorter parts (all
+words but the last, all but the first) are proposed: these are the proposals and their negative border.
+If a border phrase turns out frequent, longer phrases around it were never counted. The next pass counts
+all of those; nothing frequent can be left then, since the shortest unproposed part of a phrase lies on
+the border. That pass also writes out the phrases, which are counted by hash before.
+
+Sets of phrases travel to the tasks as bit tables of fixed size, indexed by phrase hashes. A clash there
+only lets another phrase be counted. Counts are kept by 61 bits of the hash.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ LOWERED = 0.3
 TABLE_BITS, BLOCK_BITS = 27, 16
 #: Texts are counted in slices of about this many bytes.
 SLICE_BYTES = 1 << 20
+#: Phrases that a task remembers having written out, 8 bytes each.
+KNOWN_NAMES = 1 << 20
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
 PIECE_PATTERN = r"[.,;:!?\x0A-\x0D]"
@@ -47,9 +50,7 @@ _VALUE[_IS_GAP] = 0
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
 _POSITION = words.constants(LONGEST + 1, 23)
-_COUNTS = "lang string, phrase string, width int, hash long, known boolean, n long"
-_BATCH = pa.schema([("lang", pa.string()), ("phrase", pa.string()), ("width", pa.int32()), ("hash", pa.int64()),
-                    ("known", pa.bool_()), ("n", pa.int64())])
+_NAMED = pa.schema([("key", pa.int64()), ("lang", pa.string()), ("phrase", pa.string()), ("n", pa.int64())])
 
 
 class Pieces:
@@ -86,14 +87,18 @@ class Pieces:
         self.begin, self.end = at[self.starts], at[stops]
 
     def runs(self, width: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each word, the hash of it and the words after it, and whether all stand in one piece."""
+        """For each word, a key of it and the words after it, and whether all stand in one piece.
+
+        The last three bits of a key are the width, the others a hash of language and words.
+        """
         n = len(self.starts)
         total, inside = self.lang * _POSITION[-1] + np.uint64(width), np.zeros(n, bool)
         last = np.minimum(np.arange(n) + width - 1, max(n - 1, 0))
         for k in range(width):
             total = total + self.hashes[np.minimum(np.arange(n) + k, max(n - 1, 0))] * _POSITION[k]
         inside[:max(n - width + 1, 0)] = True
-        return words.mix(total), inside & (self.piece[last] == self.piece)
+        keys = words.mix(total) & ~np.uint64(7) | np.uint64(width)
+        return keys, inside & (self.piece[last] == self.piece)
 
     def phrases(self, at: np.ndarray, width: int) -> pa.Array:
         """The ``width`` words from each of the words ``at``, joined by single spaces."""
@@ -104,19 +109,26 @@ class Pieces:
         return pa.StringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(self.data[index]))
 
 
-def _holds(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes >> np.uint64(64 - TABLE_BITS)
+def _holds(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    at = keys >> np.uint64(64 - TABLE_BITS)
     return (table[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
+def _either(flags: np.ndarray) -> np.ndarray:
+    """For each run one word longer, whether its first or its last part is flagged."""
+    out = flags.copy()
+    out[:-1] |= flags[1:]
+    return out
+
+
 def _bit_table(phrases: DataFrame) -> np.ndarray:
-    """Bits set at the hashes of ``phrases``; Spark builds its blocks, of a fixed total size."""
+    """Bits set at the keys of ``phrases``; Spark builds its blocks, of a fixed total size."""
     def fill(table: pa.Table) -> pa.Table:
         bits = np.zeros(1 << BLOCK_BITS, np.uint8)
         bits[table["place"].to_numpy()] = 1
         return pa.table({"block": table["block"][:1], "bits": pa.array([np.packbits(bits, bitorder="little").tobytes()])})
 
-    place = F.shiftrightunsigned("hash", 64 - TABLE_BITS)
+    place = F.shiftrightunsigned("key", 64 - TABLE_BITS)
     blocks = phrases.select(F.shiftright(place, BLOCK_BITS).cast("int").alias("block"),
                             place.bitwiseAND((1 << BLOCK_BITS) - 1).cast("int").alias("place")).distinct().groupBy(
         "block").applyInArrow(fill, "block int, bits binary")
@@ -127,52 +139,74 @@ def _bit_table(phrases: DataFrame) -> np.ndarray:
     return out
 
 
-def _count(texts: DataFrame, widths: range, proposed: np.ndarray | None = None,
-           done: np.ndarray | None = None) -> DataFrame:
-    """How often each phrase of ``widths`` words occurs, if ``proposed`` holds both its shorter parts.
+def _sent(texts: DataFrame, *tables: np.ndarray):
+    """A function that gives tasks the ``tables``; most of their bits are unset as long as phrases are few."""
+    sent = texts.sparkSession.sparkContext.broadcast([zstandard.ZstdCompressor(level=1).compress(t) for t in tables])
+    return lambda: [np.frombuffer(zstandard.ZstdDecompressor().decompress(t), np.uint8) for t in sent.value]
 
-    Phrases whose shorter parts are both in ``done`` are left out. ``known`` says whether ``proposed``
-    holds the phrase itself. Rows with width 0 and an empty phrase count all words of a language.
-    """
-    squeeze = zstandard.ZstdCompressor(level=1)  # most bits are unset as long as phrases are few
-    tables = texts.sparkSession.sparkContext.broadcast([None if t is None else squeeze.compress(t) for t in (proposed, done)])
+
+def _count(texts: DataFrame, widths: range, proposed: np.ndarray) -> DataFrame:
+    """Key and count ``n`` of each phrase of ``widths`` words, if ``proposed`` holds both its shorter parts."""
+    tables = _sent(texts, proposed)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        restore = zstandard.ZstdDecompressor()
-        proposed, done = (t and np.frombuffer(restore.decompress(t), np.uint8) for t in tables.value)
+        proposed, = tables()
+        for batch in batches:
+            langs = words.string_hashes(batch.column(0))
+            for first, last, texts in words.slices(batch.column(1), SLICE_BYTES):
+                pieces = Pieces(texts, langs[first:last])
+                shorter, found = pieces.runs(widths[0] - 1)[0] if widths[0] > 1 else None, []
+                for width in widths:
+                    keys, inside = pieces.runs(width)
+                    found.append(keys[inside if width == 1 else inside & ~_either(~_holds(proposed, shorter))])
+                    shorter = keys
+                keys, n = np.unique(np.concatenate(found), return_counts=True)
+                yield pa.record_batch([keys.view(np.int64), n], names=["key", "n"])
+
+    return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+
+
+def _name(texts: DataFrame, frequent: np.ndarray, proposed: np.ndarray, missed: np.ndarray) -> DataFrame:
+    """Language and text of the ``frequent`` phrases, with ``n`` = 0, and further phrases with their counts.
+
+    These are the phrases around ``missed`` ones that ``_count`` left out for want of a proposed part,
+    and an empty phrase for each language that counts its words.
+    """
+    tables = _sent(texts, frequent, proposed, missed)
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequent, proposed, missed = tables()
+        named = np.zeros(0, np.uint64)
         for batch in batches:
             names = batch.column(0)
             langs = words.string_hashes(names)
             for first, last, texts in words.slices(batch.column(1), SLICE_BYTES):
                 pieces = Pieces(texts, langs[first:last])
-                shorter = None
-                for width in widths:
-                    if width > 1 and shorter is None:
-                        shorter = pieces.runs(width - 1)[0]
-                    hashes, inside = pieces.runs(width)
+                own, n = np.unique(pieces.text, return_counts=True)
+                yield pa.record_batch([np.zeros(len(own), np.int64), names.take(pa.array(own + first)),
+                                       pa.array([""] * len(own), pa.string()), n], schema=_NAMED)
+                shorter = around = None
+                for width in range(1, LONGEST + 1):
+                    keys, inside = pieces.runs(width)
+                    new = np.zeros(len(keys), bool)
                     if width > 1:
-                        ok = _holds(proposed, shorter)
-                        ok[:-1] &= ok[1:]
-                        if done is not None:
-                            old = _holds(done, shorter)
-                            old[:-1] &= old[1:]
-                            ok &= ~old
-                        inside = inside & ok
-                    at = np.flatnonzero(inside)
-                    keys, some, n = np.unique(hashes[at], return_index=True, return_counts=True)
-                    at = at[some]
-                    known = np.zeros(len(keys), bool) if proposed is None else _holds(proposed, keys)
-                    yield pa.record_batch([names.take(pa.array(pieces.text[at] + first)), pieces.phrases(at, width),
-                                           np.full(len(at), width, np.int32), keys.view(np.int64), known, n], schema=_BATCH)
-                    shorter = hashes
-                if widths[0] == 1:
-                    own, n = np.unique(pieces.text, return_counts=True)
-                    none = np.zeros(len(own), np.int64)
-                    yield pa.record_batch([names.take(pa.array(own + first)), pa.array([""] * len(own), pa.string()),
-                                           none.astype(np.int32), none, none.astype(bool), n], schema=_BATCH)
-
-    return texts.mapInArrow(count, _COUNTS).groupBy("lang", "phrase").agg(
-        F.max("width").alias("width"), F.max("hash").alias("hash"), F.max("known").alias("known"), F.sum("n").alias("n"))
+                        around = _either(around)
+                        new = inside & around & _either(~_holds(proposed, shorter))
+                    old = np.flatnonzero(inside & ~new & _holds(frequent, keys))
+                    old_keys, some = np.unique(keys[old], return_index=True)
+                    fresh = ~np.isin(old_keys, named)
+                    named = np.concatenate([named, old_keys[fresh]])[-KNOWN_NAMES:]
+                    new = np.flatnonzero(new)
+                    new_keys, start, n = np.unique(keys[new], return_index=True, return_counts=True)
+                    at = np.concatenate([old[some[fresh]], new[start]])
+                    yield pa.record_batch([
+                        np.concatenate([old_keys[fresh], new_keys]).view(np.int64), names.take(pa.array(pieces.text[at] + first)),
+                        pieces.phrases(at, width), np.concatenate([np.zeros(fresh.sum(), np.int64), n])], schema=_NAMED)
+                    around = inside & _holds(missed, keys) if width == 1 else around | (inside & _holds(missed, keys))
+                    shorter = keys
+
+    return texts.mapInArrow(name, "key long, lang string, phrase string, n long").groupBy("key", "lang", "phrase").agg(
+        F.sum("n").alias("n"))
 
 
 def _propose(texts: DataFrame, key: Column, least: int) -> np.ndarray:
@@ -181,9 +215,8 @@ def _propose(texts: DataFrame, key: Column, least: int) -> np.ndarray:
     sample = stored(texts.select("lang", F.array_join(pieces, "\n").alias("text")), "phrase-sample")
     lowered = max(2, int(LOWERED * least / SAMPLE_EVERY))
     proposed = np.zeros(1 << (TABLE_BITS - 3), np.uint8)
-    for width in range(1, LONGEST):  # the longest ones are nobody's shorter part
-        found = _count(sample, range(width, width + 1), proposed).where((F.col("width") > 0) & (F.col("n") >= lowered))
-        proposed |= _bit_table(found)
+    for width in range(1, LONGEST + 1):
+        proposed |= _bit_table(_count(sample, range(width, width + 1), proposed).where(F.col("n") >= lowered))
     return proposed
 
 
@@ -197,15 +230,12 @@ def frequent_phrases(docs: DataFrame, least: int = 100) -> DataFrame:
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     proposed = _propose(texts, F.col("doc_id"), least)
     texts = texts.select("lang", "text")
-    kept = (F.col("n") >= least) | (F.col("width") == 0)
-    found = everything = stored(_count(texts, range(1, LONGEST + 1), proposed).where(kept), "phrases")
-    while True:
-        missed = found.where(~F.col("known") & F.col("width").between(1, LONGEST - 1))
-        if missed.isEmpty():
-            return everything.select("lang", "phrase", "width", "n")
-        grown = proposed | _bit_table(missed)
-        found = stored(_count(texts, range(2, LONGEST + 1), grown, proposed).where(kept), "phrases")
-        everything, proposed = everything.unionByName(found), grown
+    counts = stored(_count(texts, range(1, LONGEST + 1), proposed).where(F.col("n") >= least), "phrase-counts")
+    frequent = _bit_table(counts)
+    named = stored(_name(texts, frequent, proposed, frequent & ~proposed), "phrases")
+    found = named.join(counts.withColumnRenamed("n", "counted"), "key", "left").withColumn("n", F.coalesce("counted", "n"))
+    width = F.col("key").bitwiseAND(7).cast("int")
+    return found.where((F.col("n") >= least) | (width == 0)).select("lang", "phrase", width.alias("width"), "n")
 
 
 def _words(first: Column, n: Column) -> Column:
