@@ -5,7 +5,8 @@ so low that few frequent ones escape. One full pass then counts each phrase whos
 words but the last, all but the first) are proposed: these are the proposals and their negative border.
 If a border phrase turns out frequent, longer phrases around it were never counted. The next pass counts
 all of those; nothing frequent can be left then, since the shortest unproposed part of a phrase lies on
-the border. That pass also writes out the phrases, which are counted by hash before.
+the border. Phrases are counted by hash; the sample spells out nearly all frequent ones, and the last
+pass those that it lacks.
 
 Sets of phrases travel to the tasks as bit tables of fixed size, indexed by phrase hashes. A clash there
 only lets another phrase be counted. Counts are kept by 61 bits of the hash.
@@ -33,7 +34,7 @@ LOWERED = 0.3
 TABLE_BITS, BLOCK_BITS = 27, 16
 #: Texts are counted in slices of about this many bytes.
 SLICE_BYTES = 1 << 20
-#: Phrases that a task remembers having written out, 8 bytes each.
+#: Phrases of each width that a task remembers having spelled out, 8 bytes each.
 KNOWN_NAMES = 1 << 20
 
 PIECE_ENDS = b".,;:!?\n\x0b\x0c\r"
@@ -176,14 +177,14 @@ def _name(texts: DataFrame, frequent: np.ndarray, proposed: np.ndarray, missed:
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, proposed, missed = tables()
-        named = np.zeros(0, np.uint64)
+        named = [np.zeros(0, np.uint64)] * (LONGEST + 1)
         for batch in batches:
             names = batch.column(0)
             langs = words.string_hashes(names)
             for first, last, texts in words.slices(batch.column(1), SLICE_BYTES):
                 pieces = Pieces(texts, langs[first:last])
-                own, n = np.unique(pieces.text, return_counts=True)
-                yield pa.record_batch([np.zeros(len(own), np.int64), names.take(pa.array(own + first)),
+                _, own, n = np.unique(pieces.lang, return_index=True, return_counts=True)
+                yield pa.record_batch([np.zeros(len(own), np.int64), names.take(pa.array(pieces.text[own] + first)),
                                        pa.array([""] * len(own), pa.string()), n], schema=_NAMED)
                 shorter = around = None
                 for width in range(1, LONGEST + 1):
@@ -194,8 +195,8 @@ def _name(texts: DataFrame, frequent: np.ndarray, proposed: np.ndarray, missed:
                         new = inside & around & _either(~_holds(proposed, shorter))
                     old = np.flatnonzero(inside & ~new & _holds(frequent, keys))
                     old_keys, some = np.unique(keys[old], return_index=True)
-                    fresh = ~np.isin(old_keys, named)
-                    named = np.concatenate([named, old_keys[fresh]])[-KNOWN_NAMES:]
+                    fresh = ~np.isin(old_keys, named[width])
+                    named[width] = np.concatenate([named[width], old_keys[fresh]])[-KNOWN_NAMES:]
                     new = np.flatnonzero(new)
                     new_keys, start, n = np.unique(keys[new], return_index=True, return_counts=True)
                     at = np.concatenate([old[some[fresh]], new[start]])
@@ -209,10 +210,8 @@ def _name(texts: DataFrame, frequent: np.ndarray, proposed: np.ndarray, missed:
         F.sum("n").alias("n"))
 
 
-def _propose(texts: DataFrame, key: Column, least: int) -> np.ndarray:
+def _propose(sample: DataFrame, least: int) -> np.ndarray:
     """The phrases that a sample of pieces holds often enough, found width by width."""
-    pieces = F.filter(F.split("text", PIECE_PATTERN), lambda _, i: F.pmod(F.xxhash64(key, i), F.lit(SAMPLE_EVERY)) == 0)
-    sample = stored(texts.select("lang", F.array_join(pieces, "\n").alias("text")), "phrase-sample")
     lowered = max(2, int(LOWERED * least / SAMPLE_EVERY))
     proposed = np.zeros(1 << (TABLE_BITS - 3), np.uint8)
     for width in range(1, LONGEST + 1):
@@ -228,12 +227,17 @@ def frequent_phrases(docs: DataFrame, least: int = 100) -> DataFrame:
     """
     texts = docs.select("doc_id", F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    proposed = _propose(texts, F.col("doc_id"), least)
+    pieces = F.filter(F.split("text", PIECE_PATTERN), lambda _, i: F.pmod(F.xxhash64("doc_id", i), F.lit(SAMPLE_EVERY)) == 0)
+    sample = stored(texts.select("lang", F.array_join(pieces, "\n").alias("text")), "phrase-sample")
+    proposed = _propose(sample, least)
     texts = texts.select("lang", "text")
     counts = stored(_count(texts, range(1, LONGEST + 1), proposed).where(F.col("n") >= least), "phrase-counts")
     frequent = _bit_table(counts)
-    named = stored(_name(texts, frequent, proposed, frequent & ~proposed), "phrases")
-    found = named.join(counts.withColumnRenamed("n", "counted"), "key", "left").withColumn("n", F.coalesce("counted", "n"))
+    named = stored(_name(sample, frequent, proposed, np.zeros_like(frequent)).where("phrase <> ''"), "phrases")
+    nameless = _bit_table(counts.join(named, "key", "left_anti"))
+    rest = stored(_name(texts, nameless, proposed, frequent & ~proposed), "phrases")
+    found = named.unionByName(rest).groupBy("key", "lang", "phrase").agg(F.max("n").alias("n")).join(
+        counts.withColumnRenamed("n", "counted"), "key", "left").withColumn("n", F.coalesce("counted", "n"))
     width = F.col("key").bitwiseAND(7).cast("int")
     return found.where((F.col("n") >= least) | (width == 0)).select("lang", "phrase", width.alias("width"), "n")
 
