@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from candlekit import schemas
 from candlekit.operators import features
 from candlekit.plans.backtests import SIGNALS_SQL, read_signals
-from candlekit.plans.common import BARS_SQL, bars, is_nan_sql
+from candlekit.plans.common import BARS_SQL, bars, bars_tag, is_nan_sql
 from candlekit.plans.indicators import FEATURES_OHLC_SQL
-from candlekit.session import scratch_path, shared_dir
+from candlekit.session import home_dir, scratch_path
 from candlekit.sources import landed, runs, sinks
 from candlekit.tables import read_table
 
@@ -61,10 +61,15 @@ def export_signals(spark: SparkSession, folder: str, target: str | None = None)
     return back.select("model", "symbol", "date", "seq", "close", "signal")
 
 
+def stored_bars_reuse(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean bars as an earlier run stored them, after merging what has landed since."""
+    return bars(spark, folder)
+
+
 def feature_store_path(spark: SparkSession, folder: str) -> str:
-    """Stable location of the stored feature set 1 for one input folder."""
+    """Location of the stored feature set 1 of the bars as they are now."""
     digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/feature_store/features_ohlc-{digest}"
+    return f"{home_dir(spark)}/features_ohlc/{digest}-{bars_tag(spark, folder)}"
 
 
 def feature_store_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
@@ -87,6 +92,8 @@ def features_schema():
 
 INGEST_BARS_SQL = BARS_SQL
 
+STORED_BARS_REUSE_SQL = BARS_SQL
+
 REJECTED_ROWS_SQL = rf"""
 SELECT run_id, file_name,
        coalesce(nullif(upper(trim(symbol)), ''),
@@ -131,8 +138,8 @@ def bar_revisions(spark: SparkSession, folder: str) -> DataFrame:
     Shows how often provisional or corrected candles are revised by later fetches; one
     aggregate over (symbol, date) with map-side combining.
     """
-    rows = landed.accepted_rows(read_table(spark, folder, "landed_bars"), ["close"])
-    recency = F.struct(*[F.col(c) for c in landed.RECENCY], F.col("close"))
+    rows = landed.accepted_rows(read_table(spark, folder, "landed_bars"))
+    recency = landed.recency(rows)
     per_bar = rows.groupBy("symbol", "date").agg(
         F.count(F.lit(1)).alias("copies"),
         F.min("close").alias("_lo"), F.max("close").alias("_hi"),

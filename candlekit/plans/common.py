@@ -6,8 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlekit import schemas
-from candlekit.sources import landed, store
+from candlekit.sources import bar_store, landed
 from candlekit.tables import read_table
 
 # Start of the test period used by the train/test jobs.
@@ -16,29 +15,20 @@ CUTOFF = "2023-01-01"
 BENCHMARK = "^XBRD"
 
 
-def clean_bars_version(spark: SparkSession, folder: str) -> str:
-    """The stored clean bars (and quarantine) of ``folder``'s landed files, built on first use.
+def landed_path(folder: str) -> str:
+    return f"{folder.rstrip('/')}/landed_bars.parquet"
 
-    Deduplicating the landed copies is the one expensive shuffle every job shares; it runs once
-    per version of the landed files and later jobs read the stored result, clustered by symbol.
-    """
-    landed_path = f"{folder.rstrip('/')}/landed_bars.parquet"
 
-    def build():
-        return landed.ingest_bars(read_table(spark, folder, "landed_bars"))
-
-    def quarantine(version: str) -> None:
-        landed.rejected_rows(read_table(spark, folder, "landed_bars")).write.parquet(f"{version}/quarantine")
-
-    return store.materialize(spark, "clean_bars", [landed_path], build, schemas.BARS, ["symbol"], ["symbol", "date"],
-                             quarantine)
+def bars_tag(spark: SparkSession, folder: str) -> str:
+    """A short name for the state of ``folder``'s landed files, by which derived tables and models are kept."""
+    return bar_store.current_version(spark, landed_path(folder)).rsplit("-", 1)[1]
 
 
 def bars(spark: SparkSession, folder: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Clean daily bars of ``folder``'s landed candle files; ``columns`` limits the price
-    columns read (symbol, date and close always come), so the scan reads only those."""
-    version = clean_bars_version(spark, folder)
-    df = spark.read.schema(schemas.BARS).parquet(f"{version}/data")
+    """Clean daily bars of ``folder``'s landed candle files, from the stored copy that is kept up
+    with them; ``columns`` limits the price columns read (symbol, date and close always come), so
+    the scan reads only those."""
+    df = bar_store.read_bars(spark, landed_path(folder))
     keep = [c for c in landed.BAR_COLUMNS if columns is None or c in ("symbol", "date", "close") or c in columns]
     return df.select(*keep)
 

@@ -5,15 +5,16 @@ from __future__ import annotations
 
 import hashlib
 import random
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlekit.operators import features as feat, forecasts as fc, labels, models as mdl
-from candlekit.plans.common import CUTOFF, bars
+from candlekit.plans.common import CUTOFF, bars, bars_tag
 from candlekit.plans.training import scaled_closes
-from candlekit.session import scratch_path, shared_dir
+from candlekit.session import home_dir, scratch_path
 from candlekit.sources import store
 
 OHLC = feat.OHLC_INPUTS
@@ -23,24 +24,33 @@ CLOSE = feat.CLOSE_INPUTS
 def model_root(spark: SparkSession, folder: str, name: str) -> str:
     """Folder of the stored versions of model ``name`` fitted on ``folder``."""
     digest = hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_dir(spark)}/models/{name}-{digest}"
+    return f"{home_dir(spark)}/models/{name}-{digest}"
 
 
 def save_model(spark: SparkSession, model: PipelineModel, folder: str, name: str) -> str:
-    """Store ``model`` as a new version (nothing stored earlier is overwritten) and mark it
-    complete; returns its path."""
-    path = store.new_version(model_root(spark, folder, name))
+    """Store ``model`` as a new version, named after the state of the bars that it was fitted on, and
+    mark it complete; returns its path."""
+    path = store.new_version(model_root(spark, folder, name), bars_tag(spark, folder))
     model.write().save(f"{path}/model")
     store.mark_complete(spark, path)
     return f"{path}/model"
 
 
-def stored_model_path(spark: SparkSession, folder: str, name: str) -> str | None:
-    """Path of the newest complete stored version of model ``name``, if any."""
-    version = store.complete_version(spark, model_root(spark, folder, name), newest=True)
+def stored_model_path(spark: SparkSession, folder: str, name: str, any_bars: bool = False) -> str | None:
+    """Path of the newest complete version of model ``name`` fitted on the bars as they are now, or
+    with ``any_bars`` on an earlier state of them, if there is one."""
+    tag = "" if any_bars else bars_tag(spark, folder)
+    version = store.complete_version(spark, model_root(spark, folder, name), newest=True, tag=tag)
     return None if version is None else f"{version}/model"
 
 
+def stored_model(spark: SparkSession, folder: str, name: str, fit: Callable[[SparkSession, str], PipelineModel],
+                 any_bars: bool = False) -> PipelineModel:
+    """The stored model ``name`` (see ``stored_model_path``), fitted and stored first if there is none."""
+    path = stored_model_path(spark, folder, name, any_bars)
+    return PipelineModel.load(path) if path else fit(spark, folder)
+
+
 def forest_rows(bars_df: DataFrame, cutoff: str = CUTOFF, folds: int = 0) -> DataFrame:
     """Feature set 1 with the next-day label, split by date, symbol-scale inputs scaled per
     symbol on train rows, incomplete rows dropped. With ``folds`` > 0 the train rows also get
@@ -94,8 +104,7 @@ def train_forest(spark: SparkSession, folder: str, trees: int = 100, seed: int =
 
 def stored_forest(spark: SparkSession, folder: str) -> PipelineModel:
     """The stored up/down forest of ``folder``, fitted first if none is stored yet."""
-    path = stored_model_path(spark, folder, "forest")
-    return PipelineModel.load(path) if path else train_forest(spark, folder)
+    return stored_model(spark, folder, "forest", train_forest)
 
 
 def _scored_test(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
@@ -131,14 +140,21 @@ def classify(spark: SparkSession, folder: str) -> DataFrame:
                          "prediction", "score")
 
 
-def fit_forest_ternary(spark: SparkSession, folder: str, trees: int = 100, seed: int = mdl.SEED) -> DataFrame:
-    """100-tree, depth-6 three-class forest on 80% row and feature samples; test rows scored."""
-    rows = staged(ternary_rows(bars(spark, folder, ["volume"])), "ternary_rows")
+def train_ternary(spark: SparkSession, folder: str, trees: int = 100, seed: int = mdl.SEED,
+                  rows: DataFrame | None = None) -> PipelineModel:
+    """Fit the three-class forest on train rows and store it."""
+    rows = rows if rows is not None else staged(ternary_rows(bars(spark, folder, ["volume"])), "ternary_rows")
     pipe = mdl.forest_pipeline(CLOSE, trees=trees, max_depth=6, seed=seed, bootstrap=False, subsampling=0.8,
                                features="0.8")
     model = pipe.fit(mdl.spread(rows.where(F.col("split") == "train")))
     save_model(spark, model, folder, "ternary_forest")
-    scored = mdl.score_ternary(model, rows.where(F.col("split") == "test"))
+    return model
+
+
+def fit_forest_ternary(spark: SparkSession, folder: str, trees: int = 100, seed: int = mdl.SEED) -> DataFrame:
+    """100-tree, depth-6 three-class forest on 80% row and feature samples; test rows scored."""
+    rows = staged(ternary_rows(bars(spark, folder, ["volume"])), "ternary_rows")
+    scored = mdl.score_ternary(train_ternary(spark, folder, trees, seed, rows), rows.where(F.col("split") == "test"))
     return scored.select(F.lit("ternary_forest").alias("model"), "symbol", "date", F.col("label").cast("int").alias("label"),
                          "prediction", "p_down", "p_flat", "p_up")
 
@@ -160,14 +176,25 @@ def oob_score(spark: SparkSession, folder: str, trees: int = 100) -> DataFrame:
     return mdl.oob_accuracy(train, OHLC, trees=trees)
 
 
-def fit_forecaster(spark: SparkSession, folder: str, cutoff: str = CUTOFF, n: int = fc.LOOKBACK) -> DataFrame:
-    """Linear forecaster of the next scaled close from the previous 26; test forecasts as prices."""
-    sc = scaled_closes(bars(spark, folder, []), cutoff)
-    windows = staged(fc.lookback(sc, "scaled", n), "forecaster_windows")
+def forecaster_windows(spark: SparkSession, folder: str, cutoff: str = CUTOFF, n: int = fc.LOOKBACK) -> DataFrame:
+    return staged(fc.lookback(scaled_closes(bars(spark, folder, []), cutoff), "scaled", n), "forecaster_windows")
+
+
+def train_forecaster(spark: SparkSession, folder: str, cutoff: str = CUTOFF, n: int = fc.LOOKBACK,
+                     windows: DataFrame | None = None) -> PipelineModel:
+    """Fit the linear forecaster on train windows and store it."""
+    windows = windows if windows is not None else forecaster_windows(spark, folder, cutoff, n)
     train = windows.where((F.col("date") < F.lit(cutoff).cast("date")) & (F.col("_k") == n))
     # Every row before a train row is a train row, so train windows never see test prices.
     model = mdl.fit_linear_forecaster(train.select("x", "y"))
     save_model(spark, model, folder, "forecaster")
+    return model
+
+
+def fit_forecaster(spark: SparkSession, folder: str, cutoff: str = CUTOFF, n: int = fc.LOOKBACK) -> DataFrame:
+    """Linear forecaster of the next scaled close from the previous 26; test forecasts as prices."""
+    windows = forecaster_windows(spark, folder, cutoff, n)
+    model = train_forecaster(spark, folder, cutoff, n, windows)
     # A symbol without train rows has no scaler; its windows keep their rows, with a NULL forecast.
     test = windows.where((F.col("date") >= F.lit(cutoff).cast("date")) & (F.col("_k") == n))
     out = fc.invert_minmax(mdl.forecast_windows(model, test), "forecast_scaled", "forecast")

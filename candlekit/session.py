@@ -54,10 +54,22 @@ def shared_dir(spark: SparkSession) -> str:
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
     current = tempfile.mkdtemp(prefix="candlekit-")
     sc.setCheckpointDir(current)
-    spark.conf.set("spark.checkpoint.dir", current)
     return sc.getCheckpointDir().rstrip("/")
 
 
+def home_dir(spark: SparkSession) -> str:
+    """The folder of tables and models that later applications find again.
+
+    ``spark.candlekit.home`` names it; otherwise it lies in ``spark.checkpoint.dir`` as set (not in the
+    subfolder that Spark makes there for each application), or in the warehouse if that is unset.
+    """
+    home = spark.conf.get("spark.candlekit.home", None)
+    if not home:
+        parent = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+        home = f"{parent.rstrip('/')}/candlekit"
+    return home.rstrip("/")
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder name under the shared folder for one job run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"

@@ -76,6 +76,13 @@ def accepted_rows(landed: DataFrame, columns: Sequence[str] | None = None) -> Da
     return rows.select(*cols)
 
 
+def recency(rows: DataFrame) -> Column:
+    """The order in which copies of a bar count; the greatest wins. See RECENCY and TIE_BREAK."""
+    ties = [c for c in TIE_BREAK if c in rows.columns]
+    filled = sum((F.col(c).isNotNull().cast("int") for c in ties), F.lit(0))
+    return F.struct(*[F.col(c) for c in RECENCY], filled, *[F.col(c) for c in ties])
+
+
 def latest_per_bar(rows: DataFrame) -> DataFrame:
     """Keep the most recent copy of each (symbol, date); all other columns come from that copy.
 
@@ -86,10 +93,7 @@ def latest_per_bar(rows: DataFrame) -> DataFrame:
     """
     others = [c for c in rows.columns if c not in ("symbol", "date")]
     values = F.struct(*[F.col(c) for c in others])
-    ties = [c for c in TIE_BREAK if c in others]
-    filled = sum((F.col(c).isNotNull().cast("int") for c in ties), F.lit(0))
-    recency = F.struct(*[F.col(c) for c in RECENCY], filled, *[F.col(c) for c in ties])
-    best = rows.groupBy("symbol", "date").agg(F.max_by(values, recency).alias("_bar"))
+    best = rows.groupBy("symbol", "date").agg(F.max_by(values, recency(rows)).alias("_bar"))
     return best.select("symbol", "date", *[F.col(f"_bar.{c}").alias(c) for c in others])
 
 

@@ -1,22 +1,18 @@
-"""Materialised derived tables in the shared folder, reused while their inputs are unchanged.
+"""Stored tables and models as complete versions that are never overwritten.
 
-A table is stored under ``<shared>/<name>/<fingerprint>/v-<id>/`` where the fingerprint hashes
-the inputs' sizes, file counts and modification times. A version counts only once its
-``_COMPLETE`` marker exists (written after the data commit), so a writer that dies midway
+A version is a folder ``v-<time>-<id>-<tag>`` whose tag tells what it was made from. It counts only
+once its ``_COMPLETE`` marker exists (written after the data commit), so a writer that dies midway
 leaves nothing a reader would use, and two concurrent writers each finish a whole version.
 """
 
 from __future__ import annotations
 
-import hashlib
 import time
 import uuid
-from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
-from candlekit.session import shared_dir, touch
+from candlekit.session import touch
 
 MARKER = "_COMPLETE"
 
@@ -26,64 +22,30 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def fingerprint(spark: SparkSession, *paths: str) -> str:
-    """Hash of each input path's content summary (bytes, files, folders) and modification time.
-
-    Two metadata calls per path, whatever the number of files under it: adding, removing or
-    rewriting a landed file changes the byte or file count or the folder's modification time.
-    """
-    h = hashlib.sha1()
-    for path in paths:
-        hpath, fs = _fs(spark, path)
-        summary = fs.getContentSummary(hpath)
-        status = fs.getFileStatus(hpath)
-        h.update(f"{path}|{summary.getLength()}|{summary.getFileCount()}|{summary.getDirectoryCount()}|"
-                 f"{status.getModificationTime()}".encode())
-    return h.hexdigest()[:20]
+def folders(spark: SparkSession, root: str) -> list[str]:
+    """Paths of the folders right under ``root``, in order of their names; none if it doesn't exist."""
+    hpath, fs = _fs(spark, root)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().toString() for st in fs.listStatus(hpath) if st.isDirectory())
 
 
-def complete_version(spark: SparkSession, root: str, newest: bool = False) -> str | None:
+def complete_version(spark: SparkSession, root: str, newest: bool = False, tag: str = "") -> str | None:
     """A complete version folder under ``root`` (the first, or with ``newest`` the latest by
-    name, which starts with its creation time), if any."""
-    hpath, fs = _fs(spark, root)
-    if not fs.exists(hpath):
-        return None
-    versions = sorted((st.getPath().toString() for st in fs.listStatus(hpath)
-                       if st.isDirectory() and st.getPath().getName().startswith("v-")), reverse=newest)
-    for v in versions:
-        vpath, _ = _fs(spark, f"{v}/{MARKER}")
+    name, which starts with its creation time) whose name ends with ``tag``, if any."""
+    versions = [v for v in folders(spark, root) if v.rsplit("/", 1)[1].startswith("v-") and v.endswith(tag)]
+    for v in reversed(versions) if newest else versions:
+        vpath, fs = _fs(spark, f"{v}/{MARKER}")
         if fs.exists(vpath):
             return v
     return None
 
 
-def new_version(root: str) -> str:
+def new_version(root: str, tag: str = "") -> str:
     """A fresh version folder name under ``root``; names sort by creation time."""
-    return f"{root.rstrip('/')}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    name = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    return f"{root.rstrip('/')}/{name}-{tag}" if tag else f"{root.rstrip('/')}/{name}"
 
 
 def mark_complete(spark: SparkSession, version: str) -> None:
     touch(spark, f"{version}/{MARKER}")
-
-
-def materialize(spark: SparkSession, name: str, inputs: Sequence[str], build: Callable[[], DataFrame],
-                schema: StructType, cluster_by: Sequence[str], sort_by: Sequence[str] = (),
-                side: Callable[[str], None] | None = None) -> str:
-    """Return the folder of a complete stored copy of ``build()``, writing one if needed.
-
-    Rows are hash-partitioned by ``cluster_by`` and sorted by ``sort_by`` within files, so a
-    symbol's rows sit together in one file, in order, without a folder per symbol. ``side`` may write
-    companion outputs into the version folder before it is marked complete.
-    """
-    root = f"{shared_dir(spark)}/{name}/{fingerprint(spark, *inputs)}"
-    found = complete_version(spark, root)
-    if found:
-        return found
-    version = new_version(root)
-    df = build()
-    (df.select(*[f.name for f in schema.fields]).repartition(*cluster_by)
-     .sortWithinPartitions(*(sort_by or cluster_by)).write.parquet(f"{version}/data"))
-    if side is not None:
-        side(version)
-    mark_complete(spark, version)
-    return version
