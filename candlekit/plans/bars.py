@@ -5,13 +5,13 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlekit import schemas
-from candlekit.operators import features
+from candlekit.operators import features, prepare
 from candlekit.plans.backtests import SIGNALS_SQL, read_signals
-from candlekit.plans.common import BARS_SQL, bars, bars_tag, is_nan_sql
+from candlekit.plans.common import ACCEPTED_SQL, BARS_SQL, TIES_SQL, bars, bars_tag, is_nan_sql
 from candlekit.plans.indicators import FEATURES_OHLC_SQL
 from candlekit.session import home_dir, scratch_path
 from candlekit.sources import landed, runs, sinks
@@ -139,15 +139,40 @@ def bar_revisions(spark: SparkSession, folder: str) -> DataFrame:
     aggregate over (symbol, date) with map-side combining.
     """
     rows = landed.accepted_rows(read_table(spark, folder, "landed_bars"))
-    recency = landed.recency(rows)
-    per_bar = rows.groupBy("symbol", "date").agg(
-        F.count(F.lit(1)).alias("copies"),
-        F.min("close").alias("_lo"), F.max("close").alias("_hi"),
-        F.min_by("close", recency).alias("first_close"),
-        F.max_by("close", recency).alias("final_close"))
-    return (per_bar.where(F.col("_hi") > F.col("_lo"))
-            .select("symbol", "date", "copies", "first_close", "final_close",
-                    (F.col("final_close") - F.col("first_close")).alias("revision")))
+    per_bar = landed.with_first_fetch(rows).where("high_close > low_close")
+    return per_bar.select("symbol", "date", "copies", F.col("first_bar.close").alias("first_close"),
+                          F.col("bar.close").alias("final_close"),
+                          (F.col("bar.close") - F.col("first_bar.close")).alias("revision"))
+
+
+def revision_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Per symbol, how far feature set 1 moves when bars as first fetched take the place of revised ones.
+
+    The features are computed a second time only for symbols with revised bars.
+    """
+    rows = landed.accepted_rows(read_table(spark, folder, "landed_bars"), ["high", "low", "volume"])
+    revised = F.col("bar.close") != F.col("first_bar.close")
+    both = landed.with_first_fetch(rows).withColumn("revised", revised)
+    counts = both.groupBy("symbol").agg(F.count("*").alias("bars"), F.count_if("revised").alias("revised_bars"),
+                                        F.min(F.when(F.col("revised"), F.col("date"))).alias("first_revised"))
+    both = both.withColumn("any", F.max("revised").over(Window.partitionBy("symbol"))).where("any")
+    now = features.features_ohlc(both.select("symbol", "date", "bar.*"))
+    then = features.features_ohlc(both.withColumn("bar", F.when(F.col("revised"), F.col("first_bar")).otherwise(
+        F.col("bar"))).select("symbol", "date", "bar.*"))
+    a, b = now.alias("a"), then.alias("b")
+    same_bar = F.col("a.symbol").eqNullSafe(F.col("b.symbol")) & (F.col("a.date") == F.col("b.date"))
+    moves = a.join(b, same_bar).groupBy(F.col("a.symbol").alias("symbol")).agg(
+        F.count_if(F.col("a.direction") != F.col("b.direction")).alias("direction_flips"),
+        *[F.max(F.abs(F.col(f"a.{c}") - F.col(f"b.{c}"))).alias(f"{c}_move") for c in features.OHLC_INPUTS]).withColumnRenamed(
+        "symbol", "_symbol")
+    return counts.join(moves, F.col("symbol").eqNullSafe(F.col("_symbol")), "left").select(
+        "symbol", "bars", "revised_bars", "first_revised", F.coalesce("direction_flips", F.lit(0)).alias("direction_flips"),
+        *[f"{c}_move" for c in features.OHLC_INPUTS])
+
+
+def missing_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The runs of trading days on which a symbol lacks bars, between its first and its last one."""
+    return prepare.missing_bars(bars(spark, folder, []))
 
 
 def symbol_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,21 +191,25 @@ def symbol_coverage(spark: SparkSession, folder: str) -> DataFrame:
         F.count_if(F.coalesce(outside, F.lit(False))).cast("long").alias("outside_listing"))
 
 
-BAR_REVISIONS_SQL = rf"""WITH a AS (
-  SELECT coalesce(nullif(upper(trim(symbol)), ''),
-                  nullif(upper(regexp_extract(file_name, '.*ticker_(.*)\.csv', 1)), '')) AS symbol,
-         try_cast(left(date, 10) AS DATE) AS date, close, fetched_at, landed_at, run_id
-  FROM landed_bars
-  WHERE try_cast(left(date, 10) AS DATE) IS NOT NULL AND close IS NOT NULL AND NOT {is_nan_sql('close')}),
-f AS (SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at, landed_at, run_id, close) AS up,
+_REVISIONS_SQL = f"""a AS ({ACCEPTED_SQL}),
+f AS (SELECT *, row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at, landed_at, run_id, {TIES_SQL}) AS up,
              row_number() OVER (PARTITION BY symbol, date
-                                ORDER BY fetched_at DESC, landed_at DESC, run_id DESC, close DESC) AS dn
-      FROM a)
+                                ORDER BY fetched_at DESC, landed_at DESC, run_id DESC, {TIES_SQL}) AS dn
+      FROM a)"""
+
+BAR_REVISIONS_SQL = f"""WITH {_REVISIONS_SQL}
 SELECT symbol, date, count(*) AS copies, max(close) FILTER (WHERE up = 1) AS first_close,
        max(close) FILTER (WHERE dn = 1) AS final_close,
        max(close) FILTER (WHERE dn = 1) - max(close) FILTER (WHERE up = 1) AS revision
 FROM f GROUP BY symbol, date HAVING max(close) > min(close)"""
 
+MISSING_BARS_SQL = f"""WITH b AS ({BARS_SQL}), d AS (SELECT date, row_number() OVER (ORDER BY date) AS n FROM (SELECT DISTINCT date FROM b)),
+s AS (SELECT symbol, min(date) AS lo, max(date) AS hi FROM b GROUP BY symbol),
+m AS (SELECT s.symbol, d.date, d.n - row_number() OVER (PARTITION BY s.symbol ORDER BY d.n) AS run
+      FROM s JOIN d ON d.date BETWEEN s.lo AND s.hi
+      WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.symbol IS NOT DISTINCT FROM s.symbol AND b.date = d.date))
+SELECT symbol, min(date) AS gap_start, max(date) AS gap_end, count(*) AS missing_days FROM m GROUP BY symbol, run"""
+
 SYMBOL_COVERAGE_SQL = f"""WITH b AS ({BARS_SQL}),
 m AS (SELECT upper(trim(symbol)) AS symbol, kind, listed_on, delisted_on FROM symbols)
 SELECT b.symbol, min(b.date) AS first_date, max(b.date) AS last_date, count(*) AS bars,

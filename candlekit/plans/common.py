@@ -45,9 +45,7 @@ def is_nan_sql(x: str) -> str:
 
 # Reference SQL (DuckDB) for the clean bars, over a view named landed_bars.
 _NAN_TO_NULL = {c: f"CASE WHEN {is_nan_sql(c)} THEN NULL ELSE {c} END" for c in ("open", "high", "low", "adj_close")}
-BARS_SQL = f"""
-SELECT symbol, date, open, high, low, close, adj_close, volume, run_id, fetched_at
-FROM (
+ACCEPTED_SQL = f"""
   SELECT coalesce(nullif(upper(trim(symbol)), ''),
                   nullif(upper(regexp_extract(file_name, '.*ticker_(.*)\\.csv', 1)), '')) AS symbol,
          try_cast(left(date, 10) AS DATE) AS date,
@@ -59,12 +57,15 @@ FROM (
          volume, run_id, fetched_at, landed_at
   FROM landed_bars
   WHERE try_cast(left(date, 10) AS DATE) IS NOT NULL AND close IS NOT NULL AND NOT {is_nan_sql("close")}
-)
-QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at DESC, landed_at DESC, run_id DESC,
-  (close IS NOT NULL)::INT + (open IS NOT NULL)::INT + (high IS NOT NULL)::INT + (low IS NOT NULL)::INT
+"""
+TIES_SQL = """(close IS NOT NULL)::INT + (open IS NOT NULL)::INT + (high IS NOT NULL)::INT + (low IS NOT NULL)::INT
   + (adj_close IS NOT NULL)::INT + (volume IS NOT NULL)::INT DESC,
   close DESC NULLS LAST, open DESC NULLS LAST, high DESC NULLS LAST, low DESC NULLS LAST,
-  adj_close DESC NULLS LAST, volume DESC NULLS LAST) = 1
+  adj_close DESC NULLS LAST, volume DESC NULLS LAST"""
+BARS_SQL = f"""
+SELECT symbol, date, open, high, low, close, adj_close, volume, run_id, fetched_at
+FROM ({ACCEPTED_SQL})
+QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY fetched_at DESC, landed_at DESC, run_id DESC, {TIES_SQL}) = 1
 """
 
 

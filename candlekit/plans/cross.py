@@ -3,6 +3,8 @@ benchmark pairing and correlation screens, the wide price matrix and its text re
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from candlekit.functions import windows as w
 from candlekit.operators import cross_section as cs, indicators as ind, prepare
 from candlekit.plans.common import BENCHMARK, CUTOFF, bars, with_bars
 from candlekit.session import scratch_path
-from candlekit.sources import sinks, wide
+from candlekit.sources import files, sinks, wide
 from candlekit.tables import read_table
 
 KEY = ["symbol", "date"]
@@ -89,6 +91,23 @@ def correlation_matrix(spark: SparkSession, folder: str, symbols: list[str] | No
     return cs.wide_correlation_matrix(wp, cols, [wide.column_symbol(c) for c in cols], symbols)
 
 
+def correlate_matrix_file(spark: SparkSession, path: str, tickers: Sequence[str] | None = None, k: int = 10,
+                          threshold: float = 0.8) -> DataFrame:
+    """Correlation of the listed tickers' prices in a date-by-ticker text file, by default of the ``k``
+    highest-priced on the latest date that has any price.
+
+    One row per pair of tickers present in the file, ``correlated`` if they reach ``threshold`` either way.
+    """
+    matrix = files.read_wide_file(spark, path)
+    columns = [c for c in matrix.columns if c.startswith(wide.PREFIX)]
+    if tickers is None:
+        prices = wide.read_wide_prices(matrix)
+        latest = prices.agg(F.max("date")).first()[0]
+        tickers = [r.symbol for r in prices.where(F.col("date") == F.lit(latest)).orderBy(F.desc("price"), "symbol").limit(k).collect()]
+    pairs = cs.wide_correlation_matrix(matrix, columns, [wide.column_symbol(c) for c in columns], tickers)
+    return pairs.withColumn("correlated", F.abs("corr") >= threshold)
+
+
 def latest_top_k(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Top ten of the wide matrix on its last date, plus former top-ten members without a value."""
     return cs.latest_top_k(read_wide_prices(spark, folder), k)

@@ -76,15 +76,20 @@ def accepted_rows(landed: DataFrame, columns: Sequence[str] | None = None) -> Da
     return rows.select(*cols)
 
 
-def recency(rows: DataFrame) -> Column:
-    """The order in which copies of a bar count; the greatest wins. See RECENCY and TIE_BREAK."""
+def recency(rows: DataFrame, first: bool = False) -> Column:
+    """The order in which copies of a bar count; the greatest wins. See RECENCY and TIE_BREAK.
+
+    With ``first``, earlier fetches are greater; full ties are still broken alike.
+    """
     ties = [c for c in TIE_BREAK if c in rows.columns]
     filled = sum((F.col(c).isNotNull().cast("int") for c in ties), F.lit(0))
-    return F.struct(*[F.col(c) for c in RECENCY], filled, *[F.col(c) for c in ties])
+    keys = [F.bitwise_not(F.col(c) if c == "run_id" else F.unix_micros(c)) if first else F.col(c) for c in RECENCY]
+    return F.struct(*keys, filled, *[F.col(c) for c in ties])
 
 
-def latest_per_bar(rows: DataFrame) -> DataFrame:
-    """Keep the most recent copy of each (symbol, date); all other columns come from that copy.
+def latest_per_bar(rows: DataFrame, first: bool = False) -> DataFrame:
+    """Keep the most recent copy of each (symbol, date), or with ``first`` the earliest; all other
+    columns come from that copy.
 
     A hash aggregate with ``max_by`` on a struct key: it combines map-side before the
     shuffle, so a ticker re-fetched by every run (the benchmark index) shrinks to one row
@@ -93,10 +98,19 @@ def latest_per_bar(rows: DataFrame) -> DataFrame:
     """
     others = [c for c in rows.columns if c not in ("symbol", "date")]
     values = F.struct(*[F.col(c) for c in others])
-    best = rows.groupBy("symbol", "date").agg(F.max_by(values, recency(rows)).alias("_bar"))
+    best = rows.groupBy("symbol", "date").agg(F.max_by(values, recency(rows, first)).alias("_bar"))
     return best.select("symbol", "date", *[F.col(f"_bar.{c}").alias(c) for c in others])
 
 
+def with_first_fetch(rows: DataFrame) -> DataFrame:
+    """Each bar as it is now (``bar``) and as it was first fetched (``first_bar``), with the number of copies."""
+    values = F.struct(*[F.col(c) for c in rows.columns if c not in ("symbol", "date")])
+    return rows.groupBy("symbol", "date").agg(F.max_by(values, recency(rows)).alias("bar"),
+                                              F.max_by(values, recency(rows, True)).alias("first_bar"),
+                                              F.count("*").alias("copies"), F.min("close").alias("low_close"),
+                                              F.max("close").alias("high_close"))
+
+
 def ingest_bars(landed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """The clean daily bars: one row per (symbol, date), latest fetch winning.
 
