@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import hashlib
 import random
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from candlekit.operators import features as feat, forecasts as fc, labels, models as mdl
 from candlekit.plans.common import CUTOFF, bars, bars_tag
 from candlekit.plans.training import scaled_closes
-from candlekit.session import home_dir, scratch_path
+from candlekit.session import exists, home_dir, scratch_path
 from candlekit.sources import store
 
 OHLC = feat.OHLC_INPUTS
@@ -51,24 +52,32 @@ def stored_model(spark: SparkSession, folder: str, name: str, fit: Callable[[Spa
     return PipelineModel.load(path) if path else fit(spark, folder)
 
 
-def forest_rows(bars_df: DataFrame, cutoff: str = CUTOFF, folds: int = 0) -> DataFrame:
-    """Feature set 1 with the next-day label, split by date, symbol-scale inputs scaled per
-    symbol on train rows, incomplete rows dropped. With ``folds`` > 0 the train rows also get
-    stratified, unshuffled cross-validation folds, assigned before incomplete rows are dropped."""
-    df = feat.features_ohlc(bars_df)
-    df = labels.direction_binary(df).withColumnRenamed("direction_next_day", "label")
+def labelled_features(bars_df: DataFrame) -> DataFrame:
+    """Feature set 1 with the next-day direction as ``label``."""
+    return labels.direction_binary(feat.features_ohlc(bars_df)).withColumnRenamed("direction_next_day", "label")
+
+
+def split_and_scale(df: DataFrame, cutoff: str = CUTOFF, folds: int = 0, scaled: Sequence[str] = mdl.PER_SYMBOL_SCALED) -> DataFrame:
+    """``labelled_features`` split by date, symbol-scale inputs scaled per symbol on train rows,
+    incomplete rows dropped. With ``folds`` > 0 only train rows come, with stratified, unshuffled
+    cross-validation folds, assigned before incomplete rows are dropped."""
     df = labels.split_by_date(df, cutoff)
     extra = []
     if folds:
         df = df.where((F.col("split") == "train") & F.col("label").isNotNull())
         df = labels.assign_folds(df, folds, label="label")
         extra = ["fold"]
-    df = mdl.scale_per_symbol(df, mdl.PER_SYMBOL_SCALED)
+    df = mdl.scale_per_symbol(df, scaled)
     df = mdl.complete_rows(df, [*OHLC, "label"])
     return df.select("symbol", "date", "close", "split", *OHLC, "label", *extra,
                      mdl.binary_index("label").alias("label_index"))
 
 
+def forest_rows(bars_df: DataFrame, cutoff: str = CUTOFF, folds: int = 0) -> DataFrame:
+    """The rows that the up/down forest is fitted and tested on; see ``split_and_scale``."""
+    return split_and_scale(labelled_features(bars_df), cutoff, folds)
+
+
 def ternary_rows(bars_df: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     """Feature set 2 with the next-day class as label, split and prepared like ``forest_rows``."""
     df = feat.features_close(bars_df)
@@ -228,6 +237,16 @@ def _forest_for(candidate: dict, inputs) -> "mdl.Pipeline":
                                min_leaf=int(candidate["min_leaf"]))
 
 
+def cross_validated(data: DataFrame, candidate: dict, folds: int = 3, inputs=OHLC) -> float:
+    """Mean accuracy on each held-out fold of a forest fitted on the others; one number per fit reaches the driver."""
+    accs = []
+    for k in range(folds):
+        model = _forest_for(candidate, inputs).fit(data.where(F.col("fold") != k))
+        held = mdl.score_binary(model, data.where(F.col("fold") == k))
+        accs.append(held.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0])
+    return float(sum(accs) / len(accs))
+
+
 def search_forest(rows: DataFrame, candidates: list[dict], folds: int = 3, parallelism: int = 4,
                   inputs=OHLC) -> tuple[DataFrame, PipelineModel]:
     """Cross-validated accuracy of each candidate (train on the other folds, score the held-out
@@ -240,12 +259,7 @@ def search_forest(rows: DataFrame, candidates: list[dict], folds: int = 3, paral
     data = mdl.spread(rows).persist()
 
     def evaluate(candidate: dict) -> dict:
-        accs = []
-        for k in range(folds):
-            model = _forest_for(candidate, inputs).fit(data.where(F.col("fold") != k))
-            held = mdl.score_binary(model, data.where(F.col("fold") == k))
-            accs.append(held.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0])
-        return {**candidate, "cv_accuracy": float(sum(accs) / len(accs))}
+        return {**candidate, "cv_accuracy": cross_validated(data, candidate, folds, inputs)}
 
     from concurrent.futures import ThreadPoolExecutor
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -268,3 +282,52 @@ def tune_forest(spark: SparkSession, folder: str, n_iter: int = 100, seed: int =
     table, refit = search_forest(rows, draw_candidates(n_iter, seed))
     save_model(spark, refit, folder, "forest_tuned")
     return table
+
+
+SCORES = ("candidate int, trees int, max_features string, max_depth int, min_split int, min_leaf int, bootstrap boolean, "
+          "trees_fitted long, round int, cv_accuracy double")
+
+
+def next_round(candidates: list[dict], scored: set[int], budget: int, folds: int = 3) -> list[dict]:
+    """The further candidates, in number order, whose trees fit the budget together; at least one."""
+    left = [c for c in candidates if c["candidate"] not in scored]
+    costs = accumulate(folds * c["trees"] for c in left)
+    return [c for i, (c, cost) in enumerate(zip(left, costs)) if i == 0 or cost <= budget]
+
+
+def search_round(rows: DataFrame, log: str, candidates: list[dict], budget: int, folds: int = 3) -> DataFrame | None:
+    """Score one more round of candidates; returns the score log once all are scored, else None.
+
+    Each score is added to the table at ``log`` as soon as it is known, so a stopped round loses none, and
+    the next call, also in a later application, goes on behind them.
+    """
+    spark = rows.sparkSession
+
+    def known() -> DataFrame:
+        return spark.read.schema(SCORES).parquet(log) if exists(spark, log) else spark.createDataFrame([], SCORES)
+
+    last, scored = known().agg(F.coalesce(F.max("round"), F.lit(0)), F.collect_set("candidate")).first()
+    wanted = next_round(candidates, set(scored), budget, folds)
+    if wanted:
+        data = mdl.spread(rows).persist()
+        for c in wanted:
+            row = {**c, "trees_fitted": folds * c["trees"], "round": last + 1, "cv_accuracy": cross_validated(data, c, folds)}
+            spark.createDataFrame([row], SCORES).coalesce(1).write.mode("append").parquet(log)
+        data.unpersist()
+    return known().dropDuplicates(["candidate"]) if len(wanted) + len(scored) >= len(candidates) else None
+
+
+def tune_forest_budget(spark: SparkSession, folder: str, budget: int = 50_000, candidates: list[dict] | None = None) -> DataFrame:
+    """The forest search in rounds of at most ``budget`` trees, resumed from stored scores until every
+    candidate has one; the best, ties to the lower number, is refitted on all train rows and stored."""
+    candidates = candidates or [{**c, "candidate": c["candidate"] + 1} for c in draw_candidates()]
+    rows = staged(forest_rows(bars(spark, folder, ["high", "low", "volume"]), folds=3), "search_rows")
+    settings = hashlib.sha1(repr(candidates).encode()).hexdigest()[:16]
+    log = f"{model_root(spark, folder, 'forest_search')}/{bars_tag(spark, folder)}-{settings}"
+    while (scores := search_round(rows, log, candidates, budget)) is None:
+        pass
+    best = scores.orderBy(F.desc("cv_accuracy"), "candidate").first().asDict()
+    name = f"forest_best-{settings}"
+    if stored_model_path(spark, folder, name) is None:
+        save_model(spark, _forest_for(best, OHLC).fit(mdl.spread(rows)), folder, name)
+    return scores.withColumn("is_best", F.col("candidate") == best["candidate"])
