@@ -4,17 +4,18 @@ copies of bars, signals and features."""
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlekit import schemas
-from candlekit.operators import features, prepare
+from candlekit.operators import features, history, prepare
 from candlekit.plans.backtests import SIGNALS_SQL, read_signals
 from candlekit.plans.common import ACCEPTED_SQL, BARS_SQL, TIES_SQL, bars, bars_tag, is_nan_sql
 from candlekit.plans.indicators import FEATURES_OHLC_SQL
 from candlekit.session import home_dir, scratch_path
-from candlekit.sources import landed, runs, sinks
+from candlekit.sources import files, landed, runs, sinks
 from candlekit.tables import read_table
 
 STORED_BAR_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "adj_close", "volume"]
@@ -175,6 +176,37 @@ def missing_bars(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.missing_bars(bars(spark, folder, []))
 
 
+def weekly_monthly_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly and monthly candles built from the daily bars."""
+    clean = prepare.clean_prices(bars(spark, folder), "ohlcv")
+    return prepare.resample(clean, clean.agg(F.max("date")).first()[0])
+
+
+def bar_history_job(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """Every version that each bar has had; the written table serves ``history.known_at``."""
+    target = target or scratch_path(spark, "bar_history")
+    history.bar_history(landed.accepted_rows(read_table(spark, folder, "landed_bars"))).write.parquet(target)
+    return spark.read.parquet(target).select("symbol", "date", "version", "known_from", "known_to", *landed.BAR_COLUMNS[2:])
+
+
+def total_return_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily returns with dividends from adjusted closes that were fetched at different times."""
+    rows = landed.accepted_rows(read_table(spark, folder, "landed_bars"), ["adj_close"], extra=["file_name"])
+    return history.total_returns(bars(spark, folder, []), rows)
+
+
+def load_price_files(spark: SparkSession, paths: Sequence[str], target: str | None = None) -> DataFrame:
+    """One clean bars table from folders of candle text files, whatever the layout of each file.
+
+    Rejected lines are written to the quarantine with a reason.
+    """
+    target = target or scratch_path(spark, "price_files")
+    lines = prepare.union_prices(*[files.read_candle_files(spark, p) for p in paths])
+    landed.rejected_rows(lines).write.parquet(f"{target}/quarantine")
+    landed.ingest_bars(lines).write.parquet(f"{target}/bars")
+    return spark.read.schema(schemas.BARS).parquet(f"{target}/bars")
+
+
 def symbol_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per symbol in the bars: first and last date, bar count, whether the symbol master knows
     it, and how many bars fall outside its listing period."""
@@ -210,6 +242,14 @@ m AS (SELECT s.symbol, d.date, d.n - row_number() OVER (PARTITION BY s.symbol OR
       WHERE NOT EXISTS (SELECT 1 FROM b WHERE b.symbol IS NOT DISTINCT FROM s.symbol AND b.date = d.date))
 SELECT symbol, min(date) AS gap_start, max(date) AS gap_end, count(*) AS missing_days FROM m GROUP BY symbol, run"""
 
+WEEKLY_MONTHLY_BARS_SQL = f"""WITH b AS ({BARS_SQL}),
+p AS (SELECT *, 'week' AS period, CAST(date_trunc('week', date) AS DATE) AS start FROM b
+      UNION ALL SELECT *, 'month', CAST(date_trunc('month', date) AS DATE) FROM b)
+SELECT symbol, period, start, arg_min(open, date) FILTER (WHERE open IS NOT NULL) AS open, max(high) AS high, min(low) AS low,
+       arg_max(close, date) AS close, CAST(sum(volume) AS BIGINT) AS volume, count(*) AS bars,
+       CASE period WHEN 'week' THEN start + 6 ELSE last_day(start) END < (SELECT max(date) FROM b) AS complete
+FROM p GROUP BY symbol, period, start"""
+
 SYMBOL_COVERAGE_SQL = f"""WITH b AS ({BARS_SQL}),
 m AS (SELECT upper(trim(symbol)) AS symbol, kind, listed_on, delisted_on FROM symbols)
 SELECT b.symbol, min(b.date) AS first_date, max(b.date) AS last_date, count(*) AS bars,

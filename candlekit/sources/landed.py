@@ -61,18 +61,19 @@ def annotate(landed: DataFrame) -> DataFrame:
     )
 
 
-def accepted_rows(landed: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def accepted_rows(landed: DataFrame, columns: Sequence[str] | None = None, extra: Sequence[str] = ()) -> DataFrame:
     """Landed rows that pass validation, in bar columns plus the recency keys.
 
     ``columns`` limits the value columns carried along (symbol, date, close and the recency
-    keys always come), so the Parquet scan reads only what the caller needs.
+    keys always come), so the Parquet scan reads only what the caller needs. ``extra`` names
+    further landed columns to keep.
     """
     wanted = BAR_COLUMNS[2:] if columns is None else [c for c in BAR_COLUMNS[2:] if c in set(columns) | {"close"}]
     rows = annotate(landed).where(F.col("reason").isNull())
     cols = [F.col("clean_symbol").alias("symbol"), F.col("day").alias("date")]
     for c in wanted:
         cols.append(nan_to_null(F.col(c)).alias(c) if c in PRICE_COLUMNS else F.col(c))
-    cols += [F.col(c) for c in RECENCY if c not in wanted]
+    cols += [F.col(c) for c in (*RECENCY, *extra) if c not in wanted]
     return rows.select(*cols)
 
 
