@@ -36,11 +36,15 @@ NAMES = frozenset("ad ads advert advertisement advertising banner breadcrumb bre
                   "related replies share sharing sidebar social sponsor sponsored subscribe widget".split())
 CLOSES_P = frozenset("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main menu "
                      "nav ol p pre section table ul".split())
-#: Class names such as "no-sidebar" describe a page's layout, not the part that bears them.
-_LAYOUT = re.compile(r"(?<![a-z])(?:no|without|hide|has|with)[-_]+[a-z]+")
+#: Class names such as "no-sidebar" describe a page's layout, and "related-work" is a section of an article.
+_LAYOUT = re.compile(r"(?<![a-z])(?:(?:no|without|hide|has|with)[-_]+[a-z]+|related[-_]+work\b)")
+#: Deeper elements become siblings, as in browsers, so that no page is too deep to walk through.
+DEEPEST = 150
 _SAME_ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
               "th": {"td", "th"}, "option": {"option"}}
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+#: A quote that never closes is an ordinary character. Groups are possessive, so no character is tried twice.
+_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+'|[\"'])*+)(?:>|\Z)"
+                    r"|<[!?][^>]*+(?:>|\Z)", re.S)
 _ATTRIBUTE = re.compile(r"\b(class|id|role|hidden)\b(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s\"'>]+))?", re.I)
 #: Below a node with more children than this, siblings with equal labels are one slot wherever they stand.
 MANY_CHILDREN = 40
@@ -75,8 +79,10 @@ def _element(tag: str, attributes: str, in_article: bool) -> Node:
                 aside |= value in ROLES
             else:
                 names = names or re.sub(r"\d+", "0", value)
-                named |= tag not in ("html", "body", "article", "main") and not NAMES.isdisjoint(
-                    re.split(r"[^a-z]+", _LAYOUT.sub(" ", value)))
+                words = set(re.split(r"[^a-z]+", _LAYOUT.sub(" ", value)))
+                if in_article:  # an article's own header holds its title
+                    words.discard("header")
+                named |= tag not in ("html", "body", "article", "main") and not NAMES.isdisjoint(words)
     return Node(tag, f"{tag}.{names}" if names else tag, APART if aside else NAMED if named else 0)
 
 
@@ -84,6 +90,7 @@ def parse(html: str) -> Node:
     """A tolerant DOM tree; comments are left out, raw elements keep no content."""
     root = Node("html", "html", 0)
     stack, at, end = [root], 0, len(html)
+    deep: list[str] = []  # open elements below the deepest level
     while at < end:
         m = _TOKEN.search(html, at)
         if m is None:
@@ -96,9 +103,14 @@ def parse(html: str) -> Node:
         if not tag or tag == "html":
             continue
         if m.group(1):
+            if tag in deep[-DEEPEST:]:
+                while deep.pop() != tag:
+                    pass
+                continue
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i].tag == tag:
                     del stack[i:]
+                    deep.clear()
                     break
                 if stack[i].tag in ("article", "main", "body", "td", "table") and tag in INLINE | {"p", "li"}:
                     break
@@ -117,7 +129,10 @@ def parse(html: str) -> Node:
             close = re.compile(f"</{re.escape(tag)}\\s*>", re.I).search(html, at)
             at = close.end() if close else end
         elif tag not in VOID and not m.group(3).rstrip().endswith("/"):
-            stack.append(node)
+            if len(stack) < DEEPEST:
+                stack.append(node)
+            else:
+                deep.append(tag)
     return root
 
 

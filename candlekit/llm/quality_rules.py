@@ -168,7 +168,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     stats = stored(rule_statistics(docs), "statistics").withColumn("base_failed", F.expr(
         f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"))
-    sample = stats.where(~F.col("base_failed")).orderBy(F.xxhash64("doc_id"), *FEATURES).limit(FIT_ROWS)
+    passed = stats.where(~F.col("base_failed"))
+    # Twice the rows needed have a hash this low; without the limit, every task would send its own first ones.
+    low = -(1 << 63) + int(min(1.0, 2 * FIT_ROWS / max(passed.count(), 1)) * ((1 << 64) - 1))
+    sample = passed.where(F.xxhash64("doc_id") <= F.lit(min(low, (1 << 63) - 1))).orderBy(F.xxhash64("doc_id"), *FEATURES).limit(FIT_ROWS)
     forest = IsolationForest(np.array(sample.select(*FEATURES).collect(), float).reshape(-1, len(FEATURES)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ SEPARATORS = b" \t\n\x0b\x0c\r"
 #: The same definition as a regular expression for Java and Python.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 #: Texts are handled in slices of about this many bytes, which bounds a worker's memory.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 
 _IS_SPACE = np.zeros(256, bool)
 _IS_SPACE[list(SEPARATORS)] = True
