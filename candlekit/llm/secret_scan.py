@@ -1,12 +1,15 @@
 """Secrets in texts: fixed patterns, and other strings that pass tests of randomness.
 
 Keys and passwords that no pattern names are recognised by looking random. Every long unbroken
-string with letters and digits gets an alphabet inferred from its characters, and three tests
-ask whether it could be drawn evenly from that alphabet: chi-squared on character classes, the
-number of runs above and below the middle, and the correlation of neighbours. Ordinary strings
-(names, paths, numbered identifiers) fail at least one of them. Over all strings of a length
-class, the Benjamini-Hochberg rule picks the failures at a stated false-discovery rate; the
-rest are reported as ``random`` spans.
+string gets an alphabet inferred from its characters, and three tests ask whether it could be
+drawn evenly from that alphabet: chi-squared on character classes, the number of runs above and
+below the middle, and the correlation of neighbours. Short names and paths can pass all three, so
+each string that does is weighed: how many times likelier is it as a random draw than as words
+glued together, by the order of its kinds of characters and its letters? For ordinary strings that
+ratio exceeds x with a chance of at most 1/x. Within each length class, the Benjamini-Hochberg
+rule for such ratios picks the ``random`` spans, of which a stated share at most is ordinary.
+
+A string of letters of one case is never picked: nothing tells a short one from a word.
 """
 
 from __future__ import annotations
@@ -34,9 +37,19 @@ ALPHABETS = {"hex": "0123456789abcdef", "HEX": "0123456789ABCDEF", "base32": "AB
              "base36": "0123456789abcdefghijklmnopqrstuvwxyz",
              "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-"}
 _SETS = {name: set(alphabet) for name, alphabet in ALPHABETS.items()}
-#: False-discovery rate for calling a string ordinary, and bins of its p-value histogram.
-ORDINARY_RATE = 0.05
-BINS = 200
+#: The share of picked strings that may be ordinary, and the p-value under which a string isn't random.
+FALSE_RATE = 0.05
+LEAST_P = 0.001
+#: Weights are counted by steps of a quarter of their natural logarithm, up to this step.
+STEPS_PER_UNIT, TOP_STEP = 4, 400
+
+#: In words glued together: chances of the next lower-case letter, capital, digit and mark after each of them.
+_FOLLOWS = np.array([[0.80, 0.12, 0.04, 0.04], [0.80, 0.15, 0.03, 0.02], [0.20, 0.20, 0.50, 0.10], [0.60, 0.20, 0.15, 0.05]])
+_FIRST = np.array([0.55, 0.30, 0.10, 0.05])
+#: Per cent of each letter from a to z in English text.
+_LETTERS = np.array([8.2, 1.5, 2.8, 4.3, 12.7, 2.2, 2.0, 6.1, 7.0, 0.15, 0.77, 4.0, 2.4, 6.7, 7.5, 1.9, 0.1, 6.0, 6.3, 9.1,
+                     2.8, 0.98, 2.4, 0.15, 2.0, 0.07])
+_LETTERS = 0.8 * _LETTERS / _LETTERS.sum() + 0.2 / 26  # other languages and abbreviations
 
 
 def _chi_squared_tail(x: float, degrees: int) -> float:
@@ -81,6 +94,22 @@ def randomness(string: str) -> float:
     return min(1.0, 3 * min(p_even, p_runs, p_serial))
 
 
+def weight(string: str) -> float:
+    """Natural logarithm of how many times likelier a random draw gives ``string`` than glued words do."""
+    string = string.rstrip("=")
+    name = next((n for n, s in _SETS.items() if s.issuperset(string)), "base64")
+    kinds = np.array([0 if c.islower() else 1 if c.isupper() else 2 if c.isdigit() else 3 for c in string])
+    if kinds.max() < 2 and kinds.min() == kinds.max():
+        return -1.0
+    letters = np.array([ord(c) - 97 for c in string.lower() if c.isalpha()], np.int64)
+    marks = int((kinds == 3).sum())
+    glued = np.log(_FIRST[kinds[0]]) + np.log(_FOLLOWS[kinds[:-1], kinds[1:]]).sum() + np.log(_LETTERS[letters]).sum() - (
+        int((kinds == 2).sum()) * np.log(10) + marks * np.log(4))
+    # a draw from base64 knows two marks: + and / or - and _
+    size = 64 if name == "base64" else len(ALPHABETS[name])
+    return float(-len(string) * np.log(size) - glued)
+
+
 def length_class(n: int) -> int:
     """Strings are compared with those of a like length: 20-31, 32-47, 48-95, 96 and more."""
     return int(np.searchsorted([32, 48, 96], n, "right"))
@@ -98,19 +127,18 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 
 
 def candidates(text: str, taken: list[tuple[int, int, int]]) -> list[tuple[int, int, float]]:
-    """(start, end, p-value) of long strings with letters and digits outside ``taken``."""
+    """(start, end, weight) of long strings with letters outside ``taken``; -1 where a test fails."""
     found = []
     for m in _CANDIDATE.finditer(text):
         s = m.group()
-        digits = sum(map(str.isdigit, s))
-        if 0 < digits < len(s.rstrip("=")) and any(map(str.isalpha, s)) and not any(
-                a < m.end() and m.start() < b for a, b, _ in taken):
-            found.append((m.start(), m.end(), randomness(s)))
+        if any(map(str.isalpha, s)) and not any(a < m.end() and m.start() < b for a, b, _ in taken):
+            likelier = weight(s)
+            found.append((m.start(), m.end(), likelier if likelier > 0 and randomness(s) >= LEAST_P else -1.0))
     return found
 
 
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.int32())])
-_GUESS = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("class", pa.int32()), ("bin", pa.int32())])
+_GUESS = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("class", pa.int32()), ("step", pa.int32())])
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -120,24 +148,25 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             text = text.as_py() or ""
             base = base_spans(text)
             spans.append([{"start": a, "end": b, "kind": k} for a, b, k in base])
-            guesses.append([{"start": a, "end": b, "class": length_class(b - a), "bin": min(int(p * BINS), BINS - 1)}
-                            for a, b, p in candidates(text, base)])
+            guesses.append([{"start": a, "end": b, "class": length_class(b - a),
+                             "step": min(int(max(x, 0.0) * STEPS_PER_UNIT), TOP_STEP)} for a, b, x in candidates(text, base)])
         yield pa.record_batch([batch.column(0), pa.array(spans, pa.list_(_SPAN)), pa.array(guesses, pa.list_(_GUESS))],
                               names=["doc_id", "spans", "guesses"])
 
 
-def ordinary_bins(counts: dict[tuple[int, int], int]) -> dict[int, int]:
-    """For each length class, how many of the lowest p-value bins hold ordinary strings.
+def least_steps(counts: dict[tuple[int, int], int]) -> dict[int, int]:
+    """For each length class, the least step of weight that makes a string a secret.
 
-    The Benjamini-Hochberg rule on a histogram: the highest bin whose upper edge is at most the
-    rate times the share of strings up to it. Bin 0 always counts as ordinary.
+    Of ``n`` strings, the ``k`` heaviest are picked if each is at least ``n / (rate * k)`` times likelier
+    as a random draw; that holds the expected share of ordinary ones among them under the rate.
     """
     limits = {}
     for c in {c for c, _ in counts}:
-        own = np.array([counts.get((c, b), 0) for b in range(BINS)])
-        share = own.cumsum() / own.sum()
-        passed = np.flatnonzero((np.arange(BINS) + 1) / BINS <= ORDINARY_RATE * share)
-        limits[c] = int(passed[-1]) + 1 if len(passed) else 1
+        own = np.array([counts.get((c, step), 0) for step in range(TOP_STEP + 1)])
+        heavier = own[::-1].cumsum()[::-1]
+        needed = np.log(own.sum() / (FALSE_RATE * np.maximum(heavier, 1)))
+        passed = np.flatnonzero((np.arange(TOP_STEP + 1) / STEPS_PER_UNIT >= needed) & (heavier > 0))
+        limits[c] = int(passed[0]) if len(passed) else TOP_STEP + 1
     return limits
 
 
@@ -150,12 +179,12 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """
     found = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         _scan, "doc_id long, spans array<struct<start:long,end:long,kind:int>>, "
-               "guesses array<struct<start:long,end:long,class:int,bin:int>>"), "secrets")
-    tally = found.select(F.explode("guesses").alias("g")).groupBy("g.class", "g.bin").count().collect()
-    limits = ordinary_bins({(r["class"], r["bin"]): r["count"] for r in tally})
+               "guesses array<struct<start:long,end:long,class:int,step:int>>"), "secrets")
+    tally = found.select(F.explode("guesses").alias("g")).groupBy("g.class", "g.step").count().collect()
+    limits = least_steps({(r["class"], r["step"]): r["count"] for r in tally})
     limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair]) if limits else F.create_map(
         F.lit(0), F.lit(1))
-    secret = F.transform(F.filter("guesses", lambda g: g["bin"] >= limit[g["class"]]), lambda g: F.struct(
+    secret = F.transform(F.filter("guesses", lambda g: g["step"] >= limit[g["class"]]), lambda g: F.struct(
         g["start"].alias("start"), g["end"].alias("end"), F.lit(3).alias("kind")))
     ordered = F.transform(F.array_sort(F.transform(F.concat("spans", secret), lambda s: F.struct(
         s["start"].alias("start"), s["kind"].alias("kind"), s["end"].alias("end")))), lambda s: F.struct(
