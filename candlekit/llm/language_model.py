@@ -1,14 +1,15 @@
 """Scores texts with a probabilistic suffix tree learned from the corpus itself.
 
 A text is read as symbols: the bytes of its words (A-Z lower-cased), one space before each word
-and an end mark. The tree holds contexts of zero to six symbols that make up a stated share of
-the corpus. A context gets a next-symbol distribution of its own where that differs from its
-parent's (the context without its first symbol) by more than it costs to store; every distribution
-is smoothed with its parent's. A symbol is scored by the longest context that ends right before it.
-
-Contexts that are frequent enough have frequent prefixes and suffixes, so they are the states of an
-automaton: a state and a symbol lead to the next state. Its size depends on the stated share, not
-on the corpus, so it can be sent to every worker. Word counts grow with the corpus and are joined.
+and an end mark. The tree holds every context of one to six symbols that occurs ``LEAST_COUNT``
+times or more and whose next-symbol distribution differs from its parent's (the context without its
+first symbol) by more than it costs to store. Each distribution is smoothed with its parent's. A
+symbol is scored by the longest context of the tree that ends right before it.
+
+The tree grows with the corpus, so it stays in Spark: a table with one row for each distinct run of
+six symbols and the next one, and the probability that its longest context gives. The most frequent
+runs are sent to the workers, up to a fixed number; the others are joined. Words are counted and
+looked up in the same way.
 """
 
 from __future__ import annotations
@@ -17,22 +18,22 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlekit.llm import words
 from candlekit.llm.storage import stored
 
-#: Longest context in symbols, and the least share of all symbols that a context must precede.
+#: Longest context in symbols, and how often a context must occur to have a distribution of its own.
 DEPTH = 6
-LEAST_SHARE = 2e-5
+LEAST_COUNT = 10
+#: Most runs of symbols that are looked up in the worker; the others are joined.
+SENT_RUNS = 1 << 21
 #: Words with at least this share of all tokens are looked up in the worker; there are at most 2**17.
 FREQUENT_SHARE = 2.0 ** -17
-#: Texts are walked in strips of this many symbols at the same time.
-STRIP = 512
 #: Distinct keys that a worker gathers before it passes them on.
 HELD_KEYS = 1_500_000
-END = 0
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -81,108 +82,120 @@ def _tally(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarr
     return keys[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
+def _packed(stream: np.ndarray) -> np.ndarray:
+    """Every run of ``DEPTH`` + 1 symbols as one number, the last symbol in the lowest byte."""
+    n = len(stream) - DEPTH
+    out = np.zeros(n, np.uint64)
+    for k in range(DEPTH + 1):
+        out = out << np.uint64(8) | stream[k:n + k]
+    return out
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of words (kind 0) and of symbols with their contexts (kind 1)."""
-    def rows(held: dict[int, list]) -> Iterator[pa.RecordBatch]:
-        for kind, parts in held.items():
+    """Partial counts of words (kind 0) and of runs of symbols (kind 1) in (text, learn).
+
+    ``n`` counts what is learned from, ``uses`` everything; words are counted only to learn.
+    """
+    def rows(held: dict[tuple[int, bool], list]) -> Iterator[pa.RecordBatch]:
+        for (kind, learn), parts in held.items():
             if parts:
                 keys, counts = _tally(np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts]))
                 for s in range(0, len(keys), 1 << 16):
-                    part = keys[s:s + (1 << 16)]
+                    part, uses = keys[s:s + (1 << 16)], counts[s:s + (1 << 16)].astype(np.int64)
                     yield pa.record_batch([pa.array(np.full(len(part), kind, np.int32)), pa.array(part.view(np.int64)),
-                                           pa.array(counts[s:s + (1 << 16)].astype(np.int64))], names=["kind", "key", "n"])
+                                           pa.array(uses * learn), pa.array(uses)], names=["kind", "key", "n", "uses"])
+
+    def empty() -> dict[tuple[int, bool], list]:
+        return {(0, True): [], (1, True): [], (1, False): []}
 
-    held, size = {0: [], 1: []}, 0
+    held, size = empty(), 0
     for batch in batches:
-        for _, _, texts in words.slices(batch.column(0)):
-            w = words.Words(texts, lower=True)
-            stream, at = symbols(texts, w)
-            packed = np.zeros(len(stream) - DEPTH, np.uint64)
-            for k in range(DEPTH + 1):
-                packed = packed << np.uint64(8) | stream[k:len(stream) - DEPTH + k]
-            held[0].append(_tally(w.hashes))
-            held[1].append(_tally(packed[_real(at)[DEPTH:]]))
-            size += len(held[0][-1][0]) + len(held[1][-1][0])
-            if size > HELD_KEYS:
-                yield from rows(held)
-                held, size = {0: [], 1: []}, 0
+        for learn in (True, False):
+            for _, _, texts in words.slices(batch.column(0).filter(pc.equal(batch.column(1), learn))):
+                w = words.Words(texts, lower=True)
+                stream, at = symbols(texts, w)
+                held[1, learn].append(_tally(_packed(stream)[_real(at)[DEPTH:]]))
+                size += len(held[1, learn][-1][0])
+                if learn:
+                    held[0, True].append(_tally(w.hashes))
+                    size += len(held[0, True][-1][0])
+                if size > HELD_KEYS:
+                    yield from rows(held)
+                    held, size = empty(), 0
     yield from rows(held)
 
 
-class SuffixTree:
-    """The automaton: next state and log10 probability for every state and symbol class."""
-
-    def __init__(self, contexts: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
-        """``contexts[k]``: contexts of k symbols (packed), the symbol that follows, and its count."""
-        seen = np.unique(contexts[0][1]) if len(contexts[0][1]) else np.zeros(0, np.int64)
-        self.code = np.full(256, len(seen), np.int64)
-        self.code[seen] = np.arange(len(seen))
-        width = len(seen) + 1
-        uniform = np.full(width, 1 / 256)
-        total = max(1, int(contexts[0][2].sum()))
-        names, self.next, logs, offset = [], [], [], 0
-        for k, (context, symbol, n) in enumerate(contexts):
-            own = np.unique(context) if k else np.zeros(1, np.int64)
-            counts = np.zeros((len(own), width))
-            np.add.at(counts, (np.searchsorted(own, context), self.code[symbol]), n)
-            if k:
-                parent = probability[np.searchsorted(names[-1], own & ((1 << 8 * (k - 1)) - 1))]
-            else:
-                parent = uniform[None]
-            kinds = (counts > 0).sum(1, keepdims=True)
-            sums = counts.sum(1, keepdims=True)
-            smooth = (counts + kinds * parent) / np.maximum(sums + kinds, 1)
-            gain = (counts * np.log(np.maximum(smooth, 1e-300) / parent)).sum(1)
-            differs = (gain > 0.5 * kinds[:, 0] * np.log(total)) if k else sums[:, 0] > 0
-            probability = np.where(differs[:, None], smooth, parent)
-            names.append(own)
-            logs.append(np.log10(probability))
-        starts = np.cumsum([0, *map(len, names)])
-        self.logs = np.concatenate(logs).astype(np.float32)
-        self.next = np.zeros(self.logs.shape, np.int32)
-        for k, own in enumerate(names):
-            for symbol in seen:
-                grown = own << 8 | int(symbol)
-                state = np.zeros(len(own), np.int64)
-                for length in range(1, min(k + 1, len(names) - 1) + 1):
-                    tail = grown & ((1 << 8 * length) - 1)
-                    i = np.minimum(np.searchsorted(names[length], tail), max(len(names[length]) - 1, 0))
-                    if len(names[length]):
-                        state = np.where(names[length][i] == tail, starts[length] + i, state)
-                self.next[starts[k]:starts[k + 1], self.code[symbol]] = state
-
-    def score(self, stream: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """log10 probability of each text of ``symbols``."""
-        width = self.logs.shape[1]
-        strips = -(-len(stream) // STRIP)
-        codes = np.full(DEPTH + strips * STRIP, self.code[END])
-        codes[DEPTH:DEPTH + len(stream)] = self.code[stream]
-        grid = np.lib.stride_tricks.as_strided(codes, (strips, STRIP + DEPTH), (codes.strides[0] * STRIP, codes.strides[0]))
-        grid = np.ascontiguousarray(grid.T)
-        follow, logs = self.next.ravel(), self.logs.ravel()
-        state, out = np.zeros(strips, np.int64), np.empty((STRIP, strips), np.float32)
-        for k, column in enumerate(grid):
-            cell = state * width + column
-            if k >= DEPTH:
-                out[k - DEPTH] = logs[cell]
-            state = follow[cell]
-        flat = out.T.ravel()[:len(stream)] * _real(at)
-        return np.add.reduceat(flat.astype(np.float64), at[:-1]) if len(at) > 1 else np.zeros(0)
-
-
-def fit_suffix_tree(grams: DataFrame) -> SuffixTree:
-    """Fit from (key, n): packed runs of ``DEPTH`` + 1 symbols. Only frequent contexts leave Spark."""
-    total = grams.agg(F.sum("n")).first()[0] or 0
-    levels = []
+def fit_suffix_tree(runs: DataFrame) -> DataFrame:
+    """(key, uses, log): log10 probability of each run's last symbol after the symbols before it.
+
+    ``runs`` has one row per packed run of ``DEPTH`` + 1 symbols: ``key``, ``n`` (how often it was
+    seen in training, 0 if never) and ``uses``, which is passed on. Level by level, every context
+    keeps or drops its own distribution; a context has at most 256 rows, so no group grows.
+    """
+    total = max(2, runs.agg(F.sum("n")).first()[0] or 0)
+    tree = None
     for k in range(DEPTH + 1):
-        own = grams.groupBy(F.col("key").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("key")).agg(F.sum("n").alias("n"))
-        context = F.shiftrightunsigned("key", 8)
-        often = own.groupBy(context.alias("context")).agg(F.sum("n").alias("all")).where(
-            F.col("all") >= LEAST_SHARE * total)
-        table = own.withColumn("context", context).join(often, "context").select(
-            "context", F.col("key").bitwiseAND(255).alias("symbol"), "n").toArrow()
-        levels.append(tuple(table[c].to_numpy() for c in ("context", "symbol", "n")))
-    return SuffixTree(levels)
+        level = runs if k == DEPTH else runs.groupBy(F.col("key").bitwiseAND((1 << 8 * (k + 1)) - 1).alias("key")).agg(
+            F.sum("n").alias("n"), F.sum("uses").alias("uses"))
+        if tree is None:
+            level = level.withColumn("parent", F.lit(1 / 256))
+        else:
+            level = level.withColumn("tail", F.col("key").bitwiseAND((1 << 8 * k) - 1)).join(
+                tree.select(F.col("key").alias("tail"), F.col("p").alias("parent")), "tail")
+        context = Window.partitionBy("context")
+        level = level.withColumn("context", F.shiftrightunsigned("key", 8)).withColumn(
+            "kinds", F.count(F.when(F.col("n") > 0, 1)).over(context)).withColumn("seen", F.sum("n").over(context)).withColumn(
+            "own", (F.col("n") + F.col("kinds") * F.col("parent")) / F.greatest(F.col("seen") + F.col("kinds"), F.lit(1))).withColumn(
+            "gain", F.sum(F.when(F.col("n") > 0, F.col("n") * F.log(F.col("own") / F.col("parent")))).over(context))
+        differs = (F.col("seen") >= LEAST_COUNT) & (F.col("gain") > F.col("kinds") * (0.5 * np.log(total))) if k else F.col("seen") > 0
+        tree = level.select("key", "uses", F.when(differs, F.col("own")).otherwise(F.col("parent")).alias("p"))
+    return tree.select("key", "uses", F.log10("p").alias("log"))
+
+
+class FrequentRuns:
+    """Log probabilities of some runs in two hash tables; a run that finds both places taken is left out."""
+
+    def __init__(self, keys: np.ndarray, logs: np.ndarray):
+        """Of runs that share a place, the later ones come first."""
+        self.tables = []
+        for seed in (1, 2):
+            bits = max(4, int(2 * len(keys)).bit_length())
+            slots, values = np.full(1 << bits, -1, np.int64), np.zeros(1 << bits, np.float32)
+            at = self._place(keys, seed, bits)
+            slots[at] = keys
+            kept = slots[at] == keys
+            values[at[kept]] = logs[kept]
+            self.tables.append((seed, bits, slots, values))
+            keys, logs = keys[~kept], logs[~kept]
+
+    @staticmethod
+    def _place(keys: np.ndarray, seed: int, bits: int) -> np.ndarray:
+        factor = words.constants(2, 47)[seed - 1]
+        return (keys.view(np.uint64) * factor >> np.uint64(64 - bits)).view(np.int64)
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The log of each run (0 where it isn't here), and which runs aren't here."""
+        out, left = np.zeros(len(keys), np.float32), np.arange(len(keys))
+        for seed, bits, slots, values in self.tables:
+            own = keys[left]
+            at = self._place(own, seed, bits)
+            hit = slots[at] == own
+            out[left[hit]] = values[at[hit]]
+            left = left[~hit]
+        return out, left
+
+
+def frequent_runs(tree: DataFrame) -> FrequentRuns:
+    """The most used runs of ``tree``, at most ``SENT_RUNS``."""
+    size = F.floor(F.log2("uses") * 8)
+    least, sent = None, 0
+    for row in tree.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        sent += row["count"]
+        if sent > SENT_RUNS:
+            break
+        least = row["size"]
+    table = tree.where(size >= least if least is not None else F.lit(False)).toArrow().sort_by("uses")
+    return FrequentRuns(table["key"].to_numpy(), table["log"].to_numpy())
 
 
 def score_texts(docs: DataFrame) -> DataFrame:
@@ -198,9 +211,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0, F.lit(True))
-    counts = stored(docs.where(~held_out).select("text").mapInArrow(_count, "kind int, key long, n long").groupBy(
-        "kind", "key").agg(F.sum("n").alias("n")), "counts")
-    tree = fit_suffix_tree(counts.where("kind = 1").select("key", "n"))
+    counts = stored(docs.select("text", (~held_out).alias("learn")).mapInArrow(
+        _count, "kind int, key long, n long, uses long").groupBy("kind", "key").agg(
+        F.sum("n").alias("n"), F.sum("uses").alias("uses")), "counts")
+    tree = stored(fit_suffix_tree(counts.where("kind = 1").select("key", "n", "uses")), "suffix-tree")
     vocabulary = counts.where("kind = 0").select("key", "n")
     words_seen, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     ends = docs.where(~held_out).count()
@@ -208,10 +222,10 @@ def score_texts(docs: DataFrame) -> DataFrame:
     often = vocabulary.where(F.col("n") >= max(1, tokens * FREQUENT_SHARE)).toArrow()
     keys = often["key"].to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    shared = spark.sparkContext.broadcast((tree, keys[order], np.log10(often["n"].to_numpy()[order] + 0.1)))
+    shared = spark.sparkContext.broadcast((frequent_runs(tree), keys[order], np.log10(often["n"].to_numpy()[order] + 0.1)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, keys, logs = shared.value
+        runs, keys, logs = shared.value
         for batch in batches:
             for start, end, texts in words.slices(batch.column(1)):
                 w = words.Words(texts, lower=True)
@@ -222,20 +236,27 @@ def score_texts(docs: DataFrame) -> DataFrame:
                 sums = np.concatenate([[0.0], np.cumsum(np.where(hit, logs[i] if len(keys) else 0.0, 0.0))])[w.first]
                 rest = pa.ListArray.from_arrays(pa.array((w.first - known).astype(np.int32)),
                                                 pa.array(w.hashes[~hit].view(np.int64)))
+                real = np.flatnonzero(_real(at)[DEPTH:])
+                packed = _packed(stream)[real].view(np.int64)
+                first = np.append(0, np.cumsum(np.diff(at) - DEPTH))
+                found, left = runs.find(packed)
+                rare = pa.ListArray.from_arrays(pa.array(np.searchsorted(left, first).astype(np.int32)), pa.array(packed[left]))
                 yield pa.record_batch([batch.column(0).slice(start, end - start), pa.array(w.counts + 1, pa.int64()),
                                        pa.array(np.diff(known), pa.int64()), pa.array(np.diff(sums)), rest,
-                                       pa.array(tree.score(stream, at))],
-                                      names=["doc_id", "n_tokens", "known", "logs", "rest", "score"])
+                                       pa.array(np.add.reduceat(found.astype(np.float64), first[:-1])), rare],
+                                      names=["doc_id", "n_tokens", "known", "logs", "rest", "score", "runs"])
 
     scored = stored(docs.mapInArrow(
-        score, "doc_id long, n_tokens long, known long, logs double, rest array<long>, score double").withColumn(
+        score, "doc_id long, n_tokens long, known long, logs double, rest array<long>, score double, runs array<long>").withColumn(
         "row", F.monotonically_increasing_id()), "scores")
     rare = scored.select("row", F.explode("rest").alias("key")).join(vocabulary, "key").groupBy("row").agg(
         F.count("*").alias("rare"), F.sum(F.log10(F.col("n") + 0.1)).alias("rare_logs"))
+    runs = scored.select("row", F.explode("runs").alias("key")).join(tree, "key").groupBy("row").agg(F.sum("log").alias("run_logs"))
     found = F.col("known") + F.coalesce("rare", F.lit(0))
     # unseen words count 0.1 each; the end has been seen once for every training text
     logs = F.col("logs") + F.coalesce("rare_logs", F.lit(0.0)) - (F.col("n_tokens") - 1 - found) + F.log10(F.lit(ends + 0.1))
-    return scored.join(rare, "row", "left").select(
+    return scored.join(rare, "row", "left").join(runs, "row", "left").select(
         "doc_id", held_out.alias("held_out"), "n_tokens", (found + (1 if ends else 0)).cast("long").alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
-        (logs - F.col("n_tokens") * F.log10(F.lit(tokens + 0.1 * (types + 1)))).alias("base_score"), "score")
+        (logs - F.col("n_tokens") * F.log10(F.lit(tokens + 0.1 * (types + 1)))).alias("base_score"),
+        (F.col("score") + F.coalesce("run_logs", F.lit(0.0))).alias("score"))
