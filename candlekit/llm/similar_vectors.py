@@ -6,12 +6,17 @@ and one for the second, so a few hundred code words give tens of thousands of fi
 is decoded to all filters it passes from two short lists of inner products. Vectors with a small
 angle pass common filters with high probability. They meet there and are compared exactly; a pair
 counts at its lowest common filter only, so no list of pairs is ever written or shuffled.
+
+More vectors get more filters with smaller caps, so that a filter holds about as many vectors at any
+size and the work grows nearly in step with the rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
+from math import ceil
+from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -20,49 +25,64 @@ from pyspark.sql import functions as F
 
 from candlekit.llm.storage import connected_components, stored
 
+#: Fewest code words for each half, and the vectors of one label for which a filter is added.
 CODE_WORDS = 64
-#: A cap begins this many standard deviations above the mean inner product of random vectors.
-CAP = 2.7
-#: A vector that passes fewer filters is decoded to this many of its best ones.
+ROWS_PER_FILTER = 5
+#: Caps are as large as lets a random vector pass this many filters.
+PASSED = 14
+#: A vector that passes fewer filters is decoded to this many of its best ones; smaller caps take slightly more.
 LEAST_FILTERS = 20
 #: Vectors compared at once; fuller filters are compared in blocks of this size.
 BLOCK = 1000
 
 
 @lru_cache(maxsize=8)
-def code_words(dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """Unit code words for the two halves of the components."""
+def code_words(dimensions: int, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """``count`` unit code words for each half of the components."""
     rng = np.random.default_rng(dimensions)
-    halves = [rng.standard_normal((CODE_WORDS, n)) for n in (dimensions - dimensions // 2, dimensions // 2)]
+    halves = [rng.standard_normal((count, n)) for n in (dimensions - dimensions // 2, dimensions // 2)]
     return tuple(h / np.maximum(np.linalg.norm(h, axis=1, keepdims=True), 1e-12) for h in halves)
 
 
-def passed_filters(unit: np.ndarray) -> list[np.ndarray]:
-    """The numbers of the filters that each row passes, in order; at least its best ones."""
-    first, second = code_words(unit.shape[1])
+def passed_filters(unit: np.ndarray, count: int = CODE_WORDS) -> list[np.ndarray]:
+    """The numbers of the filters that each row passes, in order; at least its best ones.
+
+    ``count`` code words for each half make ``count`` squared filters.
+    """
+    first, second = code_words(unit.shape[1], count)
     x, y = unit[:, :first.shape[1]] @ first.T, unit[:, first.shape[1]:] @ second.T
-    cap, found = CAP * (2 / unit.shape[1]) ** 0.5, []
-    for a, b in zip(x, y):
-        inner = (a[:, None] + b).ravel()
+    cap, found = NormalDist().inv_cdf(1 - PASSED / count ** 2) * (2 / unit.shape[1]) ** 0.5, []
+    least = ceil(LEAST_FILTERS * (count / CODE_WORDS) ** 0.2)
+    # the best sums are made of the best terms, so only those are added up
+    best = count - min(least, count)
+    x_least = np.minimum(np.partition(x, best, 1)[:, best], cap - y.max(1))
+    y_least = np.minimum(np.partition(y, best, 1)[:, best], cap - x.max(1))
+    for a, b, a_least, b_least in zip(x, y, x_least, y_least):
+        i, j = np.flatnonzero(a >= a_least), np.flatnonzero(b >= b_least)
+        inner = (a[i][:, None] + b[j]).ravel()
         passed = np.flatnonzero(inner >= cap)
-        found.append(passed if len(passed) >= LEAST_FILTERS else np.sort(np.argpartition(-inner, LEAST_FILTERS)[:LEAST_FILTERS]))
+        if len(passed) < least:
+            passed = np.argpartition(-inner, least)[:least]
+        found.append(np.sort(i[passed // len(j)] * count + j[passed % len(j)]))
     return found
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        vectors = [np.array(v, np.float64) for v in batch.column(1).to_pylist()]
-        filters: list = [None] * len(vectors)
-        for size in {len(v) for v in vectors}:
-            at = [i for i, v in enumerate(vectors) if len(v) == size]
-            rows = np.array([vectors[i] for i in at])
-            rows /= np.abs(rows).max(1, keepdims=True)
-            for i, found in zip(at, passed_filters(rows / np.linalg.norm(rows, axis=1, keepdims=True))):
-                filters[i] = found.astype("<i4")
-        yield pa.record_batch([batch.column(0), pa.array([v.tobytes() for v in vectors], pa.binary()),
-                               pa.array([f.tobytes() for f in filters], pa.binary()),
-                               pa.array([f.tolist() for f in filters], pa.list_(pa.int32()))],
-                              names=["id", "vector", "passed", "filters"])
+def _decode(count: int):
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = [np.array(v, np.float64) for v in batch.column(1).to_pylist()]
+            filters: list = [None] * len(vectors)
+            for size in {len(v) for v in vectors}:
+                at = [i for i, v in enumerate(vectors) if len(v) == size]
+                rows = np.array([vectors[i] for i in at])
+                rows /= np.abs(rows).max(1, keepdims=True)
+                for i, found in zip(at, passed_filters(rows / np.linalg.norm(rows, axis=1, keepdims=True), count)):
+                    filters[i] = found.astype("<i4")
+            yield pa.record_batch([batch.column(0), pa.array([v.tobytes() for v in vectors], pa.binary()),
+                                   pa.array([f.tobytes() for f in filters], pa.binary()),
+                                   pa.array([f.tolist() for f in filters], pa.list_(pa.int32()))],
+                                  names=["id", "vector", "passed", "filters"])
+    return decode
 
 
 def _groups(linked: np.ndarray) -> np.ndarray:
@@ -120,7 +140,9 @@ def similar_vectors(vectors: DataFrame, threshold: float = 0.93) -> DataFrame:
     good = rows.where(usable & F.col("vec_id").isNotNull())
     classes = stored(good.groupBy("label", "embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")).withColumn(
         "size", F.size("embedding")), "classes")
-    decoded = classes.select("id", "embedding").mapInArrow(_decode, "id long, vector binary, passed binary, filters array<int>")
+    largest = classes.groupBy("label", "size").count().agg(F.max("count")).first()[0] or 0
+    count = max(CODE_WORDS, ceil((largest / ROWS_PER_FILTER) ** 0.5))
+    decoded = classes.select("id", "embedding").mapInArrow(_decode(count), "id long, vector binary, passed binary, filters array<int>")
     # an id repeated with several vectors stands for each of them
     named = stored(decoded, "filters").withColumn("size", (F.length("vector") / 8).cast("int")).join(
         classes.select("id", "label", "copies", "size").dropDuplicates(["id", "size"]), ["id", "size"])
