@@ -6,14 +6,17 @@ texts are anchored by their own content: in every window of 100 bytes, the short
 hash is an anchor. Equal windows have equal anchors at equal distances, however far apart they are.
 Anchors that occur once can't lie in a repeated window. Where the whole surroundings of an anchor
 equal earlier ones, all its windows repeat. The surroundings that are left, the edges of repeated
-passages, go to shards by anchor, and each shard is sorted as one text by its suffix array. An anchor
-with more surroundings than a shard holds is dealt out further, by the hash of each of its windows.
+passages, go to shards by anchor, and each shard is sorted as one text by its suffix array.
+
+An anchor with more surroundings than a shard holds grows: its windows are cut into ranges by where
+they begin, and all windows of a range share a longer piece of text, which is the new anchor. At the
+edge of a passage all ranges but one are then either copies or single, and that one is cut again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import sha256
+from hashlib import blake2b, sha256
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +31,9 @@ LENGTH = 100
 GRAM = 36
 #: Grams that begin in one window, and how far a window may reach to each side of its anchor.
 REACH = LENGTH - GRAM
-#: Text that one suffix array covers; anchors with more surroundings are compared window by window.
+#: Text that one suffix array covers; anchors with more surroundings grow into this many ranges.
 SHARD_BYTES = 1 << 19
+RANGES = 4
 
 
 def _least(keys: np.ndarray, width: int) -> np.ndarray:
@@ -72,60 +76,78 @@ def _anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   names=["gram", "around", "id", "at"])
 
 
-def _surroundings(without: frozenset[int]):
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text around each anchor; ``low`` is where its first window would begin, perhaps before the text."""
+    for batch in batches:
+        grams, ids, lows, parts = [], [], [], []
+        for i, text, open_at, open_gram in zip(*(batch.column(k) for k in range(4))):
+            raw, i = memoryview(text.as_buffer()), i.as_py()
+            for at, gram in zip(open_at.as_py(), open_gram.as_py()):
+                grams.append(gram)
+                ids.append(i)
+                lows.append(at - REACH)
+                parts.append(bytes(raw[max(at - REACH, 0):at + LENGTH]))
+        yield pa.record_batch([pa.array(grams, pa.int64()), pa.array(ids, pa.int64()), pa.array(lows, pa.int32()),
+                               pa.array(parts, pa.binary())], names=["gram", "id", "low", "part"])
+
+
+def _hash(*parts: bytes | int) -> int:
+    digest = blake2b(digest_size=8)
+    for part in parts:
+        digest.update(part if isinstance(part, bytes) else part.to_bytes(8, "little", signed=True))
+    return int.from_bytes(digest.digest(), "little", signed=True)
+
+
+def _grow(width: int, step: int):
+    """Cut surroundings of ``width`` windows into ranges of ``step``, each with its own longer anchor."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            grams, ids, starts, parts = [], [], [], []
-            for i, text, open_at, open_gram in zip(*(batch.column(k) for k in range(4))):
-                raw, i = memoryview(text.as_buffer()), i.as_py()
-                for at, gram in zip(open_at.as_py(), open_gram.as_py()):
-                    if gram in without:
-                        continue
-                    start = max(at - REACH, 0)
-                    grams.append(gram)
-                    ids.append(i)
-                    starts.append(start)
-                    parts.append(bytes(raw[start:at + LENGTH]))
-            yield pa.record_batch([pa.array(grams, pa.int64()), pa.array(ids, pa.int64()), pa.array(starts, pa.int32()),
-                                   pa.array(parts, pa.binary())], names=["gram", "id", "start", "part"])
+            out: tuple[list, ...] = ([], [], [], [], [])
+            for gram, i, low, part in zip(*(c.to_pylist() for c in batch.columns)):
+                start = max(low, 0)
+                for shift in range(0, width, step):
+                    first, last = low + shift, low + min(shift + step, width) - 1
+                    begin, end = max(first, start), min(last + LENGTH, start + len(part))
+                    if end - begin < LENGTH:
+                        continue  # the text has no whole window in this range
+                    own = part[begin - start:end - start]
+                    row = (_hash(gram, shift, part[last - start:first + LENGTH - start]), _hash(begin - first, own), i, first, own)
+                    for column, value in zip(out, row):
+                        column.append(value)
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(out, (
+                pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.binary()))], names=["gram", "around", "id", "low", "part"])
     return cut
 
 
-def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every window around the given anchors, by its anchor and a hash of its text and distance."""
-    def rows(*columns: list[np.ndarray]) -> pa.RecordBatch:
-        return pa.record_batch([pa.array(np.concatenate(c)) for c in columns], names=["gram", "window", "id", "start"])
+def _compared(found: DataFrame, place: str) -> DataFrame:
+    """Leave out anchors that can't repeat, and mark the others.
 
-    power, inverse = words._power(words._BASE, 2 * LENGTH), words._power(words._BASE_INVERSE, 2 * LENGTH)
-    held: tuple[list, list, list, list] = ([], [], [], [])
-    for batch in batches:
-        for i, text, open_at, open_gram in zip(*(batch.column(k) for k in range(4))):
-            data = np.frombuffer(text.as_buffer(), np.uint8)
-            for at, gram in zip(open_at.as_py(), open_gram.as_py()):
-                start = max(at - REACH, 0)
-                part = data[start:at + LENGTH]
-                n = len(part) - LENGTH + 1
-                place = np.arange(start, start + n)
-                sums = np.concatenate([[np.uint64(0)], np.cumsum(words._BYTE_ALL[part] * power[:len(part)])])
-                window = words.mix((sums[LENGTH:] - sums[:-LENGTH]) * inverse[:n] ^ words.mix((at - place).astype(np.uint64)))
-                for column, values in zip(held, (np.full(n, gram, np.int64), window.view(np.int64),
-                                                 np.full(n, i.as_py(), np.int64), place.astype(np.int32))):
-                    column.append(values)
-                if len(held[0]) >= 1000:
-                    yield rows(*held)
-                    held = ([], [], [], [])
-    if held[0]:
-        yield rows(*held)
+    ``copy``: equal surroundings occur earlier. ``many``: the anchor has more than a shard holds.
+    """
+    same_gram, same_around = Window.partitionBy("gram"), Window.partitionBy("gram", "around")
+    return found.repartition("gram").withColumn(
+        "varied", F.min("around").over(same_gram) != F.max("around").over(same_gram)).withColumn(
+        "many", F.count("*").over(same_gram) > SHARD_BYTES // (LENGTH + REACH)).withColumn(
+        "copy", F.min(F.struct("id", place)).over(same_around) != F.struct("id", place)).where("copy or varied")
 
 
-def _repeats_by_window(texts: DataFrame, anchors: DataFrame) -> DataFrame:
-    """(id, a, b) of every window around ``anchors`` (id, at, gram) that also starts earlier."""
-    places = anchors.groupBy("id").agg(F.collect_list(F.struct("at", "gram")).alias("open")).select("id", "open.at", "open.gram")
-    windows = stored(texts.join(places, "id").select("id", "text", "at", "gram").mapInArrow(
-        _windows, "gram long, window long, id long, start int"), "windows")
-    first = windows.groupBy("gram", "window").agg(F.min(F.struct("id", "start")).alias("first"), F.count("*").alias("n"))
-    return windows.join(first.where("n > 1"), ["gram", "window"]).where(F.struct("id", "start") > F.col("first")).select(
-        "id", F.col("start").cast("long").alias("a"), (F.col("start") + LENGTH).cast("long").alias("b"))
+def _grown(pieces: DataFrame) -> tuple[DataFrame | None, DataFrame | None]:
+    """Surroundings of frequent anchors, cut until each anchor fits a shard.
+
+    Returns the runs (id, a, b) found on the way and the surroundings that are left to sort.
+    """
+    runs = rest = None
+    width = REACH + 1
+    while width > 1 and not pieces.isEmpty():
+        step = -(-width // RANGES)
+        found = stored(_compared(pieces.mapInArrow(
+            _grow(width, step), "gram long, around long, id long, low int, part binary"), "low"), "ranges")
+        start = F.greatest("low", F.lit(0)).cast("long")
+        copies = found.where("copy").select("id", start.alias("a"), (start + F.length("part")).alias("b"))
+        few = found.where("not copy and not many").select("gram", "id", "low", "part")
+        runs, rest = (copies, few) if runs is None else (runs.unionByName(copies), rest.unionByName(few))
+        pieces, width = found.where("not copy and many").select("gram", "id", "low", "part"), step
+    return runs, rest
 
 
 def repeated_windows(ids: np.ndarray, starts: np.ndarray, parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -218,23 +240,23 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
     found = texts.where("id is not null").mapInArrow(_anchor, "gram long, around long, id long, at int")
-    same_gram, same_around = Window.partitionBy("gram"), Window.partitionBy("gram", "around")
-    first = F.min(F.struct("id", "at")).over(same_around)
-    found = found.repartition("gram").withColumn("varied", F.min("around").over(same_gram) != F.max("around").over(
-        same_gram)).withColumn("copy", first != F.struct("id", "at"))
-    places = stored(found.where("copy or varied").groupBy("id").agg(
+    places = stored(_compared(found, "at").groupBy("id").agg(
         F.collect_list(F.when(F.col("copy"), F.col("at"))).alias("copies"),
-        F.collect_list(F.when(~F.col("copy"), F.struct("at", "gram"))).alias("open")), "anchors")
-    edges = places.where(F.size("open") > 0).select("id", F.col("open.at").alias("at"), F.col("open.gram").alias("gram"))
-    single = places.select("id", F.explode("open").alias("anchor")).select("id", "anchor.at", "anchor.gram")
-    large = single.groupBy("gram").count().where(F.col("count") > SHARD_BYTES // (LENGTH + REACH)).select("gram").toArrow()
-    large = frozenset(large["gram"].to_pylist())
-    repeats = texts.join(edges, "id").select("id", "text", "at", "gram").mapInArrow(
-        _surroundings(large), "gram long, id long, start int, part binary").repartition("gram").sortWithinPartitions(
-        "gram").mapInArrow(_sort_shards, "id long, a long, b long")
-    if large:
-        hot = docs.sparkSession.createDataFrame([(gram,) for gram in large], "gram long")
-        repeats = repeats.unionByName(_repeats_by_window(texts, single.join(F.broadcast(hot), "gram")))
+        F.collect_list(F.when(~F.col("copy") & ~F.col("many"), F.struct("at", "gram"))).alias("few"),
+        F.collect_list(F.when(~F.col("copy") & F.col("many"), F.struct("at", "gram"))).alias("many")), "anchors")
+
+    def surroundings(kind: str) -> DataFrame:
+        edges = places.where(F.size(kind) > 0).select("id", F.col(f"{kind}.at").alias("at"), F.col(f"{kind}.gram").alias("gram"))
+        return texts.join(edges, "id").select("id", "text", "at", "gram").mapInArrow(
+            _surroundings, "gram long, id long, low int, part binary")
+
+    edges, (copies, rest) = surroundings("few"), _grown(surroundings("many"))
+    if rest is not None:
+        edges = edges.unionByName(rest)
+    repeats = edges.select("gram", "id", F.greatest("low", F.lit(0)).alias("start"), "part").repartition(
+        "gram").sortWithinPartitions("gram").mapInArrow(_sort_shards, "id long, a long, b long")
+    if copies is not None:
+        repeats = repeats.unionByName(copies)
     runs = stored(repeats.groupBy("id").agg(F.collect_list(F.struct("a", "b")).alias("edges")), "edges")
     spans = places.select("id", "copies").join(runs, "id", "full")
     return texts.join(spans, "id", "left").select("id", "text", "copies", "edges").mapInArrow(
