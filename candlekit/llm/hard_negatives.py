@@ -3,14 +3,14 @@
 Vectors are dealt over shards of bounded size. In a shard, each half of the components has its own
 code book; a pair of code words, one per half, names a cell. No vector of a cell can score higher with
 an anchor than the sum of two half scores: code word times half anchor, plus the code word's radius
-times the half anchor's length. A heap visits the cells in the order of that bound. The visit ends when
+times the half anchor's length. Cells are visited in the order of that bound. The visit ends when
 every wanted window of scores is certified: it is full with scores above the next bound, or lies
-above that bound. The result is exact. The anchors meet the shards in blocks.
+above that bound. The result is exact. The anchors meet the shards in blocks, and those of a block with
+the same best cell visit the cells together.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Iterator
 
@@ -23,6 +23,8 @@ from candlekit.llm.storage import stored
 
 #: Vectors in a shard and anchors in a block, on average.
 SHARD, BLOCK = 4096, 8192
+#: Anchors that visit the cells of a shard together, at most.
+TOGETHER = 128
 #: Code words for each half, and passes of k-means over a shard to place them.
 CODE_WORDS, PASSES = 16, 5
 
@@ -72,50 +74,65 @@ class Shard:
         self.near, self.far = radii[:len(self.first)], radii[len(self.first):]
         self.starts, self.ends = np.concatenate([[0], ends[:-1]]), ends
 
-    def cells(self, anchor: np.ndarray) -> Iterator[tuple[float, int]]:
-        """Bound and number of each cell that holds vectors, highest bound first."""
+    def bounds(self, anchors: np.ndarray) -> np.ndarray:
+        """What no vector of a cell (columns) can pass with an anchor (rows); an empty cell has none."""
         half = self.first.shape[1]
-        a = self.first @ anchor[:half] + self.near * np.linalg.norm(anchor[:half])
-        b = self.second @ anchor[half:] + self.far * np.linalg.norm(anchor[half:])
-        by_a, by_b = np.argsort(-a).tolist(), np.argsort(-b).tolist()
-        a, b = a.tolist(), b.tolist()
-        heap = [(-a[by_a[0]] - b[by_b[0]], 0, 0)]
-        while heap:
-            bound, i, j = heapq.heappop(heap)
-            cell = by_a[i] * len(b) + by_b[j]
-            if self.starts[cell] < self.ends[cell]:
-                yield -bound, cell
-            if j + 1 < len(b):
-                heapq.heappush(heap, (-a[by_a[i]] - b[by_b[j + 1]], i, j + 1))
-            if j == 0 and i + 1 < len(a):
-                heapq.heappush(heap, (-a[by_a[i + 1]] - b[by_b[0]], i + 1, 0))
-
-    def search(self, anchor: np.ndarray, windows: list[tuple[float, float]], most: int, own_id: int, label: int,
-               same_label: bool) -> list[tuple[np.ndarray, np.ndarray]]:
-        """The ``most`` best (scores, ids) in each window of scores, ties by id."""
-        best = [(np.zeros(0), np.zeros(0, np.int64)) for _ in windows]
-        cells, taken = self.cells(anchor), 8
-        ahead = next(cells, None)
-        while ahead is not None:
-            batch = []
-            while ahead is not None and len(batch) < taken:
-                batch.append(ahead[1])
-                ahead = next(cells, None)
-            taken *= 2
-            at = np.concatenate([np.arange(self.starts[c], self.ends[c]) for c in batch])
-            at = at[((self.labels[at] == label) == same_label) & (self.ids[at] != own_id)]
-            scores = self.vectors[at] @ anchor
-            bound = -math.inf if ahead is None else ahead[0] + 1  # scores are whole numbers; 1 covers rounding
-            certified = True
-            for w, (low, high) in enumerate(windows):
-                hit = (scores >= low) & (scores <= high)
-                s, i = np.concatenate([best[w][0], scores[hit]]), np.concatenate([best[w][1], self.ids[at[hit]]])
-                order = np.lexsort((i, -s))[:most]
-                best[w] = s[order], i[order]
-                certified &= bound < low or (len(order) == most and s[order[-1]] > bound)
-            if certified:
-                break
-        return best
+        a = anchors[:, :half] @ self.first.T + np.linalg.norm(anchors[:, :half], axis=1)[:, None] * self.near
+        b = anchors[:, half:] @ self.second.T + np.linalg.norm(anchors[:, half:], axis=1)[:, None] * self.far
+        return np.where(self.starts < self.ends, (a[:, :, None] + b[:, None, :]).reshape(len(anchors), -1), -math.inf)
+
+    def search(self, anchors: np.ndarray, own_ids: np.ndarray, labels: np.ndarray, low: np.ndarray, high: np.ndarray,
+               most: int, same_label: bool) -> tuple[np.ndarray, np.ndarray]:
+        """The ``most`` best scores and ids in each window (columns of ``low`` and ``high``) of each anchor, ties by
+        id. Places that stay free have the score minus infinity."""
+        scores = np.full((*low.shape, most), -math.inf)
+        ids = np.full(scores.shape, np.iinfo(np.int64).max)
+        bounds = self.bounds(anchors)
+        alike = np.argsort(bounds.argmax(1), kind="stable")
+        for start in range(0, len(alike), TOGETHER):
+            left = alike[start:start + TOGETHER]
+            order = np.argsort(-bounds[left].max(0), kind="stable")
+            done, taken = 0, 8
+            while len(left) and done < len(order):
+                at = np.concatenate([np.arange(self.starts[c], self.ends[c]) for c in order[done:done + taken]])
+                done, taken = done + taken, 2 * taken
+                found = anchors[left] @ self.vectors[at].T
+                found[((self.labels[at] == labels[left, None]) != same_label) | (self.ids[at] == own_ids[left, None])] = math.nan
+                for w in range(low.shape[1]):
+                    least = np.maximum(low[left, w], scores[left, w, -1])
+                    row, column = np.nonzero((found >= least[:, None]) & (found <= high[left, w, None]))
+                    if len(row):
+                        self._merge(scores, ids, left, w, row, found[row, column], self.ids[at[column]])
+                # Scores are whole numbers; 1 covers rounding.
+                ahead = bounds[np.ix_(left, order[done:])].max(1, initial=-math.inf)[:, None] + 1
+                left = left[~((ahead < low[left]) | (scores[left, :, -1] > ahead)).all(1)]
+        return scores, ids
+
+    @staticmethod
+    def _merge(scores: np.ndarray, ids: np.ndarray, anchors: np.ndarray, w: int, row: np.ndarray, score: np.ndarray,
+               found: np.ndarray) -> None:
+        """Put newly found rows in their places among the best of window ``w``."""
+        most, changed = scores.shape[2], np.unique(row)
+        row = np.concatenate([row, np.repeat(changed, most)])
+        score = np.concatenate([score, scores[anchors[changed], w].ravel()])
+        found = np.concatenate([found, ids[anchors[changed], w].ravel()])
+        order = np.lexsort((found, -score, row))
+        row, score, found = row[order], score[order], found[order]
+        place = np.arange(len(row)) - np.searchsorted(row, row)
+        best = place < most
+        scores[anchors[row[best]], w, place[best]], ids[anchors[row[best]], w, place[best]] = score[best], found[best]
+
+
+def _anchors(packed: pa.ListArray, size: int) -> tuple[np.ndarray, ...]:
+    """Ids, labels, vectors and windows (ids, low and high ends, one row per anchor) of one packed block."""
+    own_ids, labels, vectors, windows = packed.flatten().flatten()
+    counts = windows.value_lengths().to_numpy()
+    there = np.arange(counts.max()) < counts[:, None]
+    # a window that an anchor lacks holds no score
+    ends = [np.full(there.shape, fill) for fill in (0, math.inf, -math.inf)]
+    for values, own in zip(ends, windows.flatten().flatten()):
+        values[there] = own.to_numpy()
+    return own_ids.to_numpy(), labels.to_numpy(), vectors.flatten().to_numpy().reshape(-1, size).astype(np.float64), *ends
 
 
 def _search(index: DataFrame, anchors: DataFrame, most: int, same_label: bool) -> DataFrame:
@@ -127,21 +144,23 @@ def _search(index: DataFrame, anchors: DataFrame, most: int, same_label: bool) -
     shards = index.agg(F.coalesce(F.max("shard"), F.lit(0))).first()[0] + 1
     packed = anchors.groupBy("size", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")).agg(
         F.collect_list(F.struct("id", "label", "vector", "windows")).alias("anchors"))
-    dealt = packed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).join(index, ["size", "shard"])
+    # A shard is a lot of work on few bytes, so the number of tasks follows from the shards, not from their size.
+    tasks = 4 * shards
+    dealt = packed.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)))).repartition(tasks, "size", "shard").join(
+        index.repartition(tasks, "size", "shard").hint("merge"), ["size", "shard"])
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["anchor_id", "window", "id", "score"]
         for batch in batches:
+            packed = batch.column("anchors")
+            rest = batch.select([n for n in batch.schema.names if n != "anchors"])
             for n in range(len(batch)):
-                row = {name: batch.column(name)[n].as_py() for name in batch.schema.names}
-                shard, out = Shard(row), [[], [], [], []]
-                for a in row["anchors"]:
-                    wanted = [(w["low"], w["high"]) for w in a["windows"]]
-                    found = shard.search(np.array(a["vector"], np.float64), wanted, most, a["id"], a["label"], same_label)
-                    for w, (scores, ids) in zip(a["windows"], found):
-                        for column, values in zip(out, ([a["id"]] * len(ids), [w["id"]] * len(ids), ids.tolist(), scores.astype(int).tolist())):
-                            column.extend(values)
-                yield pa.record_batch([pa.array(c, pa.int64()) for c in out], names=names)
+                row = rest.slice(n, 1).to_pylist()[0]
+                own_ids, labels, vectors, windows, low, high = _anchors(packed.slice(n, 1), row["size"])
+                scores, ids = Shard(row).search(vectors, own_ids, labels, low, high, most, same_label)
+                a, w, k = np.nonzero(scores > -math.inf)
+                yield pa.record_batch([pa.array(c.astype(np.int64)) for c in (own_ids[a], windows[a, w], ids[a, w, k], scores[a, w, k])],
+                                      names=names)
 
     found = dealt.mapInArrow(visit, "anchor_id long, window long, id long, score long")
     order = Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "id")

@@ -54,3 +54,10 @@ def test_negatives_equal_full_comparison(spark, monkeypatch, shard, block):
 
 def test_no_rows_give_no_negatives(spark):
     assert hard_negatives.mine_hard_negatives(spark.createDataFrame([], FIELDS)).count() == 0
+
+
+def test_small_shards_are_searched_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(hard_negatives, "SHARD", 100)
+    found = hard_negatives.mine_hard_negatives(spark.createDataFrame(_vectors(), FIELDS))
+    # a number of tasks that is asked for is not reduced because the rows are few bytes
+    assert found._jdf.queryExecution().executedPlan().toString().count("REPARTITION_BY_NUM") >= 2
