@@ -6,7 +6,7 @@ leading zeros and the ten bits after the first one. Bands of four registers prop
 candidates, the share of equal registers (corrected for chance collisions of the compressed
 values) estimates their similarity, and what may reach the threshold is compared in full.
 
-Documents with equal sets are one class from the start. The others are linked in three passes,
+Documents with equal sets are one class from the start. The others are linked in four passes,
 and each pass looks only between the groups that the ones before it left apart:
 
 1. Each document meets one centre: of the members that stand for its buckets, the one that
@@ -16,6 +16,8 @@ and each pass looks only between the groups that the ones before it left apart:
    shingles. Two texts that reach the threshold must share one of them, or consist mostly of
    frequent shingles (a template); texts with the same frequent part meet the shortest of them,
    which is linked with every one that has a link there.
+4. Texts of different groups whose first common shingle is a frequent one are all compared, save
+   those whose frequent parts are too small for a link.
 """
 
 from __future__ import annotations
@@ -40,6 +42,8 @@ MARGIN = 5 * (0.75 * 0.25 / REGISTERS) ** 0.5
 SENT_IDS = 2_000_000
 #: A shingle in more of the texts that are still apart than this is frequent, part of a template.
 RARE_TEXTS = 64
+#: Texts with a frequent shingle are paired in blocks of so many by so many.
+BLOCK_TEXTS = 1024
 
 _FACTORS = (words.constants(REGISTERS, 101) >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
 _SHORT = words.constants(SHINGLE_WORDS, 107)
@@ -153,11 +157,11 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   names=["id", "n", "text_key", "shingles"])
 
 
-def rare_partners(texts: DataFrame, threshold_percent: int) -> DataFrame:
-    """Pairs (a, b) among ``texts`` (id, text, component) of which some link each two linked components.
+def first_shingles(texts: DataFrame, threshold_percent: int) -> DataFrame:
+    """The shingles by which each of ``texts`` (id, text) can meet similar ones, with the number of texts that have them.
 
     The first common shingle of two similar sets, in any order of all shingles, is among the first
-    ``n - threshold * n + 1`` of each. In order of frequency those are rare, so few texts meet there.
+    ``n - threshold * n + 1`` of each (``first``). In order of frequency most of those are rare.
     """
     sets = texts.select("id", "text").mapInArrow(_sets, "id long, n long, text_key long, shingles array<long>")
     rows = stored(sets.select("id", "n", "text_key", F.explode("shingles").alias("shingle")), "shingles")
@@ -166,10 +170,14 @@ def rare_partners(texts: DataFrame, threshold_percent: int) -> DataFrame:
     # shingles of one text only come first in the order, but nothing meets there
     rows = rows.join(often, "shingle").withColumn("place", F.col("n") - F.count("*").over(own) + F.row_number().over(
         own.orderBy("texts", "shingle")))
-    rows = stored(rows, "shared-shingles")
-    groups = texts.select("id", "component").distinct()
-    first = rows.where((F.col("texts") <= RARE_TEXTS) & (
-        F.col("place") <= F.col("n") - F.ceil(F.col("n") * threshold_percent / 100) + 1)).join(groups, "id")
+    return stored(rows.withColumn("first", F.col("place") <= F.col("n") - F.ceil(F.col("n") * threshold_percent / 100) + 1),
+                  "shared-shingles")
+
+
+def rare_partners(rows: DataFrame, groups: DataFrame, threshold_percent: int) -> DataFrame:
+    """Pairs (a, b) that meet at a rare one of the ``first_shingles`` or have the same frequent part; ``groups``
+    has the component of each id."""
+    first = rows.where(F.col("first") & (F.col("texts") <= RARE_TEXTS)).join(groups, "id")
     met = first.groupBy("shingle").agg(F.collect_set(F.struct("id", "n", "component")).alias("met")).where(F.size("met") > 1)
     x, y = F.col("x"), F.col("y")
     rare = met.select("met", F.explode("met").alias("x")).select("x", F.explode(F.filter("met", lambda m: (
@@ -184,6 +192,31 @@ def rare_partners(texts: DataFrame, threshold_percent: int) -> DataFrame:
     return rare.select(x["id"].alias("a"), y["id"].alias("b")).unionByName(same).distinct()
 
 
+def frequent_partners(rows: DataFrame, groups: DataFrame, threshold_percent: int) -> DataFrame:
+    """All pairs (a, b) of different components that may be similar and whose first common shingle is frequent.
+
+    Of two texts in different components, one is outside the largest component of their shingle. So those
+    outside meet all others, in blocks of bounded size. What two sets share lies behind their first common
+    shingle, which leaves out most pairs.
+    """
+    first = stored(rows.where(F.col("first") & (F.col("texts") > RARE_TEXTS)).join(groups, F.col("id") == F.col("node"), "left").select(
+        "shingle", "id", "n", (F.col("n") - F.col("place") + 1).alias("rest"), F.coalesce("component", "id").alias("component")), "frequent")
+    sizes = first.groupBy("shingle", "component").agg(F.count("*").alias("texts")).groupBy("shingle").agg(
+        F.sum("texts").alias("all"), F.max(F.struct("texts", "component")).alias("largest")).where("all > largest.texts")
+    blocks = lambda texts: F.ceil(texts / BLOCK_TEXTS).cast("int")
+    first = first.join(sizes.select("shingle", F.col("largest.component").alias("largest"), blocks(F.col("all")).alias("across"),
+                                    blocks(F.col("all") - F.col("largest.texts")).alias("down")), "shingle")
+    own = lambda count: F.pmod(F.xxhash64("id"), F.col(count)).cast("int")
+    each = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    values = ["id", "n", "rest", "component"]
+    x = first.where("component <> largest").withColumn("i", own("down")).select(
+        "shingle", "i", each("across").alias("j"), *[F.col(c).alias(f"x_{c}") for c in values])
+    y = first.withColumn("j", own("across")).select("shingle", "j", each("down").alias("i"), *values)
+    enough = (100 + threshold_percent) * F.least("rest", "x_rest") >= threshold_percent * (F.col("n") + F.col("x_n"))
+    return x.join(y, ["shingle", "i", "j"]).where((F.col("component") != F.col("x_component")) & enough).select(
+        F.least("id", "x_id").alias("a"), F.greatest("id", "x_id").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, threshold_percent: int = 75) -> DataFrame:
     """Group documents that are linked by a shingle similarity of ``threshold_percent`` or more.
 
@@ -248,7 +281,9 @@ def near_duplicates(docs: DataFrame, threshold_percent: int = 75) -> DataFrame:
     groups = grown(groups, links(meetings(stored(still_apart(members, groups), "apart")).select(*pair).distinct()))
     left = stored(still_apart(members.where("n > 2"), groups).select("id", "component").distinct(), "left-apart")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").join(left, "id")
-    groups = grown(groups, links(rare_partners(texts, threshold_percent)).unionByName(equal))
+    shingles = first_shingles(texts, threshold_percent)
+    groups = grown(groups, links(rare_partners(shingles, left, threshold_percent)))
+    groups = grown(groups, links(frequent_partners(shingles, groups, threshold_percent)).unionByName(equal))
     return sketches.select("doc_id", "n_shingles").join(groups, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"),
         (F.coalesce("component", "doc_id") == F.col("doc_id")).alias("kept"))

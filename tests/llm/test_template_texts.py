@@ -30,3 +30,24 @@ def test_texts_of_little_more_than_a_template_are_linked(spark):
     got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {i: 0 if n == 10 else i for i, n in enumerate(sizes)}
+
+
+def test_texts_made_of_frequent_passages_all_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 50)
+    monkeypatch.setattr(near_duplicates, "RARE_TEXTS", 5)
+    rng = random.Random(7)
+    rows, sets = [], []
+    for i in range(600):
+        picked = rng.sample(range(40), 9) if i % 2 == 0 else [*rng.sample(sorted(picked), 8), rng.randrange(40)]
+        text = [f"p{p}w{k}" for p in sorted(set(picked)) for k in range(12)]
+        rows.append((i, " ".join(text), i))
+        sets.append({tuple(text[k:k + 5]) for k in range(len(text) - 4)})
+    links = {(j, i) for i, a in enumerate(sets) for j in range(i)
+             if 100 * len(a & sets[j]) >= 75 * len(a | sets[j])}
+    texts = spark.createDataFrame(rows, "id long, text string, component long")
+    shingles = near_duplicates.first_shingles(texts, 75)
+    rare = {(r.a, r.b) for r in near_duplicates.rare_partners(shingles, texts.select("id", "component"), 75).collect()}
+    alone = texts.select(texts.id.alias("node"), "component")
+    frequent = {(r.a, r.b) for r in near_duplicates.frequent_partners(shingles, alone, 75).collect()}
+    assert links <= rare | frequent
+    assert links - rare  # rare shingles alone don't find them all
