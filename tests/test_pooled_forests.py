@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlekit.operators import models as mdl, pooled_forests as pf
+from candlekit.session import scratch_path
 
 
 def test_samples_hold_rows_as_often_as_draws_with_replacement():
@@ -33,3 +34,43 @@ def test_jobs_do_not_grow_with_trees_and_partitions_have_no_say(spark):
     assert jobs == more_jobs
     assert many[0] > 0.95 and many[1] == 3000 and few[1] < 3000
     assert run(rows.repartition(3, "b"), 40, "other-partitions")[0] == many
+
+
+@pytest.fixture(scope="module")
+def planted(spark):
+    return spark.range(3000).select(F.rand(1).alias("a"), F.rand(2).alias("b"), F.rand(3).alias("c")).withColumn(
+        "label_index", F.when(F.col("a") > 0.6, 2.0).when(F.col("b") > 0.5, 1.0).otherwise(0.0)).localCheckpoint()
+
+
+def test_like_rows_are_kept_once_with_their_number(spark, planted):
+    edges = pf.bin_edges(planted, ["a", "b"])
+    once = pf.like_rows(planted, ["a", "b"], edges).agg(F.count("*"), F.sum("n")).first()
+    copies = planted.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(3))))
+    assert tuple(pf.like_rows(copies, ["a", "b"], edges).agg(F.count("*"), F.sum("n")).first()) == (once[0], 9000)
+    alone = spark.range(1000).select(F.lit(0.5).alias("a"), F.lit(0.5).alias("b"), F.lit(1.0).alias("label_index"))
+    parts = pf.like_rows(alone, ["a", "b"], edges).toPandas()
+    assert parts["n"].sum() == 1000 and parts["n"].between(1, pf.MOST).all() and parts["key"].is_unique
+
+
+def test_like_rows_are_drawn_as_often_as_single_ones():
+    keys = np.random.default_rng(0).integers(1 << 63, size=100_000, dtype=np.uint64)
+    times = pf.times_drawn(keys, 0, 0, np.full(len(keys), 40, np.uint8))
+    assert times.mean() == pytest.approx(40, abs=0.1) and times.var() == pytest.approx(40, abs=1)
+    times = pf.times_drawn(keys, 0, 0, np.full(len(keys), 40, np.uint8), 0.8)
+    assert times.mean() == pytest.approx(32, abs=0.1) and times.var() == pytest.approx(6.4, abs=0.3) and times.max() <= 40
+
+
+def test_fitted_forest_learns_and_comes_back_the_same(spark, planted):
+    inputs = ["a", "b", "c"]
+    forest = mdl.fit_ternary(planted, inputs, trees=20)
+    again = mdl.fit_ternary(planted.repartition(5, "b"), inputs, trees=20)
+    assert (forest.shares == again.shares).all()
+    path = scratch_path(spark, "forest-test")
+    forest.save(path)
+    scored, loaded = (mdl.score_ternary(f, planted).toPandas() for f in (forest, mdl.load_model(spark, path)))
+    assert scored.equals(loaded)
+    assert (scored["prediction"] == scored["label_index"]).mean() > 0.9
+    assert (scored["p_down"] + scored["p_flat"] + scored["p_up"]).to_numpy() == pytest.approx(1)
+    ranks = {r.feature: r["rank"] for r in mdl.importances(forest, inputs, spark).collect()}
+    assert ranks["c"] == 3 and sum(forest.importance) == pytest.approx(1)
+    assert all(len(set(f[s < 255])) <= 2 for f, s in zip(forest.feature, forest.split))  # each tree has two of the inputs
