@@ -76,6 +76,18 @@ def test_later_years_have_no_say(spark, small):
     assert {y: r for y, r in a.items() if y < int(last) - 1} == {y: r for y, r in b.items() if y < int(last) - 1}
 
 
+def test_one_pass_prepares_the_test_rows_of_every_year(spark, small):
+    features = models.staged(models.labelled_features(models.bars(spark, small, ["high", "low", "volume"])), "features")
+    rows = forests._yearly_rows(features).na.drop("any", subset=[*models.OHLC, "label"]).cache()
+    columns = ["symbol", "date", "label", *models.OHLC]
+    for year in sorted(r.year for r in rows.select("year").distinct().collect())[-2:]:
+        split = models.split_and_scale(features, f"{year}-01-01").cache()
+        own = rows.where(F.col("year") == year).withColumns({"macd": F.col("macd_test"), "obv": F.col("obv_test")}).select(columns)
+        wanted = split.where(F.year("date") == year).select(columns)
+        assert own.count() == wanted.count() > 0 and own.exceptAll(wanted).isEmpty()
+        assert rows.where(F.col("known") < year).count() == split.where("split = 'train'").count()
+
+
 def test_advice_uses_stored_models(spark, small):
     first = sorted(forests.next_day_signals_job(spark, small).collect())
     path = models.stored_model_path(spark, small, "forest", any_bars=True)
