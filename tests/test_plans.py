@@ -27,6 +27,11 @@ def test_features_stay_in_the_jvm_with_one_shuffle_per_need(spark, small):
     assert len(exchanges(fresh)) == 2, exchanges(fresh)
 
 
+def test_bars_carry_each_column_once_through_the_shuffle(spark, small):
+    text = plan(fresh_bars(spark, small))
+    assert "max(struct(" in text and "max_by(" not in text
+
+
 def test_close_only_jobs_read_only_needed_columns(spark, small):
     text = plan(indicators.ema_close(spark, small))
     scan = [line for line in text.splitlines() if "FileScan" in line][0]
